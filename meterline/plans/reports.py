@@ -184,8 +184,10 @@ def cost_per_query(usage: DataFrame, prices: DataFrame, history: DataFrame,
     pools = _pools(usage, prices, window, hour_from=hour_from)
     stmts = warehouse_statements(history, window.start, window.end,
                                  columns=STATEMENT_COLUMNS + list(extra_columns or []))
-    stmts = _with_tenant(stmts, mapping, window.as_of)
     out = allocate_statements(stmts, pools)
+    # The tenant is attached after the split, so a statement repeated by
+    # several mappings keeps its own share instead of inflating the hour.
+    out = _with_tenant(out, mapping, window.as_of)
     return out.select(*COST_PER_QUERY_COLUMNS, *(extra_columns or []))
 
 
@@ -324,3 +326,13 @@ def serverless_vs_classic_job(spark: SparkSession, tables_dir: str) -> DataFrame
     t = _tables(spark, tables_dir)
     return serverless_vs_classic(t.usage, t.prices, t.history, t.warehouses, DEFAULT_WINDOW,
                                  rate_per_node_hour=2.0)
+
+
+def tenant_hour_allocation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocated cost per tenant and warehouse-hour, before any roll-up."""
+    t = _tables(spark, tables_dir)
+    w = DEFAULT_WINDOW
+    pools = _pools(t.usage, t.prices, w)
+    stmts = warehouse_statements(t.history, w.start, w.end, finished_only=True,
+                                 columns=["executed_by", "query_tags"])
+    return tenant_hour_allocation(statement_attributes(stmts), pools)

@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app: str = "meterline",
     conf.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "16g",
     })
     conf.update(extra or {})
