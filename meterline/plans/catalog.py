@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from meterline.plans import reports
+from meterline.plans import checks, insights, reports, stages, tenancy
 
 JOBS = {
+    # reports
     "warehouse_cost": reports.warehouse_cost_job,
     "tenant_cost_by_tag": reports.tenant_cost_by_tag_job,
     "tenant_cost_by_query_share": reports.tenant_cost_by_query_share_job,
@@ -14,4 +15,50 @@ JOBS = {
     "untagged_spend": reports.untagged_spend_job,
     "serverless_vs_classic": reports.serverless_vs_classic_job,
     "tenant_hour_allocation": reports.tenant_hour_allocation_job,
+    # stages and diagnostics
+    "normalized_prices": stages.normalized_prices_job,
+    "priced_usage": stages.priced_usage_job,
+    "priced_usage_half_open": stages.priced_usage_half_open_job,
+    "warehouse_hour_pools": stages.warehouse_hour_pools_job,
+    "billed_warehouse_hours": stages.billed_warehouse_hours_job,
+    "orphan_queries": stages.orphan_queries_job,
+    "query_attribution_keys": stages.query_attribution_keys_job,
+    "warehouse_snapshot": stages.warehouse_snapshot_job,
+    "reused_warehouse_ids": stages.reused_warehouse_ids_job,
+    "unpriced_usage": stages.unpriced_usage_job,
+    "price_boundary_double_counts": stages.price_boundary_double_counts_job,
+    # insights
+    "spend_by_day_and_sku": insights.spend_by_day_and_sku_job,
+    "spend_moving_average": insights.spend_moving_average_job,
+    "spend_forecast": insights.spend_forecast_job,
+    "tagged_vs_untagged": insights.tagged_vs_untagged_job,
+    "workspace_segmentation": insights.workspace_segmentation_job,
+    "warehouse_query_stats": insights.warehouse_query_stats_job,
+    "warehouse_sizing_flags": insights.warehouse_sizing_flags_job,
+    "warehouse_duration_quantiles_approx": insights.warehouse_duration_quantiles_approx_job,
+    "approx_distinct_principals_per_tenant": insights.approx_distinct_principals_per_tenant_job,
+    "warehouse_hour_utilization": insights.warehouse_hour_utilization_job,
+    "warehouse_uptime_sessions": insights.warehouse_uptime_sessions_job,
+    "top_costly_queries_per_day": insights.top_costly_queries_per_day_job,
+    "tenant_cost_month_over_month": insights.tenant_cost_month_over_month_job,
+    "cost_by_statement_text": insights.cost_by_statement_text_job,
+    "cost_per_principal": insights.cost_per_principal_job,
+    "failed_query_cost": insights.failed_query_cost_job,
+    "cost_by_query_source": insights.cost_by_query_source_job,
+    "tenant_chargeback_statement": insights.tenant_chargeback_statement_job,
+    # checks
+    "billing_total_check": checks.billing_total_check_job,
+    "reconcile_allocation": checks.reconcile_allocation_job,
+    "tagging_hygiene": checks.tagging_hygiene_job,
+    "orphaned_query_count": checks.orphaned_query_count_job,
+    "query_tag_coverage": checks.query_tag_coverage_job,
+    "resolver_summary": checks.resolver_summary_job,
+    "self_check_report": checks.self_check_report_job,
+    # tenancy
+    "resolve_tenants": tenancy.resolve_tenants_job,
+    "resolve_tenants_as_of_usage_date": tenancy.resolve_tenants_as_of_usage_date_job,
+    "list_active_mappings": tenancy.list_active_mappings_job,
+    "mapping_overlaps": tenancy.mapping_overlaps_job,
+    "load_tenant_mapping": tenancy.load_tenant_mapping_job,
+    "reassign_principals": tenancy.reassign_principals_job,
 }

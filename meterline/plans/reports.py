@@ -269,39 +269,40 @@ def serverless_vs_classic(usage: DataFrame, prices: DataFrame, history: DataFram
 
 # ---- jobs over a dataset folder ------------------------------------------
 
-def _tables(spark: SparkSession, tables_dir: str) -> Tables:
+def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """Apply the job settings and open the tables of a dataset folder."""
     apply_job_conf(spark)
     return Tables(spark, tables_dir)
 
 
 def warehouse_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly SQL warehouse spend per warehouse, workspace and SKU."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return warehouse_cost(t.usage, t.prices, t.warehouses, DEFAULT_WINDOW, grain="Month")
 
 
 def tenant_cost_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly spend by tenant tag, top ten tenants kept."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return tenant_cost_by_tag(t.usage, t.prices, DEFAULT_WINDOW, grain="Month", top_n_tenants=10)
 
 
 def tenant_cost_by_query_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly warehouse cost per tenant by finished-statement compute share."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return tenant_cost_by_query_share(t.usage, t.prices, t.history, t.warehouses, DEFAULT_WINDOW,
                                       grain="Month")
 
 
 def cost_per_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dollars and DBUs per warehouse statement."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return cost_per_query(t.usage, t.prices, t.history, DEFAULT_WINDOW)
 
 
 def cost_per_query_with_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-statement cost with executed_by mapped to an active tenant."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return cost_per_query(t.usage, t.prices, t.history, DEFAULT_WINDOW, mapping=t.mapping).select(
         "statement_id", "tenant_key", "tenant_resolution_method",
         "query_attributed_dollars_estimation", "query_attributed_dbus_estimation")
@@ -309,7 +310,7 @@ def cost_per_query_with_mapping_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def cost_per_query_start_hour_pools_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-statement cost with pools keyed by the usage start hour."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return cost_per_query(t.usage, t.prices, t.history, DEFAULT_WINDOW, hour_from="start").select(
         "statement_id", "warehouse_id", "query_start_hour",
         "query_attributed_dollars_estimation", "query_attributed_dbus_estimation")
@@ -317,20 +318,20 @@ def cost_per_query_start_hour_pools_job(spark: SparkSession, tables_dir: str) ->
 
 def untagged_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly spend by attribution tier with shares of the month."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return untagged_spend(t.usage, t.prices, DEFAULT_WINDOW, grain="Month")
 
 
 def serverless_vs_classic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-warehouse DBU plus VM cost at 2 USD per node-hour."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     return serverless_vs_classic(t.usage, t.prices, t.history, t.warehouses, DEFAULT_WINDOW,
                                  rate_per_node_hour=2.0)
 
 
 def tenant_hour_allocation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocated cost per tenant and warehouse-hour, before any roll-up."""
-    t = _tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir)
     w = DEFAULT_WINDOW
     pools = _pools(t.usage, t.prices, w)
     stmts = warehouse_statements(t.history, w.start, w.end, finished_only=True,
