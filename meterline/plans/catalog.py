@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterline.plans import checks, insights, reports, stages, tenancy
+from meterline.plans import checks, insights, reports, stages, stored, tenancy
 
 JOBS = {
     # reports
@@ -61,4 +61,11 @@ JOBS = {
     "mapping_overlaps": tenancy.mapping_overlaps_job,
     "load_tenant_mapping": tenancy.load_tenant_mapping_job,
     "reassign_principals": tenancy.reassign_principals_job,
+    # ingestion and stored costs
+    "ingest_billing_usage": stored.ingest_billing_usage_job,
+    "ingest_query_history": stored.ingest_query_history_job,
+    "materialize_query_costs": stored.materialize_query_costs_job,
+    "upsert_query_costs": stored.upsert_query_costs_job,
+    "refresh_query_costs": stored.refresh_query_costs_job,
+    "chargeback_daily_run": stored.chargeback_daily_run_job,
 }
