@@ -15,6 +15,7 @@ JOBS = {
     "untagged_spend": reports.untagged_spend_job,
     "serverless_vs_classic": reports.serverless_vs_classic_job,
     "tenant_hour_allocation": reports.tenant_hour_allocation_job,
+    "query_statement_detail": reports.query_statement_detail_job,
     # stages and diagnostics
     "normalized_prices": stages.normalized_prices_job,
     "priced_usage": stages.priced_usage_job,

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
-    attribution_tier, cost_model_label, in_date_range, is_tagged,
+    time_agg_key, attribution_tier, cost_model_label, in_date_range, is_tagged,
     multi_select, node_count, pct, tag_tenant, time_key,
 )
 from meterline.operators.allocation import (
     allocate_statements, priced_warehouse_usage, statement_attributes,
     tenant_hour_allocation, warehouse_hour_pools, warehouse_statements,
 )
-from meterline.operators.common import distinct_by, materialize
+from meterline.operators.common import DIMENSION_ROWS_BOUND, distinct_by, materialize, sized_broadcast
+from meterline.operators.ranking import (
+    data_bar, min_max_bounds, parse_top_n, rank_groups, scaled_pct, top_n_with_other,
+)
 from meterline.operators.pricing import DBUS, normalize_prices, price_usage
 from meterline.operators.tenants import map_statement_principals
 from meterline.operators.warehouses import enrich_by_id, latest_snapshot
@@ -87,12 +90,7 @@ def tenant_cost_by_tag(usage: DataFrame, prices: DataFrame, window: ReportWindow
                                  tag_tenant().alias("tenant"), is_tagged().alias("is_tagged"))
                   .agg(F.sum("cost").alias("cost"), F.sum("usage_quantity").alias("dbus")))
     per_period = materialize(per_period)
-    top = (per_period.groupBy("tenant").agg(F.sum("cost").alias("_total"))
-           .orderBy(F.desc("_total"), F.asc("tenant")).limit(int(top_n_tenants))
-           .select("tenant", F.lit(True).alias("_keep")))
-    folded = (per_period.join(F.broadcast(top), "tenant", "left")
-              .withColumn("tenant", F.when(F.col("_keep"), F.col("tenant"))
-                          .otherwise(F.lit(OTHER_TENANTS))))
+    folded = top_n_with_other(per_period, "tenant", "cost", top_n_tenants, OTHER_TENANTS)
     return (folded.groupBy("time_key", "tenant", "is_tagged")
             .agg(F.sum("cost").cast("double").alias("cost_usd"),
                  F.sum("dbus").cast(DBUS).alias("dbus"))
@@ -267,6 +265,97 @@ def serverless_vs_classic(usage: DataFrame, prices: DataFrame, history: DataFram
             .orderBy(F.desc("total_estimated_cost_usd")))
 
 
+# ---- per-statement detail ------------------------------------------------
+
+# Ranking dimensions and the statement column each ranks by.
+TOP_N_DIMENSIONS = {
+    "Executed By": "executed_by",
+    "Tenant": "tenant_key",
+    "Source Type": "query_source_type",
+    "Object Id": "query_source_id",
+    "Statement Id": "statement_id",
+}
+
+# Grouping labels and the column each shows; Warehouse Name is the
+# ``<name> (id:<id>)`` label.
+GROUP_KEYS = {
+    "Warehouse Name": "warehouse_name_display",
+    "User": "executed_by",
+    "Tenant": "tenant_key",
+    "Source Type": "query_source_type",
+    "Object Id": "query_source_id",
+    "Client": "client_application",
+    "Workspace Id": "workspace_id",
+}
+
+DETAIL_COLUMNS = [
+    "statement_id", "workspace_id", "warehouse_id", "query_start_hour", "start_time", "end_time",
+    "executed_by", "execution_status", "client_application", "from_result_cache", "compute_ms",
+    "execution_duration_ms", "total_duration_ms", "total_task_duration_ms", "queue_ms",
+    "query_source_type", "query_source_id", "tenant_key", "tenant_resolution_method",
+    "hour_cost_usd", "hour_dbus", "total_compute_ms_in_hour",
+    "query_attributed_dollars_estimation", "query_attributed_dbus_estimation",
+    "warehouse_name_display", "is_warehouse_deleted", "query_attributed_dollars_with_discount",
+    "cost_rank", "group_key_value", "time_agg_key", "fully_loaded_max_usd", "fully_loaded_min_usd",
+    "allocated_dollars_bar_html", "fully_loaded_max_dbus", "fully_loaded_min_dbus",
+    "allocated_dbus_bar_html",
+]
+
+
+def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFrame,
+                           warehouses: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
+                           workspace_ids=None, warehouse_ids=None, warehouse_names=None,
+                           tenant_keys=None, statement_ids=None, discount: float = 0.0,
+                           top_n="25", top_n_dimension: str = "Statement Id",
+                           group_key: str = "Warehouse Name", date_agg_level: str = "DAY") -> DataFrame:
+    """Per-statement cost detail for the cost-per-query page.
+
+    Order of work: allocate every statement's cost (only the warehouse-id
+    filter is pushed below the allocation; tenant, statement and workspace
+    filters would change the hour totals), filter, rank groups of the chosen
+    dimension by summed discounted cost, attach the latest warehouse row of
+    the selected warehouse labels (the label filter applies before the
+    latest row is picked, so an old name selects the old row), keep the top
+    N groups, then scale the data bars over what is left.  The whole last
+    day of the range is kept.  ``top_n`` is an integer, ``all`` or anything
+    else (which keeps nothing).  The discount is a double fraction of dollars.
+    """
+    costs = cost_per_query(usage, prices, history, window, warehouse_ids=warehouse_ids)
+    rows = costs.where(F.col("query_attributed_dollars_estimation").isNotNull()
+                       & multi_select("workspace_id", workspace_ids)
+                       & multi_select("tenant_key", tenant_keys)
+                       & multi_select("statement_id", statement_ids))
+    rows = rows.withColumn("query_attributed_dollars_with_discount",
+                           F.col("query_attributed_dollars_estimation") * F.lit(1.0 - float(discount)))
+    dim = TOP_N_DIMENSIONS.get(top_n_dimension, "statement_id")
+    rows = rows.withColumn("_rank_key", F.coalesce(F.col(dim), F.col("statement_id")))
+    ranks = rank_groups(rows, "_rank_key", "query_attributed_dollars_with_discount", top_n)
+    log = warehouses.withColumn("_label", F.concat("warehouse_name", F.lit(" (id:"), "warehouse_id", F.lit(")")))
+    log = log.where(multi_select("_label", warehouse_names))
+    snap = latest_snapshot(log).select(
+        "workspace_id", "warehouse_id", F.col("warehouse_label").alias("warehouse_name_display"),
+        F.col("wh_status").alias("is_warehouse_deleted"))
+    snap = sized_broadcast(snap, DIMENSION_ROWS_BOUND)
+    detail = (rows.join(snap, ["workspace_id", "warehouse_id"], "inner")
+              .join(F.broadcast(ranks) if parse_top_n(top_n) is not None else ranks, "_rank_key", "inner"))
+    detail = materialize(detail)
+    gk = GROUP_KEYS.get(group_key, "warehouse_name_display")
+    detail = (detail.withColumn("group_key_value", F.col(gk).cast("string"))
+              .withColumn("time_agg_key", time_agg_key("query_start_hour", date_agg_level)))
+    lo_usd, hi_usd = min_max_bounds(detail, "query_attributed_dollars_with_discount")
+    lo_dbu, hi_dbu = min_max_bounds(detail, "query_attributed_dbus_estimation")
+    usd = F.col("query_attributed_dollars_with_discount")
+    dbu = F.col("query_attributed_dbus_estimation")
+    out = (detail
+           .withColumn("fully_loaded_max_usd", F.lit(hi_usd).cast("double"))
+           .withColumn("fully_loaded_min_usd", F.lit(lo_usd).cast("double"))
+           .withColumn("allocated_dollars_bar_html", data_bar(usd, scaled_pct(usd, lo_usd, hi_usd), "#4C78A8"))
+           .withColumn("fully_loaded_max_dbus", F.lit(hi_dbu).cast("double"))
+           .withColumn("fully_loaded_min_dbus", F.lit(lo_dbu).cast("double"))
+           .withColumn("allocated_dbus_bar_html", data_bar(dbu, scaled_pct(dbu, lo_dbu, hi_dbu), "#F58518")))
+    return out.select(*DETAIL_COLUMNS).orderBy("cost_rank", F.desc("query_attributed_dollars_with_discount"))
+
+
 # ---- jobs over a dataset folder ------------------------------------------
 
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -337,3 +426,12 @@ def tenant_hour_allocation_job(spark: SparkSession, tables_dir: str) -> DataFram
     stmts = warehouse_statements(t.history, w.start, w.end, finished_only=True,
                                  columns=["executed_by", "query_tags"])
     return tenant_hour_allocation(statement_attributes(stmts), pools)
+
+
+def query_statement_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost-per-query detail: all filters open, 15 % discount, every
+    statement ranked by tenant, labelled by warehouse, by day."""
+    t = load_tables(spark, tables_dir)
+    return query_statement_detail(t.usage, t.prices, t.history, t.warehouses, DEFAULT_WINDOW,
+                                  discount=0.15, top_n="all", top_n_dimension="Tenant",
+                                  group_key="Warehouse Name", date_agg_level="DAY")

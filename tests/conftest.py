@@ -31,3 +31,12 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_ROOT, "odd")
+
+
+os.environ["TZ"] = "UTC"
+try:
+    import time as _time
+
+    _time.tzset()
+except AttributeError:
+    pass
