@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.session import checkpoint_dir
 
@@ -15,10 +16,37 @@ DIMENSION_ROWS_BOUND = 2_000_000
 
 
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key.  Used where repeated rows are exact copies, so
-    any survivor is the same; select the needed columns first so the shuffle
-    carries only them."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per key, for tables whose rows sharing a key are exact
+    copies (redeliveries).
+
+    Because the copies are identical, a full-row distinct gives the same
+    result as one row per key, and it runs as a hash aggregate with map-side
+    combine; keeping the first row per key would need a sort-based aggregate.
+    Map columns cannot be grouped on, so they travel as entry arrays and are
+    rebuilt afterwards.  Callers select the needed columns first so the
+    shuffle carries only them.
+    """
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return df.distinct()
+    flat = df.select(*[F.map_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
+    return flat.distinct().select(
+        *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
+
+
+_row_counts: dict[tuple[int, int], int] = {}
+
+
+def bounded_count(df: DataFrame, max_rows: int) -> int:
+    """Row count of ``df``, stopping at ``max_rows + 1``.
+
+    Counts are remembered per session for the same plan over the same input
+    files, so a dimension read several times by one report is counted once.
+    """
+    key = (df._jdf.queryExecution().analyzed().semanticHash(), hash(tuple(df.inputFiles())), max_rows)
+    if key not in _row_counts:
+        _row_counts[key] = df.limit(max_rows + 1).count()
+    return _row_counts[key]
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS_BOUND) -> DataFrame:
@@ -27,7 +55,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS_BOUND) -> Data
     The count is one small job over a dimension table; beyond the bound the
     caller's join stays a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = bounded_count(df, max_rows)
     return F.broadcast(df) if n <= max_rows else df
 
 
