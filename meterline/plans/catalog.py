@@ -47,6 +47,9 @@ JOBS = {
     "failed_query_cost": insights.failed_query_cost_job,
     "cost_by_query_source": insights.cost_by_query_source_job,
     "tenant_chargeback_statement": insights.tenant_chargeback_statement_job,
+    "net_spend_by_record_type": insights.net_spend_by_record_type_job,
+    "usage_arrival_lag": insights.usage_arrival_lag_job,
+    "idle_cost_by_warehouse": insights.idle_cost_by_warehouse_job,
     # checks
     "billing_total_check": checks.billing_total_check_job,
     "reconcile_allocation": checks.reconcile_allocation_job,

@@ -350,6 +350,47 @@ def tenant_chargeback_statement(usage: DataFrame, prices: DataFrame, history: Da
             .orderBy("time_key", F.desc("total_charge_usd")))
 
 
+# ---- data arriving late or changing ---------------------------------------
+
+def net_spend_by_record_type(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
+                             grain: str = "Month") -> DataFrame:
+    """Records, quantity and cost per period and record type, so the effect of
+    retractions (negative copies) and restatements on spend is visible."""
+    priced = priced_usage_in_range(usage, prices, window, ["record_type"])
+    return (priced.groupBy(time_key("usage_date", grain).alias("time_key"), "record_type")
+            .agg(F.countDistinct("usage_record_id").alias("records"),
+                 F.sum("usage_quantity").cast(DBUS).alias("quantity"),
+                 F.sum("cost").cast("double").alias("cost_usd")))
+
+
+def usage_arrival_lag(usage: DataFrame) -> DataFrame:
+    """How many days after its usage date each distinct record arrived: records
+    and quantity per lag, with the cumulative share of records.  The longest
+    lag with real volume is how far back an incremental refresh must look."""
+    u = distinct_by(usage.select("usage_record_id", "usage_date", "ingestion_date", "usage_quantity"),
+                    "usage_record_id")
+    per_lag = (u.groupBy(F.datediff("ingestion_date", "usage_date").alias("lag_days"))
+               .agg(F.count("*").alias("records"), F.sum("usage_quantity").cast(DBUS).alias("quantity")))
+    running = Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_lag.withColumn("pct_records", pct("records", F.sum("records").over(Window.partitionBy())))
+            .withColumn("cumulative_pct_records",
+                        pct(F.sum("records").over(running), F.sum("records").over(Window.partitionBy()))))
+
+
+def idle_cost_by_warehouse(usage: DataFrame, prices: DataFrame, history: DataFrame,
+                           window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per warehouse: billed pool cost, the part in hours no statement started
+    (idle), the part in hours whose statements weigh nothing, and the idle
+    share; this is the cost per-statement allocation cannot place."""
+    util = warehouse_hour_utilization(usage, prices, history, window)
+    c = F.col("hour_cost_usd")
+    agg = (util.groupBy("warehouse_id")
+           .agg(F.count("*").alias("billed_hours"), F.sum(c).alias("billed_usd"),
+                F.sum(F.when(F.col("status") == "IDLE", c).otherwise(F.lit(0.0))).alias("idle_usd"),
+                F.sum(F.when(F.col("status") == "ZERO_WEIGHT", c).otherwise(F.lit(0.0))).alias("zero_weight_usd")))
+    return agg.withColumn("idle_pct", pct("idle_usd", "billed_usd"))
+
+
 # ---- jobs over a dataset folder ------------------------------------------
 
 def _costs(spark: SparkSession, tables_dir: str, extra=None) -> DataFrame:
@@ -458,3 +499,21 @@ def tenant_chargeback_statement_job(spark: SparkSession, tables_dir: str) -> Dat
     """Monthly chargeback per tenant: direct tagged spend plus warehouse share."""
     t = load_tables(spark, tables_dir)
     return tenant_chargeback_statement(t.usage, t.prices, t.history)
+
+
+def net_spend_by_record_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly records, quantity and cost per usage record type."""
+    t = load_tables(spark, tables_dir)
+    return net_spend_by_record_type(t.usage, t.prices)
+
+
+def usage_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of usage arrival lag in days."""
+    t = load_tables(spark, tables_dir)
+    return usage_arrival_lag(t.usage)
+
+
+def idle_cost_by_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse cost no statement absorbed, per warehouse."""
+    t = load_tables(spark, tables_dir)
+    return idle_cost_by_warehouse(t.usage, t.prices, t.history)
