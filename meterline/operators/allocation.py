@@ -5,14 +5,15 @@ hour on that warehouse, in proportion to their compute time.  The plan is
 skew-aware: weights are pre-aggregated per (warehouse, hour) with map-side
 combine, joined to the one-row-per-key pools, and only then joined back to
 the statements, a join that adaptive execution can split when one
-warehouse-hour is hot.  No window runs over a warehouse-hour partition.
+warehouse-hour is hot.  No window ever runs over the statements of a
+warehouse-hour; the only window runs over per-tenant sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
@@ -144,12 +145,14 @@ def tenant_hour_allocation(stmts: DataFrame, pools: DataFrame) -> DataFrame:
                                 F.col("tenant_resolution_method").alias("resolution_method"))
                   .agg(F.count("*").alias("queries"),
                        F.sum("compute_ms").alias("tenant_compute_ms")))
-    totals = (per_tenant.groupBy("warehouse_id", "query_start_hour")
-              .agg(F.sum("tenant_compute_ms").alias("total_compute_ms_in_hour")))
+    # The hour total is a window over the per-tenant sums: a warehouse-hour
+    # partition holds one row per tenant and method active in it, never the
+    # statements themselves, and the statements are scanned once.
+    hour = Window.partitionBy("warehouse_id", "query_start_hour")
+    per_tenant = per_tenant.withColumn("total_compute_ms_in_hour", F.sum("tenant_compute_ms").over(hour))
     p = pools.withColumnRenamed("usage_hour", "query_start_hour")
-    hours = p.join(totals, ["warehouse_id", "query_start_hour"], "inner").where(
-        F.col("total_compute_ms_in_hour") != 0)
-    j = per_tenant.join(hours, ["warehouse_id", "query_start_hour"], "inner")
+    j = (per_tenant.where(F.col("total_compute_ms_in_hour") != 0)
+         .join(p, ["warehouse_id", "query_start_hour"], "inner"))
     share = F.col("tenant_compute_ms").cast("double") / F.col("total_compute_ms_in_hour").cast("double")
     return (j.select(
         "tenant_key", "warehouse_id", F.col("query_start_hour").alias("query_hour"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.session import checkpoint_dir
+from meterline.session import scratch_path
 
 # Row bounds under which a dimension is broadcast.  Above them the join falls
 # back to a shuffle join, which adaptive execution may still turn into a
@@ -60,8 +60,11 @@ def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS_BOUND) -> Data
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared checkpoint folder, so later branches reuse the result instead
-    of rescanning the facts.  Meant for small aggregated results."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage: it is written as a Parquet
+    table in a fresh folder of the cluster's shared checkpoint location and
+    read back, so later branches reuse the result instead of rescanning the
+    facts (one pass, unlike a reliable RDD checkpoint, which computes its
+    input a second time to write it).  Meant for aggregated results."""
+    path = scratch_path(df.sparkSession, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

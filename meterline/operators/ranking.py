@@ -79,10 +79,14 @@ def top_n_with_other(per_period: DataFrame, key: str, measure: str, n: int, othe
             .drop("_keep"))
 
 
-def min_max_bounds(df: DataFrame, measure: str) -> tuple:
-    """Global (min, max) of a measure: one distributed aggregate, two scalars."""
-    row = df.agg(F.min(measure), F.max(measure)).first()
-    return row[0], row[1]
+def min_max_bounds(df: DataFrame, *measures: str) -> list[tuple]:
+    """Global (min, max) of each measure: one distributed aggregate whose
+    partial results combine map-side; only the scalars reach the driver."""
+    aggs = []
+    for m in measures:
+        aggs += [F.min(m), F.max(m)]
+    row = df.agg(*aggs).first()
+    return [(row[2 * i], row[2 * i + 1]) for i in range(len(measures))]
 
 
 def scaled_pct(value: Column, lo, hi) -> Column:

@@ -329,6 +329,9 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
                            F.col("query_attributed_dollars_estimation") * F.lit(1.0 - float(discount)))
     dim = TOP_N_DIMENSIONS.get(top_n_dimension, "statement_id")
     rows = rows.withColumn("_rank_key", F.coalesce(F.col(dim), F.col("statement_id")))
+    # Allocation is the expensive part and feeds the ranking, the bar bounds
+    # and the output: compute it once.
+    rows = materialize(rows)
     ranks = rank_groups(rows, "_rank_key", "query_attributed_dollars_with_discount", top_n)
     log = warehouses.withColumn("_label", F.concat("warehouse_name", F.lit(" (id:"), "warehouse_id", F.lit(")")))
     log = log.where(multi_select("_label", warehouse_names))
@@ -338,12 +341,11 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
     snap = sized_broadcast(snap, DIMENSION_ROWS_BOUND)
     detail = (rows.join(snap, ["workspace_id", "warehouse_id"], "inner")
               .join(F.broadcast(ranks) if parse_top_n(top_n) is not None else ranks, "_rank_key", "inner"))
-    detail = materialize(detail)
     gk = GROUP_KEYS.get(group_key, "warehouse_name_display")
     detail = (detail.withColumn("group_key_value", F.col(gk).cast("string"))
               .withColumn("time_agg_key", time_agg_key("query_start_hour", date_agg_level)))
-    lo_usd, hi_usd = min_max_bounds(detail, "query_attributed_dollars_with_discount")
-    lo_dbu, hi_dbu = min_max_bounds(detail, "query_attributed_dbus_estimation")
+    (lo_usd, hi_usd), (lo_dbu, hi_dbu) = min_max_bounds(
+        detail, "query_attributed_dollars_with_discount", "query_attributed_dbus_estimation")
     usd = F.col("query_attributed_dollars_with_discount")
     dbu = F.col("query_attributed_dbus_estimation")
     out = (detail
