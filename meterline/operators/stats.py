@@ -8,36 +8,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import date_lit
+from meterline.operators.common import materialize
 
 
 def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
     """Exact percentiles with linear interpolation (position ``q * (n - 1)``)
     of ``value`` per ``group``, nulls ignored.
 
-    Rows are first counted per (group, value), so a busy group holds one row
-    per distinct value rather than one per row; a running count over those
-    sorted values then locates the two ranks around each position.  Nothing
-    collects a group's values into one array.
+    Fully distributed, so one busy group cannot pin a task:
+
+    1. rows are counted per (group, value), shrinking a group to its
+       distinct values;
+    2. those counts are range-partitioned and sorted by (group, value) and
+       written once to the shared checkpoint folder;
+    3. each partition's running count per group is shifted by the counts the
+       same group has in earlier partitions (one small row per partition and
+       group);
+    4. the value at a 0-based rank r is the smallest value whose running
+       count exceeds r, found by a min aggregate with map-side combine.
     """
     vc = (df.where(F.col(value).isNotNull())
           .groupBy(group, value).agg(F.count("*").alias("_c")))
-    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group)
-    vc = (vc.withColumn("_cum", F.sum("_c").over(ordered))
-          .withColumn("_n", F.sum("_c").over(whole)))
-    aggs = []
+    ordered = materialize(vc.orderBy(group, value).withColumn("_pid", F.spark_partition_id()))
+    per_part = ordered.groupBy("_pid", group).agg(F.sum("_c").alias("_pc"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = (per_part.withColumn("_off", F.coalesce(F.sum("_pc").over(earlier), F.lit(0)))
+                .withColumn("_n", F.sum("_pc").over(Window.partitionBy(group))))
+    within = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ordered.join(per_part.select("_pid", group, "_off", "_n"), ["_pid", group])
+              .withColumn("_cum", F.col("_off") + F.sum("_c").over(within)))
+    aggs = [F.first("_n").alias("_n")]
+    for name, q in quantiles.items():
+        pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+        aggs.append(F.min(F.when(F.col("_cum") > F.floor(pos), F.col(value))).alias(f"_{name}_lo"))
+        aggs.append(F.min(F.when(F.col("_cum") > F.ceil(pos), F.col(value))).alias(f"_{name}_hi"))
+    out = ranked.groupBy(group).agg(*aggs)
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        # The value at 0-based rank r is the smallest value whose running count exceeds r.
-        aggs.append(F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"_{name}_hi"))
-        aggs.append(F.first(pos - lo).alias(f"_{name}_frac"))
-    out = vc.groupBy(group).agg(*aggs)
-    for name in quantiles:
-        lo, hi, frac = (F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double"),
-                        F.col(f"_{name}_frac"))
-        out = out.withColumn(name, lo + frac * (hi - lo))
+        lo, hi = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
+        out = out.withColumn(name, lo + (pos - F.floor(pos)) * (hi - lo))
     return out.select(group, *quantiles.keys())
 
 
