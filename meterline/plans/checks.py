@@ -4,7 +4,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
@@ -16,6 +16,7 @@ from meterline.operators.allocation import (
 )
 from meterline.operators.common import PRICE_ROWS_BOUND, distinct_by, sized_broadcast
 from meterline.operators.pricing import PRICE_CALC, current_prices
+from meterline.operators.rollups import share_of_all
 from meterline.operators.tenants import resolve_tenants
 from meterline.plans.reports import load_tables
 from meterline.window import DEFAULT_WINDOW, ReportWindow
@@ -24,9 +25,7 @@ TRAILING_DAYS = 30
 
 
 def _shares(counts: DataFrame, count_col: str, pct_col: str) -> DataFrame:
-    """Each row's percentage of all rows; the window spans the handful of tier rows."""
-    total = F.sum(count_col).over(Window.partitionBy())
-    return counts.withColumn(pct_col, pct(count_col, total))
+    return share_of_all(counts, count_col, pct_col)
 
 
 def billing_total(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,

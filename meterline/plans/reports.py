@@ -9,24 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
-    time_agg_key, attribution_tier, cost_model_label, in_date_range, is_tagged,
-    multi_select, node_count, pct, tag_tenant, time_key,
+    attribution_tier, in_date_range, is_tagged, multi_select, tag_tenant, time_agg_key, time_key,
 )
 from meterline.operators.allocation import (
     allocate_statements, priced_warehouse_usage, statement_attributes,
     tenant_hour_allocation, warehouse_hour_pools, warehouse_statements,
 )
-from meterline.operators.common import DIMENSION_ROWS_BOUND, distinct_by, materialize, sized_broadcast
+from meterline.operators.common import distinct_by, materialize
 from meterline.operators.ranking import (
     data_bar, min_max_bounds, parse_top_n, rank_groups, scaled_pct, top_n_with_other,
 )
 from meterline.operators.pricing import DBUS, normalize_prices, price_usage
 from meterline.operators.tenants import map_statement_principals
-from meterline.operators.warehouses import enrich_by_id, latest_snapshot
+from meterline.operators.rollups import rollup_allocations, share_of_period
+from meterline.operators.warehouses import (
+    enrich_by_id, latest_snapshot, restrict_to_warehouses, vm_cost,
+)
 from meterline.session import apply_job_conf
 from meterline.sources.tables import Tables
 from meterline.window import DEFAULT_WINDOW, ReportWindow
@@ -130,13 +132,8 @@ def tenant_cost_by_query_share(usage: DataFrame, prices: DataFrame, history: Dat
                        F.sum("queries").alias("total_queries"),
                        F.sum("tenant_compute_ms").alias("total_compute_ms")))
     named = enrich_by_id(per_period, latest_snapshot(warehouses))
-    return (named.groupBy("time_key", "tenant_key", "warehouse_id", "warehouse_name",
-                          "resolution_method")
-            .agg(F.sum("cost_usd").alias("cost_usd"), F.sum("dbus").alias("dbus"),
-                 F.sum("total_queries").cast("bigint").alias("total_queries"),
-                 F.sum("total_compute_ms").cast("bigint").alias("total_compute_ms"))
-            .withColumn("avg_cost_per_query",
-                        F.round(F.try_divide(F.col("cost_usd"), F.col("total_queries").cast("double")), 6))
+    return (rollup_allocations(named, ["time_key", "tenant_key", "warehouse_id", "warehouse_name",
+                                       "resolution_method"])
             .withColumn("allocation_method", F.lit("QUERY_SHARE"))
             .orderBy("time_key", F.desc("cost_usd")))
 
@@ -207,9 +204,7 @@ def untagged_spend(usage: DataFrame, prices: DataFrame, window: ReportWindow = D
                           attribution_tier().alias("resolution_method"))
            .agg(F.sum("cost").cast("double").alias("cost_usd"),
                 F.sum("usage_quantity").cast(DBUS).alias("dbus")))
-    period = Window.partitionBy("time_key")
-    out = (agg.withColumn("total_cost_in_period", F.sum("cost_usd").over(period))
-           .withColumn("pct_of_total", pct("cost_usd", "total_cost_in_period")))
+    out = share_of_period(agg, "time_key", "cost_usd", "total_cost_in_period", "pct_of_total")
     cols = ["time_key", "billing_origin_product"] + (["sku_name"] if include_sku else []) + [
         "resolution_method", "cost_usd", "dbus", "total_cost_in_period", "pct_of_total"]
     return out.select(*cols).orderBy("time_key", "resolution_method", F.desc("cost_usd"))
@@ -238,26 +233,9 @@ def serverless_vs_classic(usage: DataFrame, prices: DataFrame, history: DataFram
     active = (warehouse_statements(history, window.start, window.end, finished_only=True)
               .select("warehouse_id", "query_start_hour").distinct()
               .groupBy("warehouse_id").agg(F.count("*").alias("active_query_hours")))
-    snap = latest_snapshot(warehouses)
-    j = enrich_by_id(wh, snap, unknown_status=False)
+    j = enrich_by_id(wh, latest_snapshot(warehouses), unknown_status=False)
     j = j.join(active, "warehouse_id", "left")
-    nodes = node_count("warehouse_size")
-    rate = F.lit(float(rate_per_node_hour))
-    charged = ~F.col("warehouse_type").contains("SERVERLESS")
-    active_h = F.coalesce(F.col("active_query_hours"), F.lit(0)).cast("bigint")
-    idle = F.greatest(F.col("billed_hours") - active_h, F.lit(0)).cast("bigint")
-    vm_raw = F.when(charged, F.col("node_count") * rate * F.col("billed_hours")).otherwise(F.lit(0.0))
-    return (j.withColumn("node_count", nodes.cast("int"))
-            .withColumn("active_query_hours", active_h)
-            .withColumn("estimated_idle_hours", idle)
-            .withColumn("dbu_cost_usd", F.round(F.col("_cost"), 2).cast("double"))
-            .withColumn("estimated_vm_cost_usd", F.round(vm_raw, 2))
-            .withColumn("estimated_idle_vm_cost_usd",
-                        F.when(charged, F.round(F.col("node_count") * rate * idle, 2))
-                        .otherwise(F.lit(0.0)))
-            .withColumn("total_estimated_cost_usd",
-                        F.round(F.col("_cost").cast("double") + vm_raw, 2))
-            .withColumn("cost_model_label", cost_model_label())
+    return (vm_cost(j, rate_per_node_hour)
             .select("warehouse_id", "warehouse_name", "warehouse_type", "warehouse_size",
                     "node_count", "total_dbus", "dbu_cost_usd", "billed_hours",
                     "active_query_hours", "estimated_idle_hours", "estimated_vm_cost_usd",
@@ -333,13 +311,7 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
     # and the output: compute it once.
     rows = materialize(rows)
     ranks = rank_groups(rows, "_rank_key", "query_attributed_dollars_with_discount", top_n)
-    log = warehouses.withColumn("_label", F.concat("warehouse_name", F.lit(" (id:"), "warehouse_id", F.lit(")")))
-    log = log.where(multi_select("_label", warehouse_names))
-    snap = latest_snapshot(log).select(
-        "workspace_id", "warehouse_id", F.col("warehouse_label").alias("warehouse_name_display"),
-        F.col("wh_status").alias("is_warehouse_deleted"))
-    snap = sized_broadcast(snap, DIMENSION_ROWS_BOUND)
-    detail = (rows.join(snap, ["workspace_id", "warehouse_id"], "inner")
+    detail = (restrict_to_warehouses(rows, warehouses, warehouse_names)
               .join(F.broadcast(ranks) if parse_top_n(top_n) is not None else ranks, "_rank_key", "inner"))
     gk = GROUP_KEYS.get(group_key, "warehouse_name_display")
     detail = (detail.withColumn("group_key_value", F.col(gk).cast("string"))

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from meterline.operators.pricing import normalize_prices, price_usage
 from meterline.operators.ranking import parse_top_n
 from meterline.operators.tenants import resolve_tenants, resolve_tenants_at_usage_date
 from meterline.plans import checks, insights, reports, stages
