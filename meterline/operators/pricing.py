@@ -86,6 +86,12 @@ def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed",
             .drop("_p_sku", "_p_unit", "_p_end"))
 
 
-def to_money(c) -> F.Column:
-    """Exact decimal money as the double the reports return."""
-    return c.cast("double")
+def price_at_current_rate(usage: DataFrame, prices: DataFrame, currency: str | None = None,
+                          max_price_rows: int = PRICE_ROWS_BOUND) -> DataFrame:
+    """Inner equi-join of usage to open-ended (current) prices on SKU and
+    unit, adding the exact ``cost``.  Every currency matches unless one is
+    given, so a SKU priced in two currencies counts twice."""
+    p = sized_broadcast(current_prices(prices, currency), max_price_rows)
+    j = usage.join(p, ["sku_name", "usage_unit"], "inner")
+    return j.withColumn("cost", (F.col("usage_quantity") * F.col("unit_px").cast(PRICE_CALC)).cast(COST))
+

@@ -14,9 +14,9 @@ from meterline.operators.allocation import (
     billed_hours, priced_warehouse_usage, sql_warehouse_usage, warehouse_hour_pools,
     warehouse_statements,
 )
-from meterline.operators.common import PRICE_ROWS_BOUND, distinct_by, sized_broadcast
-from meterline.operators.pricing import PRICE_CALC, current_prices
-from meterline.operators.rollups import share_of_all
+from meterline.operators.common import distinct_by
+from meterline.operators.pricing import price_at_current_rate
+from meterline.operators.rollups import count_by, share_of_all
 from meterline.operators.tenants import resolve_tenants
 from meterline.plans.reports import load_tables
 from meterline.window import DEFAULT_WINDOW, ReportWindow
@@ -37,10 +37,8 @@ def billing_total(usage: DataFrame, prices: DataFrame, window: ReportWindow = DE
     u = (sql_warehouse_usage(usage).where(in_date_range("usage_date", w.start, w.end))
          .select("usage_record_id", "sku_name", "usage_unit", "usage_quantity"))
     u = distinct_by(u, "usage_record_id")
-    p = sized_broadcast(current_prices(prices, currency), PRICE_ROWS_BOUND)
-    j = u.join(p, ["sku_name", "usage_unit"], "inner")
-    cost = F.sum(F.col("usage_quantity") * F.col("unit_px").cast(PRICE_CALC))
-    return j.agg(F.round(cost, 2).cast("double").alias("cost_usd")).select(
+    j = price_at_current_rate(u, prices, currency)
+    return j.agg(F.round(F.sum("cost"), 2).cast("double").alias("cost_usd")).select(
         F.lit("billing_total_sql_warehouses").alias("check_label"), "cost_usd")
 
 
@@ -85,9 +83,8 @@ def tagging_hygiene(usage: DataFrame, window: ReportWindow = DEFAULT_WINDOW) ->
     u = (usage.where(in_date_range("usage_date", w.start, w.end))
          .select("usage_record_id", "usage_quantity", "custom_tags", "identity_metadata"))
     u = distinct_by(u, "usage_record_id")
-    counts = (u.groupBy(attribution_tier().alias("resolution_status"))
-              .agg(F.count("*").alias("row_count"),
-                   F.round(F.sum("usage_quantity"), 2).cast("decimal(38,2)").alias("total_dbus")))
+    counts = count_by(u, attribution_tier().alias("resolution_status"), "row_count",
+                      "usage_quantity", "total_dbus", digits=2)
     return _shares(counts, "row_count", "pct_rows")
 
 
@@ -108,7 +105,7 @@ def query_tag_coverage(history: DataFrame, window: ReportWindow = DEFAULT_WINDOW
     w = window.trailing(TRAILING_DAYS)
     stmts = warehouse_statements(history, w.start, w.end, finished_only=True, columns=["query_tags"])
     res = F.when(tag_value("query_tags").isNotNull(), F.lit(QUERY_TAG)).otherwise(F.lit(FALLBACK_IDENTITY))
-    counts = stmts.groupBy(res.alias("resolution")).agg(F.count("*").alias("query_count"))
+    counts = count_by(stmts, res.alias("resolution"), "query_count")
     return _shares(counts, "query_count", "pct_queries")
 
 
@@ -117,9 +114,7 @@ def resolver_summary(usage: DataFrame, mapping: DataFrame, window: ReportWindow
     w = window.trailing(TRAILING_DAYS)
     u = distinct_by(usage.where(in_date_range("usage_date", w.start, w.end)), "usage_record_id")
     resolved = resolve_tenants(u, mapping, window.as_of)
-    counts = (resolved.groupBy("resolution_method")
-              .agg(F.count("*").alias("row_count"),
-                   F.sum("usage_quantity").cast("decimal(38,6)").alias("total_dbus")))
+    counts = count_by(resolved, F.col("resolution_method"), "row_count", "usage_quantity", "total_dbus")
     return _shares(counts, "row_count", "pct_rows")
 
 
