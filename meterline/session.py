@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -26,7 +28,9 @@ def build_session(master: str = "local[*]", app: str = "meterline",
     """Create (or reuse) a session with the job settings.
 
     On a cluster, leave ``master`` to spark-submit and size
-    ``shuffle_partitions`` so one partition holds roughly 128-256 MB.
+    ``shuffle_partitions`` from the largest shuffle: about its bytes / 128 MB
+    (tens of thousands for the statement de-duplication at 100 TB), and let
+    adaptive execution coalesce the small ones.
     """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(JOB_CONF)

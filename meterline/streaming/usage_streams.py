@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.columns import hour_key
+from meterline.functions.columns import hour_key, ts_in_date_range
 from meterline.operators.allocation import sql_warehouse_usage
 from meterline.operators.pricing import DBUS, normalize_prices, price_usage
 from meterline.plans.reports import cost_per_query
@@ -153,8 +153,11 @@ class QueryCostAllocator:
             return
         usage = self.spark.read.parquet(self.usage_path)
         history = self.spark.read.parquet(self.history_path).drop("start_date")
-        costs = cost_per_query(usage.where(F.to_date("usage_end_time").isin(days)), self.prices,
-                               history.where(F.to_date("start_time").isin(days)), self.window)
+        costs = cost_per_query(
+            usage.where(ts_in_date_range("usage_end_time", min(days), max(days))
+                        & F.to_date("usage_end_time").isin(days)), self.prices,
+            history.where(ts_in_date_range("start_time", min(days), max(days))
+                          & F.to_date("start_time").isin(days)), self.window)
         rows = (costs.select("statement_id", "query_start_hour", "tenant_key",
                              "query_attributed_dollars_estimation", "query_attributed_dbus_estimation")
                 .withColumn("query_date", F.to_date("query_start_hour")))
