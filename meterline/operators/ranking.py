@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.common import materialize
+from meterline.operators.common import bounded_count, materialize
 
 # Above this many requested groups the top-N is taken by a distributed
 # global ranking instead of a single-task ordered take.
@@ -56,9 +56,15 @@ def rank_groups(df: DataFrame, key: str, measure: str, top_n) -> DataFrame:
     n = parse_top_n(top_n)
     if n is not None and n <= 0:
         return totals.select(key, F.lit(None).cast("int").alias("cost_rank")).limit(0)
-    if n is not None and n <= TAKE_ORDERED_LIMIT:
+    if n is None:
+        groups = bounded_count(totals, TAKE_ORDERED_LIMIT)
+        if groups <= TAKE_ORDERED_LIMIT:
+            n = max(groups, 1)
+        else:
+            return global_row_number(totals, order, "cost_rank").select(key, "cost_rank")
+    if n <= TAKE_ORDERED_LIMIT:
+        # At most TAKE_ORDERED_LIMIT rows reach the numbering window.
         top = totals.orderBy(*order).limit(n)
-        top = materialize(top)
         ranked = top.withColumn("cost_rank", F.row_number().over(Window.orderBy(*order)))
         return ranked.select(key, F.col("cost_rank").cast("int"))
     ranked = global_row_number(totals, order, "cost_rank")

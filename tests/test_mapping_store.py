@@ -2,9 +2,9 @@
 type-2 reassignments.  Principals and tenants are made up for the test."""
 
 import datetime as dt
-import tempfile
 
 from meterline.plans.tenancy import mapping_overlaps
+from meterline.session import scratch_path
 from meterline.sources import mapping_store
 from meterline.sources.schemas import MAPPING_CHANGES, TENANT_KEY_MAPPING
 from meterline.window import ReportWindow
@@ -29,7 +29,7 @@ def test_append_validates_and_is_idempotent(spark):
         ("dave", "USER", "t1", None, D(2024, 5, 1), D(2024, 5, 1), None),   # empty period
         ("erin", None, "t1", None, D(2024, 5, 1), None, None),              # missing type
     ])
-    base = tempfile.mkdtemp(prefix="mapping-test-")
+    base = scratch_path(spark, "mapping-test")
     table, quarantine = f"{base}/table", f"{base}/quarantine"
     first = mapping_store.append_mappings(spark, cand, table, quarantine)
     second = mapping_store.append_mappings(spark, cand, table, quarantine)
