@@ -15,6 +15,22 @@ PRICE_ROWS_BOUND = 200_000
 DIMENSION_ROWS_BOUND = 2_000_000
 
 
+UNIQUE_KEY = "meterline.unique_key"
+
+
+def mark_unique(df: DataFrame, key: str) -> DataFrame:
+    """Record in the schema that ``key`` holds each value once.  The mark is
+    column metadata, so it survives selects, filters and a Parquet round
+    trip; tables written by the ingestion jobs carry it."""
+    meta = dict(df.schema[key].metadata)
+    meta[UNIQUE_KEY] = True
+    return df.withMetadata(key, meta)
+
+
+def is_marked_unique(df: DataFrame, key: str) -> bool:
+    return key in df.columns and bool(df.schema[key].metadata.get(UNIQUE_KEY))
+
+
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key, for tables whose rows sharing a key are exact
     copies (redeliveries).
@@ -24,8 +40,12 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     combine; keeping the first row per key would need a sort-based aggregate.
     Map columns cannot be grouped on, so they travel as entry arrays and are
     rebuilt afterwards.  Callers select the needed columns first so the
-    shuffle carries only them.
+    shuffle carries only them.  Input whose key is marked unique (see
+    ``mark_unique``) is returned as it is.
     """
+    if len(keys) == 1 and is_marked_unique(df, keys[0]):
+        # Already one row per key (a cleaned table): no shuffle needed.
+        return df
     maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
     if not maps:
         return df.distinct()

@@ -1,5 +1,9 @@
 """Ingestion of raw billing and query-history exports into clean tables.
 
+The statement table keeps every history column (plus ``warehouse_id`` and
+the ``start_date`` partition) so reports can run on it directly; the
+ingestion job returns the columns its callers need.
+
 Each load reads the raw files with the declared schema (a file with other
 column types fails instead of being coerced), sends invalid rows to a
 quarantine with a reason, keeps one row per record id (redeliveries are
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.common import distinct_by
+from meterline.operators.common import distinct_by, mark_unique
 from meterline.sources.schemas import BILLING_USAGE, QUERY_HISTORY
 from meterline.sources.table_store import merge_by_key
 from meterline.sources.tables import check_schema
@@ -50,7 +54,8 @@ def ingest_billing_usage(spark: SparkSession, source: str, target: str, quaranti
     raw = check_schema(spark.read.parquet(source), BILLING_USAGE, "billing_usage")
     valid, invalid = split_valid(raw, USAGE_REQUIRED, "usage_start_time", "usage_end_time")
     invalid.write.mode("append").parquet(quarantine)
-    merge_by_key(spark, distinct_by(valid, "usage_record_id"), target, "usage_record_id", "usage_date")
+    rows = mark_unique(distinct_by(valid, "usage_record_id"), "usage_record_id")
+    merge_by_key(spark, rows, target, "usage_record_id", "usage_date")
     cols = [f.name for f in BILLING_USAGE.fields]
     return spark.read.parquet(target).select(*cols)
 
@@ -62,9 +67,19 @@ def ingest_query_history(spark: SparkSession, source: str, target: str, quaranti
     raw = check_schema(spark.read.parquet(source), QUERY_HISTORY, "query_history")
     valid, invalid = split_valid(raw, HISTORY_REQUIRED, "start_time", "end_time")
     invalid.write.mode("append").parquet(quarantine)
-    rows = (distinct_by(valid, "statement_id")
+    rows = (mark_unique(distinct_by(valid, "statement_id"), "statement_id")
             .withColumn("warehouse_id", F.col("compute.warehouse_id"))
-            .select(*HISTORY_COLUMNS)
             .withColumn("start_date", F.to_date("start_time")))
     merge_by_key(spark, rows, target, "statement_id", "start_date")
     return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+
+
+def clean_statements(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested statement table with every history column, in the raw
+    layout the reports read (its key is marked unique)."""
+    return check_schema(spark.read.parquet(target), QUERY_HISTORY, "query_history")
+
+
+def clean_usage(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested usage table (its key is marked unique)."""
+    return check_schema(spark.read.parquet(target), BILLING_USAGE, "billing_usage")

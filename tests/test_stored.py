@@ -69,3 +69,23 @@ def test_ingest_rejects_a_file_with_other_types(spark):
         .write.parquet(f"{base}/src")
     with pytest.raises(SchemaMismatch):
         ingest.ingest_billing_usage(spark, f"{base}/src", f"{base}/t", f"{base}/q")
+
+
+def test_reports_on_ingested_tables_skip_dedup_and_agree(spark, small_dir, t):
+    from meterline.plans import reports
+    base = scratch_path(spark, "test-clean")
+    ingest.ingest_billing_usage(spark, f"{small_dir}/billing_usage.parquet", f"{base}/u", f"{base}/qu")
+    ingest.ingest_query_history(spark, f"{small_dir}/query_history.parquet", f"{base}/h", f"{base}/qh")
+    u, h = ingest.clean_usage(spark, f"{base}/u"), ingest.clean_statements(spark, f"{base}/h")
+    clean = reports.cost_per_query(u, t.prices, h)
+    raw = reports.cost_per_query(t.usage, t.prices, t.history)
+
+    def aggregates(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [")
+    # Only the hour pools and hour totals remain; the three de-duplications are gone.
+    assert aggregates(clean) == 2 and aggregates(raw) == 5
+    a = {r.statement_id: r.query_attributed_dollars_estimation for r in clean.collect()}
+    b = {r.statement_id: r.query_attributed_dollars_estimation
+         for r in reports.cost_per_query(t.usage, t.prices, t.history).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
