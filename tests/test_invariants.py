@@ -72,3 +72,12 @@ def test_results_do_not_depend_on_partitioning(spark, t):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_chargeback_statement_accounts_for_the_whole_bill(t):
+    from meterline.plans import insights
+    stmt = insights.tenant_chargeback_statement(t.usage, t.prices, t.history, W)
+    charged = stmt.agg(F.sum("total_charge_usd")).first()[0]
+    billed = reports.untagged_spend(t.usage, t.prices, W).agg(F.sum("cost_usd")).first()[0]
+    assert charged == pytest.approx(billed, rel=1e-9)
+    assert stmt.where("unallocated_warehouse_usd > 0 and tenant <> 'Unallocated'").count() == 0

@@ -89,3 +89,15 @@ def test_reports_on_ingested_tables_skip_dedup_and_agree(spark, small_dir, t):
          for r in reports.cost_per_query(t.usage, t.prices, t.history).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
+
+
+def test_insights_from_stored_costs_match(spark, t):
+    from meterline.plans import insights, reports
+    base = scratch_path(spark, "test-stored-insights")
+    stored.materialize_query_costs(t.usage, t.prices, t.history, f"{base}/c")
+    from_table = stored.read_query_costs(spark, f"{base}/c", with_attribution=True)
+    a = {r.executed_by: r.dollars for r in insights.cost_per_principal(from_table).collect()}
+    b = {r.executed_by: r.dollars for r in insights.cost_per_principal(
+        reports.cost_per_query(t.usage, t.prices, t.history)).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
