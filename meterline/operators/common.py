@@ -12,7 +12,7 @@ from meterline.session import scratch_path
 # back to a shuffle join, which adaptive execution may still turn into a
 # broadcast once it has measured the real size.
 PRICE_ROWS_BOUND = 200_000
-DIMENSION_ROWS_BOUND = 2_000_000
+DIMENSION_ROWS_BOUND = 500_000
 
 
 UNIQUE_KEY = "meterline.unique_key"
