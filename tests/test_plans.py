@@ -51,3 +51,16 @@ def test_filters_and_pruning_reach_the_scan(t):
 def test_allocation_uses_no_window(t):
     p = plan_of(reports.cost_per_query(t.usage, t.prices, t.history, W))
     assert "Window" not in p
+
+
+def test_price_join_beyond_the_broadcast_bound_is_a_keyed_shuffle_join(t):
+    from meterline.operators.pricing import normalize_prices, price_usage
+    from pyspark.sql import functions as F
+    u = t.usage.select("usage_record_id", "sku_name", "usage_unit", "usage_quantity", "usage_end_time")
+    p = normalize_prices(t.prices, W.as_of)
+    small = price_usage(u, p).agg(F.sum("cost"), F.count("*")).collect()[0]
+    big_df = price_usage(u, p, max_price_rows=1)
+    big = big_df.agg(F.sum("cost"), F.count("*")).collect()[0]
+    assert tuple(small) == tuple(big)
+    plan = plan_of(big_df)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
