@@ -89,22 +89,21 @@ def warehouse_statements(history: DataFrame, start: dt.date | None = None,
             keep.append(c)
     h = h.select(F.col("compute.warehouse_id").alias("warehouse_id"), *keep)
     h = distinct_by(h, "statement_id")
-    return (h.withColumn("query_start_hour", hour_key("start_time"))
-            .withColumn("compute_ms", compute_ms()))
+    return h.withColumns({"query_start_hour": hour_key("start_time"), "compute_ms": compute_ms()})
 
 
 def statement_attributes(stmts: DataFrame, mapped: str | None = None) -> DataFrame:
     """Add queue time, query source (when carried) and the tenant: the query
     tag, else the ``mapped`` tenant column when given, else ``executed_by``."""
     key, method = query_tenant(mapped=mapped)
-    out = stmts
+    cols = {}
     if "waiting_at_capacity_duration_ms" in stmts.columns:
-        out = out.withColumn("queue_ms", queue_ms())
+        cols["queue_ms"] = queue_ms()
     if "query_source" in stmts.columns:
-        stype, sid = query_source()
-        out = out.withColumn("query_source_type", stype).withColumn("query_source_id", sid)
-    return (out.withColumn("tenant_key", key)
-            .withColumn("tenant_resolution_method", method))
+        cols["query_source_type"], cols["query_source_id"] = query_source()
+    cols["tenant_key"] = key
+    cols["tenant_resolution_method"] = method
+    return stmts.withColumns(cols)
 
 
 def hour_table(stmts: DataFrame, pools: DataFrame) -> DataFrame:
@@ -127,11 +126,12 @@ def allocate_statements(stmts: DataFrame, pools: DataFrame) -> DataFrame:
     j = stmts.join(hours, ["warehouse_id", "query_start_hour"], "inner")
     share = F.col("compute_ms").cast("double") / F.col("total_compute_ms_in_hour").cast("double")
     zero = F.col("total_compute_ms_in_hour") == 0
-    return (j.withColumn("hour_dbus", F.col("hour_dbus").cast("double"))
-            .withColumn("query_attributed_dollars_estimation",
-                        F.when(zero, F.lit(0.0)).otherwise(share * F.col("hour_cost_usd")))
-            .withColumn("query_attributed_dbus_estimation",
-                        F.when(zero, F.lit(0.0)).otherwise(share * F.col("hour_dbus"))))
+    dbus = F.col("hour_dbus").cast("double")
+    return j.withColumns({
+        "hour_dbus": dbus,
+        "query_attributed_dollars_estimation": F.when(zero, F.lit(0.0)).otherwise(share * F.col("hour_cost_usd")),
+        "query_attributed_dbus_estimation": F.when(zero, F.lit(0.0)).otherwise(share * dbus),
+    })
 
 
 def tenant_hour_allocation(stmts: DataFrame, pools: DataFrame) -> DataFrame:

@@ -80,9 +80,8 @@ def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed",
             & lower & (end <= p["_p_end"]))
     joined = usage.join(p, cond, "left")
     price = F.coalesce(F.col("unit_px"), F.lit(0)).cast(PRICE_CALC)
-    return (joined
-            .withColumn("is_priced", F.col("_p_sku").isNotNull())
-            .withColumn("cost", (F.col("usage_quantity") * price).cast(COST))
+    return (joined.withColumns({"is_priced": F.col("_p_sku").isNotNull(),
+                                "cost": (F.col("usage_quantity") * price).cast(COST)})
             .drop("_p_sku", "_p_unit", "_p_end"))
 
 

@@ -42,18 +42,17 @@ def resolve_tenants(usage: DataFrame, mapping: DataFrame, as_of: dt.date) -> Dat
     u = usage.withColumn("run_as_principal", F.col("identity_metadata.run_as"))
     j = u.join(m, u["run_as_principal"] == m["_principal"], "left").drop("_principal")
     tag = tag_value("custom_tags")
-    return (j.withColumn("tag_tenant", tag)
-            .withColumn("tenant_key", F.coalesce(tag, F.col("mapped_tenant_id"),
-                                                 F.col("run_as_principal"),
-                                                 F.lit(UNATTRIBUTABLE_TENANT)))
-            .withColumn("tenant_display_name", F.coalesce(tag, F.col("mapped_tenant_name"),
-                                                          F.col("run_as_principal"),
-                                                          F.lit(UNATTRIBUTABLE_TENANT)))
-            .withColumn("resolution_method",
-                        F.when(tag.isNotNull(), F.lit(TAG))
-                        .when(F.col("mapped_tenant_id").isNotNull(), F.lit(MAPPING))
-                        .when(F.col("run_as_principal").isNotNull(), F.lit(FALLBACK_IDENTITY))
-                        .otherwise(F.lit(UNATTRIBUTABLE))))
+    return j.withColumns({
+        "tag_tenant": tag,
+        "tenant_key": F.coalesce(tag, F.col("mapped_tenant_id"), F.col("run_as_principal"),
+                                 F.lit(UNATTRIBUTABLE_TENANT)),
+        "tenant_display_name": F.coalesce(tag, F.col("mapped_tenant_name"), F.col("run_as_principal"),
+                                          F.lit(UNATTRIBUTABLE_TENANT)),
+        "resolution_method": (F.when(tag.isNotNull(), F.lit(TAG))
+                              .when(F.col("mapped_tenant_id").isNotNull(), F.lit(MAPPING))
+                              .when(F.col("run_as_principal").isNotNull(), F.lit(FALLBACK_IDENTITY))
+                              .otherwise(F.lit(UNATTRIBUTABLE))),
+    })
 
 
 RESOLVED_COLUMNS = [
