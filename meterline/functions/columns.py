@@ -97,6 +97,12 @@ def tag_value(tags: str | Column, key: str = "tenant") -> Column:
     return col(tags).getItem(key)
 
 
+def narrow_tags(tags: str | Column, key: str = "tenant") -> Column:
+    """The tag map reduced to its ``key`` entry (exact key), so shuffles do
+    not carry tags no job reads; lookups of ``key`` are unchanged."""
+    return F.map_filter(col(tags), lambda k, v: k == F.lit(key))
+
+
 def tag_tenant(tags: str | Column = "custom_tags") -> Column:
     """The tenant tag, or ``Untagged``."""
     return F.coalesce(tag_value(tags), F.lit(UNTAGGED))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
-    compute_ms, hour_key, in_date_range, query_source, query_tenant, queue_ms,
+    compute_ms, hour_key, in_date_range, narrow_tags, query_source, query_tenant, queue_ms,
     ts_in_date_range,
 )
 from meterline.operators.common import distinct_by
@@ -87,7 +87,8 @@ def warehouse_statements(history: DataFrame, start: dt.date | None = None,
     for c in columns or []:
         if c not in keep:
             keep.append(c)
-    h = h.select(F.col("compute.warehouse_id").alias("warehouse_id"), *keep)
+    h = h.select(F.col("compute.warehouse_id").alias("warehouse_id"),
+                 *[narrow_tags(c).alias(c) if c == "query_tags" else F.col(c) for c in keep])
     h = distinct_by(h, "statement_id")
     return h.withColumns({"query_start_hour": hour_key("start_time"), "compute_ms": compute_ms()})
 

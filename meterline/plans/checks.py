@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
-    FALLBACK_IDENTITY, QUERY_TAG, attribution_tier, in_date_range, pct, tag_value,
+    FALLBACK_IDENTITY, QUERY_TAG, attribution_tier, in_date_range, narrow_tags, pct, tag_value,
 )
 from meterline.operators.allocation import (
     billed_hours, priced_warehouse_usage, sql_warehouse_usage, warehouse_hour_pools,
@@ -81,7 +81,8 @@ def tagging_hygiene(usage: DataFrame, window: ReportWindow = DEFAULT_WINDOW) ->
     """Check 2: share of usage rows per attribution tier (of rows, not money)."""
     w = window.trailing(TRAILING_DAYS)
     u = (usage.where(in_date_range("usage_date", w.start, w.end))
-         .select("usage_record_id", "usage_quantity", "custom_tags", "identity_metadata"))
+         .select("usage_record_id", "usage_quantity", narrow_tags("custom_tags").alias("custom_tags"),
+                 "identity_metadata"))
     u = distinct_by(u, "usage_record_id")
     counts = count_by(u, attribution_tier().alias("resolution_status"), "row_count",
                       "usage_quantity", "total_dbus", digits=2)
@@ -112,7 +113,10 @@ def query_tag_coverage(history: DataFrame, window: ReportWindow = DEFAULT_WINDOW
 def resolver_summary(usage: DataFrame, mapping: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Resolved usage rows and DBUs per tenant resolution tier, trailing window."""
     w = window.trailing(TRAILING_DAYS)
-    u = distinct_by(usage.where(in_date_range("usage_date", w.start, w.end)), "usage_record_id")
+    u = (usage.where(in_date_range("usage_date", w.start, w.end))
+         .select("usage_record_id", "usage_quantity", narrow_tags("custom_tags").alias("custom_tags"),
+                 "identity_metadata"))
+    u = distinct_by(u, "usage_record_id")
     resolved = resolve_tenants(u, mapping, window.as_of)
     counts = count_by(resolved, F.col("resolution_method"), "row_count", "usage_quantity", "total_dbus")
     return _shares(counts, "row_count", "pct_rows")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
-    attribution_tier, in_date_range, is_tagged, multi_select, tag_tenant, time_agg_key, time_key,
+    attribution_tier, in_date_range, is_tagged, multi_select, narrow_tags, tag_tenant, time_agg_key,
+    time_key,
 )
 from meterline.operators.allocation import (
     allocate_statements, priced_warehouse_usage, statement_attributes,
@@ -42,7 +43,8 @@ def priced_usage_in_range(usage: DataFrame, prices: DataFrame, window: ReportWin
     keep = ["usage_record_id", "sku_name", "usage_unit", "usage_quantity", "usage_end_time",
             "usage_date"]
     keep += [c for c in columns if c not in keep]
-    u = usage.where(in_date_range("usage_date", window.start, window.end)).select(*keep)
+    cols = [narrow_tags(c).alias(c) if c == "custom_tags" else F.col(c) for c in keep]
+    u = usage.where(in_date_range("usage_date", window.start, window.end)).select(*cols)
     u = distinct_by(u, "usage_record_id")
     return price_usage(u, normalize_prices(prices, window.as_of), bounds=bounds)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import date_lit
+from meterline.functions.columns import date_lit, narrow_tags
 from meterline.operators.common import distinct_by
 from meterline.operators.tenants import (
     RESOLVED_COLUMNS, active_mappings, resolve_tenants, resolve_tenants_at_usage_date,
@@ -23,7 +23,10 @@ def publish_resolver(usage: DataFrame, mapping: DataFrame, window: ReportWindow
     """Register the resolver as a replaceable temporary view and return it.
 
     The view is a stored plan: no data moves until it is read."""
-    u = distinct_by(usage, "usage_record_id")
+    u = usage.select("usage_record_id", "workspace_id", "usage_date", "billing_origin_product", "sku_name",
+                     "usage_quantity", "usage_unit", "identity_metadata",
+                     narrow_tags("custom_tags").alias("custom_tags"))
+    u = distinct_by(u, "usage_record_id")
     resolved = resolve_tenants(u, mapping, window.as_of).select(*RESOLVED_COLUMNS)
     resolved.createOrReplaceTempView(view_name)
     return usage.sparkSession.table(view_name)
@@ -70,7 +73,9 @@ def resolve_tenants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_tenants_as_of_usage_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenant per usage record using the mapping valid on its usage date."""
     t = load_tables(spark, tables_dir)
-    u = distinct_by(t.usage, "usage_record_id")
+    u = t.usage.select("usage_record_id", "usage_date", "identity_metadata",
+                       narrow_tags("custom_tags").alias("custom_tags"))
+    u = distinct_by(u, "usage_record_id")
     return resolve_tenants_at_usage_date(u, t.mapping).select(
         "usage_record_id", "usage_date", "run_as_principal", "tenant_key", "resolution_method")
 
