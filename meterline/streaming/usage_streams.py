@@ -127,14 +127,15 @@ def latest_pools(spark: SparkSession, changelog: str) -> DataFrame:
 class QueryCostAllocator:
     """Keeps per-statement cost current while usage and statements stream in.
 
-    Each micro-batch merges its distinct rows into a day-partitioned store
-    (usage by ``usage_date``, statements by start date), then recomputes the
-    per-statement cost of every day the batch touches (start days of its
-    statements, end days of its usage records) from all rows stored so far,
-    and replaces those day partitions of the cost table.  Every step is
-    idempotent, so a replayed batch leaves the same result.  Run the two
-    streams one after the other within a trigger window (as
-    ``run_available`` does) so their recomputations never overlap.
+    Both sources feed one streaming query: each is wrapped as a struct in a
+    common event row and the two streams are unioned, so one checkpoint
+    tracks both and every micro-batch is handled once.  A micro-batch merges
+    its distinct rows into day-partitioned stores (usage by ``usage_date``,
+    statements by start date), then recomputes the per-statement cost of
+    every day it touches (start days of its statements, end days of its usage
+    records) from all rows stored so far and replaces those day partitions of
+    the cost table.  Every step is idempotent, so a replayed batch leaves the
+    same result, and late rows revise the shares of their whole day.
     """
 
     def __init__(self, spark: SparkSession, prices: DataFrame, base: str,
@@ -145,7 +146,18 @@ class QueryCostAllocator:
         self.usage_path = f"{base}/usage"
         self.history_path = f"{base}/history"
         self.costs_path = f"{base}/costs"
-        self.checkpoints = f"{base}/checkpoints"
+        self.checkpoint = f"{base}/checkpoint"
+
+    @staticmethod
+    def events(usage_stream: DataFrame, history_stream: DataFrame) -> DataFrame:
+        """One stream of (usage, statement) event rows, exactly one side set."""
+        u_type = usage_stream.schema
+        h_type = history_stream.schema
+        u = usage_stream.select(F.struct(*usage_stream.columns).alias("usage"),
+                                F.lit(None).cast(h_type).alias("statement"))
+        h = history_stream.select(F.lit(None).cast(u_type).alias("usage"),
+                                  F.struct(*history_stream.columns).alias("statement"))
+        return u.unionByName(h)
 
     def _recompute(self, days: list[dt.date]) -> None:
         if not days or not (path_exists(self.spark, self.usage_path)
@@ -153,35 +165,41 @@ class QueryCostAllocator:
             return
         usage = self.spark.read.parquet(self.usage_path)
         history = self.spark.read.parquet(self.history_path).drop("start_date")
+        lo, hi = min(days), max(days)
         costs = cost_per_query(
-            usage.where(ts_in_date_range("usage_end_time", min(days), max(days))
-                        & F.to_date("usage_end_time").isin(days)), self.prices,
-            history.where(ts_in_date_range("start_time", min(days), max(days))
-                          & F.to_date("start_time").isin(days)), self.window)
+            usage.where(ts_in_date_range("usage_end_time", lo, hi) & F.to_date("usage_end_time").isin(days)),
+            self.prices,
+            history.where(ts_in_date_range("start_time", lo, hi) & F.to_date("start_time").isin(days)),
+            self.window)
         rows = (costs.select("statement_id", "query_start_hour", "tenant_key",
                              "query_attributed_dollars_estimation", "query_attributed_dbus_estimation")
                 .withColumn("query_date", F.to_date("query_start_hour")))
         overwrite_partitions(rows, self.costs_path, "query_date")
 
-    def on_usage(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.dropDuplicates(["usage_record_id"])
-        merge_by_key(self.spark, rows, self.usage_path, "usage_record_id", "usage_date")
-        days = [r["d"] for r in rows.select(F.to_date("usage_end_time").alias("d")).distinct().collect()]
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        usage = batch.where(F.col("usage").isNotNull()).select("usage.*").dropDuplicates(["usage_record_id"])
+        stmts = (batch.where(F.col("statement").isNotNull()).select("statement.*")
+                 .dropDuplicates(["statement_id"]).withColumn("start_date", F.to_date("start_time")))
+        touched = (usage.select(F.lit("usage").alias("side"), F.to_date("usage_end_time").alias("d"))
+                   .unionByName(stmts.select(F.lit("statement").alias("side"), F.col("start_date").alias("d")))
+                   .distinct().collect())
+        sides = {r["side"] for r in touched}
+        days = sorted({r["d"] for r in touched if r["d"] is not None})
+        if "usage" in sides:
+            merge_by_key(self.spark, usage, self.usage_path, "usage_record_id", "usage_date")
+        if "statement" in sides:
+            merge_by_key(self.spark, stmts, self.history_path, "statement_id", "start_date")
         self._recompute(days)
 
-    def on_history(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.dropDuplicates(["statement_id"]).withColumn("start_date", F.to_date("start_time"))
-        merge_by_key(self.spark, rows, self.history_path, "statement_id", "start_date")
-        days = [r["start_date"] for r in rows.select("start_date").distinct().collect()]
-        self._recompute(days)
+    def start(self, usage_stream: DataFrame, history_stream: DataFrame,
+              available_now: bool = True) -> StreamingQuery:
+        w = (self.events(usage_stream, history_stream).writeStream.foreachBatch(self.on_batch)
+             .option("checkpointLocation", self.checkpoint))
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
+        return w.start()
 
     def run_available(self, usage_stream: DataFrame, history_stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived on both streams, then return
+        """Process everything that has arrived on both sources, then return
         the cost table."""
-        for name, stream, fn in (("usage", usage_stream, self.on_usage),
-                                 ("history", history_stream, self.on_history)):
-            q = (stream.writeStream.foreachBatch(fn)
-                 .option("checkpointLocation", f"{self.checkpoints}/{name}")
-                 .trigger(availableNow=True).start())
-            q.awaitTermination()
+        self.start(usage_stream, history_stream).awaitTermination()
         return self.spark.read.parquet(self.costs_path).drop("query_date")
