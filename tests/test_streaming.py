@@ -55,3 +55,22 @@ def test_hour_pools_take_late_records(spark):
     run()
     got = {r.usage_hour.hour: r.hour_cost_usd for r in usage_streams.latest_pools(spark, f"{base}/log").collect()}
     assert got == {10: pytest.approx(11.0)}
+
+
+def test_allocator_revises_shares_when_late_statements_arrive(spark):
+    base = scratch_path(spark, "test-stream-alloc")
+    land(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1")], f"{base}/usage")
+    wx.history(spark, [wx.query_row("q1", wx.ts(10, 5), "FINISHED", "A", "p1", 600, 100)]) \
+        .coalesce(1).write.mode("append").parquet(f"{base}/history")
+    alloc = usage_streams.QueryCostAllocator(spark, wx.prices(spark), f"{base}/state", wx.WINDOW)
+
+    def run():
+        return {r.statement_id: r.query_attributed_dollars_estimation for r in alloc.run_available(
+            usage_streams.read_usage_stream(spark, f"{base}/usage"),
+            usage_streams.read_history_stream(spark, f"{base}/history")).collect()}
+
+    assert run() == {"q1": pytest.approx(10.0)}
+    # A statement of the same hour arrives late: both shares are revised.
+    wx.history(spark, [wx.query_row("q2", wx.ts(10, 20), "FINISHED", None, "p2", 200, 100)]) \
+        .coalesce(1).write.mode("append").parquet(f"{base}/history")
+    assert run() == {"q1": pytest.approx(7.5), "q2": pytest.approx(2.5)}
