@@ -324,8 +324,10 @@ def tenant_chargeback_statement(usage: DataFrame, prices: DataFrame, history: Da
     direct = (priced.where(~is_wh)
               .groupBy(time_key("usage_date", grain).alias("time_key"), tag_tenant().alias("tenant"))
               .agg(F.sum("cost").cast("double").alias("direct_cost_usd")))
-    pools = warehouse_hour_pools(priced_warehouse_usage(usage, prices, window.as_of,
-                                                        window.start, window.end))
+    # The pools come from the same priced rows, so usage is scanned and
+    # de-duplicated once for both parts of the statement.
+    pools = warehouse_hour_pools(priced.where(is_wh)
+                                 .withColumn("warehouse_id", F.col("usage_metadata.warehouse_id")))
     stmts = statement_attributes(warehouse_statements(history, window.start, window.end,
                                                       finished_only=True,
                                                       columns=["executed_by", "query_tags"]))
