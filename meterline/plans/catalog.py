@@ -50,6 +50,7 @@ JOBS = {
     "net_spend_by_record_type": insights.net_spend_by_record_type_job,
     "usage_arrival_lag": insights.usage_arrival_lag_job,
     "idle_cost_by_warehouse": insights.idle_cost_by_warehouse_job,
+    "unmapped_principal_spend": insights.unmapped_principal_spend_job,
     # checks
     "billing_total_check": checks.billing_total_check_job,
     "reconcile_allocation": checks.reconcile_allocation_job,

@@ -17,7 +17,9 @@ from meterline.operators.allocation import (
 )
 from meterline.operators.common import DIMENSION_ROWS_BOUND, distinct_by, sized_broadcast
 from meterline.operators.pricing import DBUS
+from meterline.operators.ranking import rank_groups
 from meterline.operators.stats import daily_spine, exact_percentiles, hour_runs
+from meterline.operators.tenants import active_mappings
 from meterline.plans.reports import cost_per_query, load_tables, priced_usage_in_range
 from meterline.window import DEFAULT_WINDOW, ReportWindow
 
@@ -393,6 +395,30 @@ def idle_cost_by_warehouse(usage: DataFrame, prices: DataFrame, history: DataFra
     return agg.withColumn("idle_pct", pct("idle_usd", "billed_usd"))
 
 
+def unmapped_principal_spend(usage: DataFrame, prices: DataFrame, mapping: DataFrame,
+                             window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Spend that falls back to a raw identity: untagged usage whose run-as
+    principal has no active mapping, per principal and ranked by cost, so
+    the principals worth mapping next come first.  The active principals are
+    an anti join (broadcast behind a size check); the ranking sums per
+    principal with map-side combine before ordering."""
+    priced = priced_usage_in_range(usage, prices, window, ["custom_tags", "identity_metadata"])
+    fallback = priced.where(tag_value("custom_tags").isNull()
+                            & F.col("identity_metadata.run_as").isNotNull())
+    mapped = sized_broadcast(active_mappings(mapping, window.as_of)
+                             .select(F.col("principal_name").alias("_p")).distinct(), DIMENSION_ROWS_BOUND)
+    rows = (fallback.join(mapped, fallback["identity_metadata.run_as"] == mapped["_p"], "left_anti")
+            .withColumn("principal", F.col("identity_metadata.run_as")))
+    per = (rows.groupBy("principal")
+           .agg(F.countDistinct("usage_record_id").alias("records"),
+                F.sum("cost").alias("_cost"), F.sum("usage_quantity").cast(DBUS).alias("dbus")))
+    ranks = rank_groups(per, "principal", "_cost", "all")
+    return (per.join(ranks, "principal")
+            .select("principal", "records", F.col("_cost").cast("double").alias("cost_usd"), "dbus",
+                    "cost_rank")
+            .orderBy("cost_rank"))
+
+
 # ---- jobs over a dataset folder ------------------------------------------
 
 def _costs(spark: SparkSession, tables_dir: str, extra=None) -> DataFrame:
@@ -519,3 +545,9 @@ def idle_cost_by_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Warehouse cost no statement absorbed, per warehouse."""
     t = load_tables(spark, tables_dir)
     return idle_cost_by_warehouse(t.usage, t.prices, t.history)
+
+
+def unmapped_principal_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity-fallback spend per unmapped principal, ranked by cost."""
+    t = load_tables(spark, tables_dir)
+    return unmapped_principal_spend(t.usage, t.prices, t.mapping)
