@@ -54,6 +54,8 @@ def warehouse_hour_pools(priced: DataFrame, hour_from: str = "end") -> DataFrame
     """Cost pools: ``hour_cost_usd`` (double) and ``hour_dbus`` per warehouse
     and hour, across SKUs.  The hour is that of the usage end (or start with
     ``hour_from='start'``).  A record on a price boundary counts per match."""
+    if hour_from not in ("end", "start"):
+        raise ValueError(f"hour_from must be 'end' or 'start', not {hour_from!r}")
     ts = "usage_end_time" if hour_from == "end" else "usage_start_time"
     return (priced.groupBy("warehouse_id", hour_key(ts).alias("usage_hour"))
             .agg(F.sum("cost").cast("double").alias("hour_cost_usd"),

@@ -51,13 +51,17 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict[str
 
 
 def daily_spine(daily: DataFrame, start: dt.date, end: dt.date, date_col: str = "usage_date",
-                value: str = "daily_cost") -> DataFrame:
-    """One row per calendar day of [start, end], with ``value`` 0 on days the
-    input lacks.  The spine comes from a generator, not from a join with a
+                value: str = "daily_cost", keys: list[str] | None = None) -> DataFrame:
+    """One row per calendar day of [start, end] (per key, when ``keys`` name
+    series columns), with ``value`` 0 on days the input lacks.  The days come
+    from a generator over the distinct keys, not from a join with a
     driver-side list."""
-    spine = (daily.sparkSession.range(1)
-             .select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias(date_col)))
-    return (spine.join(daily, date_col, "left")
+    days = F.explode(F.sequence(date_lit(start), date_lit(end))).alias(date_col)
+    if keys:
+        spine = daily.select(*keys).distinct().select(*keys, days)
+    else:
+        spine = daily.sparkSession.range(1).select(days)
+    return (spine.join(daily, (keys or []) + [date_col], "left")
             .withColumn(value, F.coalesce(F.col(value), F.lit(0.0))))
 
 

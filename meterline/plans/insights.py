@@ -35,37 +35,45 @@ def spend_by_day_and_sku(usage: DataFrame, prices: DataFrame,
                  F.sum("usage_quantity").cast(DBUS).alias("dbus")))
 
 
-def daily_spend(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Total cost per calendar day of the range, 0 on days without usage."""
-    priced = priced_usage_in_range(usage, prices, window, [])
-    daily = priced.groupBy("usage_date").agg(F.sum("cost").cast("double").alias("daily_cost"))
-    return daily_spine(daily, window.start, window.end)
+def daily_spend(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
+                keys: list[str] | None = None) -> DataFrame:
+    """Cost per calendar day of the range (per series when ``keys`` names
+    usage columns such as ``sku_name``), 0 on days without usage."""
+    keys = list(keys or [])
+    priced = priced_usage_in_range(usage, prices, window, keys)
+    daily = priced.groupBy("usage_date", *keys).agg(F.sum("cost").cast("double").alias("daily_cost"))
+    return daily_spine(daily, window.start, window.end, keys=keys)
 
 
 def spend_moving_average(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
-                         days: int = 7) -> DataFrame:
+                         days: int = 7, keys: list[str] | None = None) -> DataFrame:
     """Trailing mean of daily spend over ``days`` calendar days (empty days
-    count as 0; the first days average what the range holds).  The window
-    runs over one row per day of the range."""
-    daily = daily_spend(usage, prices, window)
-    w = Window.orderBy("usage_date").rowsBetween(-(days - 1), 0)
-    return daily.select("usage_date", "daily_cost", F.avg("daily_cost").over(w).alias("ma7"))
+    count as 0; the first days average what the range holds), for the total
+    or per series.  The window is partitioned by series and holds one row
+    per day of the range."""
+    keys = list(keys or [])
+    daily = daily_spend(usage, prices, window, keys)
+    w = Window.partitionBy(*keys).orderBy("usage_date").rowsBetween(-(days - 1), 0)
+    return daily.select(*keys, "usage_date", "daily_cost", F.avg("daily_cost").over(w).alias("ma7"))
 
 
 def spend_forecast(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
-                   horizon_days: int = 30) -> DataFrame:
+                   horizon_days: int = 30, keys: list[str] | None = None) -> DataFrame:
     """Daily spend for ``horizon_days`` from as_of, projected from an
     ordinary-least-squares line through the range's daily totals (t = days
-    since the range start), floored at 0.  The fit is one aggregate row; the
-    forecast days are generated from it."""
-    daily = daily_spend(usage, prices, window)
+    since the range start), floored at 0; per series when ``keys`` are
+    given.  The fit is one aggregate row per series; the forecast days are
+    generated from it."""
+    keys = list(keys or [])
+    daily = daily_spend(usage, prices, window, keys)
     t = F.datediff(F.col("usage_date"), date_lit(window.start)).cast("double")
-    fit = daily.agg(F.regr_slope(F.col("daily_cost"), t).alias("b"),
-                    F.regr_intercept(F.col("daily_cost"), t).alias("a"))
+    fit = daily.groupBy(*keys).agg(F.regr_slope(F.col("daily_cost"), t).alias("b"),
+                                   F.regr_intercept(F.col("daily_cost"), t).alias("a"))
     last = window.as_of + dt.timedelta(days=horizon_days - 1)
-    days = fit.select("a", "b", F.explode(F.sequence(date_lit(window.as_of), date_lit(last))).alias("forecast_date"))
+    days = fit.select(*keys, "a", "b",
+                      F.explode(F.sequence(date_lit(window.as_of), date_lit(last))).alias("forecast_date"))
     tf = F.datediff(F.col("forecast_date"), date_lit(window.start)).cast("double")
-    return days.select("forecast_date",
+    return days.select(*keys, "forecast_date",
                        F.greatest(F.col("a") + F.col("b") * tf, F.lit(0.0)).alias("forecast_cost"))
 
 

@@ -120,3 +120,16 @@ def test_spend_series_fill_missing_days(spark):
     assert by_day[wx.DAY].ma7 == pytest.approx(3.0)
     fc = insights.spend_forecast(wx.usage(spark), wx.prices(spark), w).collect()
     assert len(fc) == 30 and all(r.forecast_cost >= 0 for r in fc)
+
+
+def test_per_series_moving_average_and_forecast(spark):
+    u, p = wx.usage(spark), wx.prices(spark)
+    ma = insights.spend_moving_average(u, p, wx.WINDOW, keys=["sku_name"]).collect()
+    assert len(ma) == 2 * 31
+    day = {(r.sku_name, r.usage_date): r for r in ma}
+    assert day[("SQL_PRO", wx.DAY)].daily_cost == pytest.approx(16.0)
+    assert day[("JOBS_STANDARD", wx.DAY)].ma7 == pytest.approx(5.0 / 7)
+    fc = insights.spend_forecast(u, p, wx.WINDOW, keys=["sku_name"]).collect()
+    assert len(fc) == 2 * 30
+    with pytest.raises(ValueError):
+        reports.cost_per_query(u, p, wx.history(spark), wx.WINDOW, hour_from="middle")
