@@ -28,6 +28,9 @@ JOBS = {
     "reused_warehouse_ids": stages.reused_warehouse_ids_job,
     "unpriced_usage": stages.unpriced_usage_job,
     "price_boundary_double_counts": stages.price_boundary_double_counts_job,
+    "hour_weight_totals": stages.hour_weight_totals_job,
+    "warehouse_activity_hours": stages.warehouse_activity_hours_job,
+    "current_rate_costs": stages.current_rate_costs_job,
     # insights
     "spend_by_day_and_sku": insights.spend_by_day_and_sku_job,
     "spend_moving_average": insights.spend_moving_average_job,

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.allocation import (
-    billed_hours, priced_warehouse_usage, statement_attributes, warehouse_hour_pools,
-    warehouse_statements,
+    billed_hours, priced_warehouse_usage, sql_warehouse_usage, statement_attributes,
+    warehouse_hour_pools, warehouse_statements,
 )
-from meterline.operators.common import distinct_by
-from meterline.operators.pricing import DBUS, normalize_prices, price_usage
+from meterline.functions.columns import in_date_range
+from meterline.operators.common import PRICE_ROWS_BOUND, distinct_by, sized_broadcast
+from meterline.operators.pricing import DBUS, PRICE_CALC, normalize_prices, price_usage
 from meterline.operators.warehouses import latest_snapshot, reused_warehouse_ids
 from meterline.plans.reports import load_tables
 from meterline.window import DEFAULT_WINDOW, ReportWindow
@@ -92,6 +93,49 @@ def query_attribution_keys(history: DataFrame) -> DataFrame:
         "query_source_id", "tenant_key", "tenant_resolution_method")
 
 
+def hour_weight_totals(history: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Statements and total compute time per warehouse and start hour (any
+    status, start date in the range): the denominators of the split."""
+    stmts = warehouse_statements(history, window.start, window.end)
+    return (stmts.groupBy("warehouse_id", "query_start_hour")
+            .agg(F.count("*").alias("statements"),
+                 F.sum("compute_ms").alias("total_compute_ms_in_hour")))
+
+
+def warehouse_activity_hours(usage: DataFrame, history: DataFrame,
+                             window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per warehouse with billing or finished statements in the range:
+    distinct billed end hours, distinct start hours of finished statements,
+    and idle hours (billed minus active, floored at 0)."""
+    billed = (billed_hours(usage, window.start, window.end)
+              .groupBy("warehouse_id").agg(F.count("*").alias("billed_hours")))
+    active = (warehouse_statements(history, window.start, window.end, finished_only=True)
+              .select("warehouse_id", "query_start_hour").distinct()
+              .groupBy("warehouse_id").agg(F.count("*").alias("active_query_hours")))
+    j = billed.join(active, "warehouse_id", "full")
+    b = F.coalesce("billed_hours", F.lit(0)).cast("bigint")
+    a = F.coalesce("active_query_hours", F.lit(0)).cast("bigint")
+    return j.select("warehouse_id", b.alias("billed_hours"), a.alias("active_query_hours"),
+                    F.greatest(b - a, F.lit(0)).cast("bigint").alias("idle_hours"))
+
+
+def current_rate_costs(usage: DataFrame, prices: DataFrame,
+                       window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each distinct SQL warehouse usage record of the range priced at every
+    current (open-ended) list price of its SKU and unit, in any currency:
+    one row per record and currency."""
+    u = (sql_warehouse_usage(usage).where(in_date_range("usage_date", window.start, window.end))
+         .select("usage_record_id", "sku_name", "usage_unit", "usage_quantity"))
+    u = distinct_by(u, "usage_record_id")
+    cur = prices.where(F.col("price_end_time").isNull()).select(
+        "sku_name", "usage_unit", "currency_code", F.col("pricing.effective_list.default").alias("unit_px"))
+    j = u.join(sized_broadcast(cur, PRICE_ROWS_BOUND), ["sku_name", "usage_unit"], "inner")
+    return j.select("usage_record_id", "sku_name", "usage_unit", "currency_code",
+                    "usage_quantity", F.col("unit_px").cast("decimal(38,18)").alias("unit_px"),
+                    (F.col("usage_quantity") * F.col("unit_px").cast(PRICE_CALC)).cast("double")
+                    .alias("cost_at_current_rate"))
+
+
 # ---- jobs over a dataset folder ------------------------------------------
 
 def normalized_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,3 +207,21 @@ def price_boundary_double_counts_job(spark: SparkSession, tables_dir: str) -> Da
     t = load_tables(spark, tables_dir)
     return price_boundary_double_counts(t.usage, t.prices)
 
+
+
+def hour_weight_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements and compute time per warehouse-hour."""
+    t = load_tables(spark, tables_dir)
+    return hour_weight_totals(t.history)
+
+
+def warehouse_activity_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed, active and idle hours per warehouse."""
+    t = load_tables(spark, tables_dir)
+    return warehouse_activity_hours(t.usage, t.history)
+
+
+def current_rate_costs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SQL warehouse usage priced at current list rates, per currency."""
+    t = load_tables(spark, tables_dir)
+    return current_rate_costs(t.usage, t.prices)
