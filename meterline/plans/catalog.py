@@ -67,6 +67,7 @@ JOBS = {
     "resolve_tenants_as_of_usage_date": tenancy.resolve_tenants_as_of_usage_date_job,
     "list_active_mappings": tenancy.list_active_mappings_job,
     "mapping_overlaps": tenancy.mapping_overlaps_job,
+    "mapping_name_mismatches": tenancy.mapping_name_mismatches_job,
     "load_tenant_mapping": tenancy.load_tenant_mapping_job,
     "reassign_principals": tenancy.reassign_principals_job,
     # ingestion and stored costs

@@ -62,6 +62,27 @@ def mapping_overlaps(mapping: DataFrame, window: ReportWindow = DEFAULT_WINDOW)
     return out.where(F.col("overlapping") | F.col("future"))
 
 
+def mapping_name_mismatches(usage: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Mapped principal names that never match a usage identity exactly but
+    do once both are trimmed and lower-cased; such rows silently leave that
+    usage unmapped.  Per (principal_name, run_as): the distinct usage records
+    of that identity.
+
+    Usage is reduced to one row per identity (map-side combined) before it
+    meets the map, so the join works on principals, not on records."""
+    u = distinct_by(usage.select("usage_record_id", F.col("identity_metadata.run_as").alias("run_as"))
+                    .where(F.col("run_as").isNotNull()), "usage_record_id")
+    ids = (u.groupBy("run_as").agg(F.count("*").alias("usage_records"))
+           .withColumn("_norm", F.lower(F.trim(F.col("run_as")))))
+    names = mapping.select("principal_name").distinct()
+    exact = names.join(ids.select(F.col("run_as").alias("principal_name")), "principal_name", "left_semi")
+    unmatched = (names.join(exact, "principal_name", "left_anti")
+                 .withColumn("_norm", F.lower(F.trim(F.col("principal_name")))))
+    return (unmatched.join(ids, "_norm")
+            .select("principal_name", "run_as", "usage_records")
+            .orderBy(F.desc("usage_records"), "principal_name", "run_as"))
+
+
 # ---- jobs over a dataset folder ------------------------------------------
 
 def resolve_tenants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +134,9 @@ def reassign_principals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+def mapping_name_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped principals that match usage only after trimming and case-folding."""
+    t = load_tables(spark, tables_dir)
+    return mapping_name_mismatches(t.usage, t.mapping)
