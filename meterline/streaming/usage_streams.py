@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.columns import hour_key, ts_in_date_range
+from meterline.functions.columns import ts_in_date_range
 from meterline.operators.allocation import sql_warehouse_usage
 from meterline.operators.pricing import DBUS, normalize_prices, price_usage
 from meterline.plans.reports import cost_per_query
@@ -108,9 +108,13 @@ def warehouse_hour_cost_stream(usage: DataFrame, prices: DataFrame,
                              "usage_end_time"),
                      "usage_record_id", "usage_end_time", dedup_horizon)
     p = price_usage(u, normalize_prices(prices, window.as_of))
-    return (p.groupBy("warehouse_id", hour_key("usage_end_time").alias("usage_hour"))
+    # A tumbling one-hour event-time window: its start is the end hour.  With
+    # a horizon the watermark (set by the de-duplication) also retires the
+    # state of hours older than it; without one every hour stays open.
+    return (p.groupBy("warehouse_id", F.window("usage_end_time", "1 hour").alias("_w"))
             .agg(F.sum("cost").alias("_cost"), F.sum("usage_quantity").alias("_dbus"))
-            .select("warehouse_id", "usage_hour", F.col("_cost").cast("double").alias("hour_cost_usd"),
+            .select("warehouse_id", F.col("_w.start").alias("usage_hour"),
+                    F.col("_cost").cast("double").alias("hour_cost_usd"),
                     F.col("_dbus").cast(DBUS).alias("hour_dbus")))
 
 
