@@ -73,12 +73,16 @@ def billed_hours(usage: DataFrame, start: dt.date | None = None,
 
 def warehouse_statements(history: DataFrame, start: dt.date | None = None,
                          end: dt.date | None = None, finished_only: bool = False,
-                         columns: list[str] | None = None) -> DataFrame:
+                         columns: list[str] | None = None, co_partition: bool = False) -> DataFrame:
     """Distinct statements that ran on a warehouse, with ``warehouse_id``,
     ``query_start_hour`` and the weight ``compute_ms``.
 
     The date filter is a range on the raw ``start_time`` so it prunes row
-    groups.  ``columns`` lists the extra history columns to carry.
+    groups.  ``columns`` lists the extra history columns to carry.  With
+    ``co_partition`` the rows are hash-partitioned by (warehouse_id,
+    query_start_hour) before de-duplication: copies share those keys, so the
+    distinct, the hour totals and a join on the hour all reuse that one
+    shuffle (see ``allocate_statements``).
     """
     h = history.where(F.col("compute.warehouse_id").isNotNull())
     if start is not None:
@@ -91,6 +95,10 @@ def warehouse_statements(history: DataFrame, start: dt.date | None = None,
             keep.append(c)
     h = h.select(F.col("compute.warehouse_id").alias("warehouse_id"),
                  *[narrow_tags(c).alias(c) if c == "query_tags" else F.col(c) for c in keep])
+    if co_partition:
+        h = (h.withColumn("query_start_hour", hour_key("start_time"))
+             .repartition("warehouse_id", "query_start_hour"))
+        return distinct_by(h, "statement_id").withColumn("compute_ms", compute_ms())
     h = distinct_by(h, "statement_id")
     return h.withColumns({"query_start_hour": hour_key("start_time"), "compute_ms": compute_ms()})
 

@@ -168,19 +168,29 @@ STATEMENT_COLUMNS = [
 def cost_per_query(usage: DataFrame, prices: DataFrame, history: DataFrame,
                    window: ReportWindow = DEFAULT_WINDOW, warehouse_ids=None,
                    mapping: DataFrame | None = None, hour_from: str = "end",
-                   extra_columns: list[str] | None = None) -> DataFrame:
+                   extra_columns: list[str] | None = None, layout: str = "skew_safe") -> DataFrame:
     """Estimated dollars and DBUs of every warehouse statement, of any status,
     by its compute-time share of its start hour's pool.
 
     Statements whose start hour has no pool are absent; in an hour whose
     total weight is 0 every statement gets 0.  ``hour_from='start'`` keys
     pools by the usage start hour instead of the end hour.
+
+    ``layout`` chooses how statements move: ``'skew_safe'`` (default)
+    de-duplicates by a hash of the whole row and joins the hour table in a
+    second shuffle that adaptive execution can split when one warehouse-hour
+    is hot; ``'co_partitioned'`` shuffles statements once by (warehouse,
+    hour) and lets de-duplication, hour totals and the join reuse it, which
+    is cheaper when no single warehouse-hour dominates.
     """
+    if layout not in ("skew_safe", "co_partitioned"):
+        raise ValueError(f"layout must be 'skew_safe' or 'co_partitioned', not {layout!r}")
     usage = usage.where(multi_select("usage_metadata.warehouse_id", warehouse_ids))
     history = history.where(multi_select("compute.warehouse_id", warehouse_ids))
     pools = _pools(usage, prices, window, hour_from=hour_from)
     stmts = warehouse_statements(history, window.start, window.end,
-                                 columns=STATEMENT_COLUMNS + list(extra_columns or []))
+                                 columns=STATEMENT_COLUMNS + list(extra_columns or []),
+                                 co_partition=layout == "co_partitioned")
     out = allocate_statements(stmts, pools)
     # The tenant is attached after the split, so a statement repeated by
     # several mappings keeps its own share instead of inflating the hour.

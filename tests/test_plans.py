@@ -64,3 +64,25 @@ def test_price_join_beyond_the_broadcast_bound_is_a_keyed_shuffle_join(t):
     assert tuple(small) == tuple(big)
     plan = plan_of(big_df)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_co_partitioned_layout_shuffles_statements_once_and_agrees(spark, t):
+    safe = reports.cost_per_query(t.usage, t.prices, t.history, W)
+    co = reports.cost_per_query(t.usage, t.prices, t.history, W, layout="co_partitioned")
+    a = {r.statement_id: r.query_attributed_dollars_estimation for r in safe.collect()}
+    b = {r.statement_id: r.query_attributed_dollars_estimation for r in co.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(a[k])) for k in a)
+    # With broadcasts and adaptive re-planning off, the shuffle structure is
+    # plain: statements move once in the co-partitioned layout.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        n_safe = plan_of(reports.cost_per_query(t.usage, t.prices, t.history, W)).count("Exchange hashpartitioning")
+        co_plan = plan_of(reports.cost_per_query(t.usage, t.prices, t.history, W, layout="co_partitioned"))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert co_plan.count("Exchange hashpartitioning") == n_safe - 2
+    assert co_plan.count("REPARTITION_BY_COL") == 1
