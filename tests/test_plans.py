@@ -85,4 +85,4 @@ def test_co_partitioned_layout_shuffles_statements_once_and_agrees(spark, t):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert co_plan.count("Exchange hashpartitioning") == n_safe - 2
-    assert co_plan.count("REPARTITION_BY_COL") == 1
+    assert "REPARTITION_BY_COL" in co_plan and "ReusedExchange" in co_plan
