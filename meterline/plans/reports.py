@@ -297,7 +297,8 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
                            workspace_ids=None, warehouse_ids=None, warehouse_names=None,
                            tenant_keys=None, statement_ids=None, discount: float = 0.0,
                            top_n="25", top_n_dimension: str = "Statement Id",
-                           group_key: str = "Warehouse Name", date_agg_level: str = "DAY") -> DataFrame:
+                           group_key: str = "Warehouse Name", date_agg_level: str = "DAY",
+                           costs: DataFrame | None = None) -> DataFrame:
     """Per-statement cost detail for the cost-per-query page.
 
     Order of work: allocate every statement's cost (only the warehouse-id
@@ -309,8 +310,16 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
     N groups, then scale the data bars over what is left.  The whole last
     day of the range is kept.  ``top_n`` is an integer, ``all`` or anything
     else (which keeps nothing).  The discount is a double fraction of dollars.
+
+    ``costs`` may be the stored per-statement cost table (read with
+    ``read_query_costs(..., full=True)``): the report then reads it instead
+    of allocating, and needs no materialization of its own.
     """
-    costs = cost_per_query(usage, prices, history, window, warehouse_ids=warehouse_ids)
+    stored = costs is not None
+    if stored:
+        costs = costs.where(multi_select("warehouse_id", warehouse_ids))
+    else:
+        costs = cost_per_query(usage, prices, history, window, warehouse_ids=warehouse_ids)
     rows = costs.where(F.col("query_attributed_dollars_estimation").isNotNull()
                        & multi_select("workspace_id", workspace_ids)
                        & multi_select("tenant_key", tenant_keys)
@@ -320,8 +329,9 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
     dim = TOP_N_DIMENSIONS.get(top_n_dimension, "statement_id")
     rows = rows.withColumn("_rank_key", F.coalesce(F.col(dim), F.col("statement_id")))
     # Allocation is the expensive part and feeds the ranking, the bar bounds
-    # and the output: compute it once.
-    rows = materialize(rows)
+    # and the output: compute it once (a stored table is already computed).
+    if not stored:
+        rows = materialize(rows)
     ranks = rank_groups(rows, "_rank_key", "query_attributed_dollars_with_discount", top_n)
     detail = (restrict_to_warehouses(rows, warehouses, warehouse_names)
               .join(F.broadcast(ranks) if parse_top_n(top_n) is not None else ranks, "_rank_key", "inner"))

@@ -101,3 +101,17 @@ def test_insights_from_stored_costs_match(spark, t):
         reports.cost_per_query(t.usage, t.prices, t.history)).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
+
+
+def test_detail_report_runs_on_stored_costs(spark, t):
+    from meterline.plans import reports
+    base = scratch_path(spark, "test-stored-detail")
+    stored.materialize_query_costs(t.usage, t.prices, t.history, f"{base}/c")
+    table = stored.read_query_costs(spark, f"{base}/c", full=True)
+    args = (t.usage, t.prices, t.history, t.warehouses)
+    kw = dict(discount=0.15, top_n="7", top_n_dimension="Tenant")
+    a = [(r.statement_id, r.cost_rank, r.allocated_dollars_bar_html)
+         for r in reports.query_statement_detail(*args, costs=table, **kw).collect()]
+    b = [(r.statement_id, r.cost_rank, r.allocated_dollars_bar_html)
+         for r in reports.query_statement_detail(*args, **kw).collect()]
+    assert sorted(a) == sorted(b) and a
