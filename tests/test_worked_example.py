@@ -105,3 +105,11 @@ def test_orphans_and_tag_coverage(t):
     assert checks.orphaned_query_count(t.usage, t.history, wx.WINDOW).collect()[0][0] == 1
     rows = {r.resolution: (r.query_count, r.pct_queries) for r in checks.query_tag_coverage(t.history, wx.WINDOW).collect()}
     assert rows == {"QUERY_TAG": (2, 50.0), "FALLBACK_IDENTITY": (2, 50.0)}
+
+
+@pytest.mark.parametrize("grain,key", [("Week", "2024-01-08"), ("Month", "2024-01-01"),
+                                       ("Quarter", "2024-01-01"), ("Year", "2024-01-01"), ("Day", "2024-01-10")])
+def test_period_grains(t, grain, key):
+    rows = reports.warehouse_cost(t.usage, t.prices, t.warehouses, wx.WINDOW, grain=grain).collect()
+    assert [str(r.time_key) for r in rows] == [key]
+    assert rows[0].cost_usd == approx(16.0)
