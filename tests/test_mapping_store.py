@@ -76,3 +76,15 @@ def test_reassignment_closes_open_row_and_skips_no_ops(spark):
         ("p2", "b", D(2024, 3, 1), None),
         ("p9", "z", D(2025, 2, 1), None),
     ]
+
+
+def test_name_mismatches_found_after_trim_and_case(spark):
+    from meterline.plans.tenancy import mapping_name_mismatches
+    import worked_example as wx
+    u = wx.usage(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 2, None, "ana@x.example"),
+                         wx.usage_row("u2", "SQL", "wh-1", 11, 2, None, "ana@x.example"),
+                         wx.usage_row("u3", "SQL", "wh-1", 12, 2, None, "bo@x.example")])
+    m = rows(spark, [("Ana@x.example ", "USER", "t1", None, D(2024, 1, 1), None, None),
+                     ("bo@x.example", "USER", "t2", None, D(2024, 1, 1), None, None)])
+    got = [(r.principal_name, r.run_as, r.usage_records) for r in mapping_name_mismatches(u, m).collect()]
+    assert got == [("Ana@x.example ", "ana@x.example", 2)]
