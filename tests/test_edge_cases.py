@@ -133,3 +133,17 @@ def test_per_series_moving_average_and_forecast(spark):
     assert len(fc) == 2 * 30
     with pytest.raises(ValueError):
         reports.cost_per_query(u, p, wx.history(spark), wx.WINDOW, hour_from="middle")
+
+
+def test_snapshot_ties_and_repeats_are_stable(spark):
+    from meterline.operators.warehouses import latest_snapshot
+    t0 = dt.datetime(2024, 1, 5)
+    w = wx.warehouses(spark, [("wh-1", "ws-1", "a", "PRO", "Small", t0, None),
+                              ("wh-1", "ws-1", "b", "PRO", "X-Small", t0, None),
+                              ("wh-1", "ws-1", "b", "PRO", "X-Small", t0, None),
+                              ("wh-1", "ws-1", "old", "PRO", "Large", dt.datetime(2023, 1, 1), None),
+                              ("wh-2", "ws-1", None, "CLASSIC", "Medium", t0, t0)])
+    rows = {r.warehouse_id: r for r in latest_snapshot(w).collect()}
+    assert len(rows) == 2
+    assert (rows["wh-1"].warehouse_name, rows["wh-1"].warehouse_size) == ("b", "X-Small")
+    assert rows["wh-2"].wh_status == "Deleted" and rows["wh-2"].warehouse_label is None
