@@ -147,3 +147,11 @@ def test_snapshot_ties_and_repeats_are_stable(spark):
     assert len(rows) == 2
     assert (rows["wh-1"].warehouse_name, rows["wh-1"].warehouse_size) == ("b", "X-Small")
     assert rows["wh-2"].wh_status == "Deleted" and rows["wh-2"].warehouse_label is None
+
+
+def test_current_rate_total_counts_every_currency_unless_one_is_given(spark):
+    p = wx.prices(spark, [wx.price_row("SQL_PRO", "USD", dt.datetime(2023, 1, 1), None, "0.50"),
+                          wx.price_row("SQL_PRO", "EUR", dt.datetime(2023, 1, 1), None, "0.40")])
+    u = wx.usage(spark)
+    assert checks.billing_total(u, p, wx.WINDOW).first().cost_usd == pytest.approx(28.8)
+    assert checks.billing_total(u, p, wx.WINDOW, currency="USD").first().cost_usd == pytest.approx(16.0)
