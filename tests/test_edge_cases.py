@@ -155,3 +155,13 @@ def test_current_rate_total_counts_every_currency_unless_one_is_given(spark):
     u = wx.usage(spark)
     assert checks.billing_total(u, p, wx.WINDOW).first().cost_usd == pytest.approx(28.8)
     assert checks.billing_total(u, p, wx.WINDOW, currency="USD").first().cost_usd == pytest.approx(16.0)
+
+
+def test_resolver_display_name_falls_back_along_the_tiers(spark):
+    m = wx.mapping(spark, [("p2", "USER", "B", None, dt.date(2024, 1, 1), None, None),
+                           ("p3", "USER", "C", "Tenant C", dt.date(2024, 1, 1), dt.date(2024, 1, 31), None)])
+    rows = {r.usage_record_id: (r.tenant_key, r.tenant_display_name, r.resolution_method)
+            for r in resolve_tenants(wx.usage(spark), m, wx.WINDOW.as_of).collect()}
+    assert rows["u2"] == ("B", "p2", "MAPPING")          # mapped, no tenant name: shows run_as
+    assert rows["u3"] == ("p3", "p3", "FALLBACK_IDENTITY")  # mapping ended on as_of: not active
+    assert rows["u4"] == ("Unattributable", "Unattributable", "UNATTRIBUTABLE")
