@@ -79,9 +79,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared checkpoint folder for one run; it is
-    removed when the application ends."""
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return path
+    """A path for one intermediate result in the shared checkpoint folder.
+
+    It lies in a folder of this application, which is removed when the
+    application ends.
+    """
+    own = f"{checkpoint_dir(spark)}/meterline-{spark.sparkContext.applicationId}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+    return f"{own}/{name}-{uuid.uuid4().hex[:12]}"
