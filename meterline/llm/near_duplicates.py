@@ -228,9 +228,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # First each class is checked with its likeliest partner.  That joins most
     # of a large group, so that few pairs between components are left to check.
-    best = F.max_by(F.struct("a", "b"), F.struct("agreeing", "a", "b"))
-    likeliest = (pairs.select("a", "b", "agreeing", F.explode(F.array("a", "b")).alias("node"))
-                 .groupBy("node").agg(best.alias("best")).select("best.a", "best.b").distinct())
+    best = lambda side: pairs.groupBy(F.col(side).alias("node")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
+    likeliest = (best("a").union(best("b")).groupBy("node").agg(F.max("best").alias("best"))
+                 .select("best.a", "best.b").distinct())
     links = materialize(_confirm(docs, likeliest, owners), "links")
     joined = connected_components(links)
     of = lambda side: joined.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
