@@ -76,8 +76,8 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def _hash_runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of each run of bytes; ``codes`` is 0 outside the runs."""
+def hash_runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each run of codes, which are 0 outside the runs."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     power, inverse = _power_tables(len(codes) + 1)
@@ -97,7 +97,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(begins)
     codes = _BYTE_CODES[_LOWER[data]]
     codes[~inside] = 0
-    return _hash_runs(codes, starts), np.searchsorted(starts, offsets)
+    return hash_runs(codes, starts), np.searchsorted(starts, offsets)
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     starts = np.flatnonzero(begins)
     codes = _BYTE_CODES[data]
     codes[kind == 0] = 0
-    return _hash_runs(codes, starts), np.searchsorted(starts, offsets)
+    return hash_runs(codes, starts), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
