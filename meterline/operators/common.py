@@ -8,13 +8,6 @@ from pyspark.sql import types as T
 
 from meterline.session import scratch_path
 
-# Row bounds under which a dimension is broadcast.  Above them the join falls
-# back to a shuffle join, which adaptive execution may still turn into a
-# broadcast once it has measured the real size.
-PRICE_ROWS_BOUND = 200_000
-DIMENSION_ROWS_BOUND = 500_000
-
-
 UNIQUE_KEY = "meterline.unique_key"
 
 
@@ -54,31 +47,6 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
         *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
-_row_counts: dict[tuple[int, int], int] = {}
-
-
-def bounded_count(df: DataFrame, max_rows: int) -> int:
-    """Row count of ``df``, stopping at ``max_rows + 1``.
-
-    Counts are remembered per session for the same plan over the same input
-    files, so a dimension read several times by one report is counted once.
-    """
-    key = (df._jdf.queryExecution().analyzed().semanticHash(), hash(tuple(df.inputFiles())), max_rows)
-    if key not in _row_counts:
-        _row_counts[key] = df.limit(max_rows + 1).count()
-    return _row_counts[key]
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS_BOUND) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The count is one small job over a dimension table; beyond the bound the
-    caller's join stays a shuffle join.
-    """
-    n = bounded_count(df, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage: it is written as a Parquet
     table in a fresh folder of the cluster's shared checkpoint location and

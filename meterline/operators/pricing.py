@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.columns import utc_instant
-from meterline.operators.common import PRICE_ROWS_BOUND, sized_broadcast
 
-# Exact money arithmetic: quantity decimal(18,6) times a price narrowed to
-# decimal(19,12) is an exact decimal(38,18); a price needing more than 12
-# fractional digits or above 10^7 would not fit (ANSI casts fail loudly).
-PRICE_CALC = T.DecimalType(19, 12)
+# A quantity, decimal(18,6), times a price of 18 fractional digits needs more
+# than the 38 digits of a decimal.  The price is therefore split after its 12th
+# digit and both products are exact.  A price of 10^7 or more fails the cast.
+PRICE_HEAD = T.DecimalType(19, 12)
+PRICE_TAIL = T.DecimalType(18, 18)
 COST = T.DecimalType(38, 18)
 DBUS = T.DecimalType(38, 6)
 
 
+def _cost(quantity: Column, price: Column) -> Column:
+    head = price.cast(PRICE_HEAD)
+    tail = (price - head.cast(COST)).cast(PRICE_TAIL)
+    return ((quantity * head).cast(COST) + (quantity * tail).cast(COST)).cast(COST)
+
+
 def _effective_price(prices: DataFrame):
     """``pricing.effective_list.default``, null when the field is missing."""
     pricing = prices.schema["pricing"].dataType
@@ -50,8 +56,7 @@ def current_prices(prices: DataFrame, currency: str | None = None) -> DataFrame:
     return p.select("sku_name", "usage_unit", _effective_price(prices).alias("unit_px"))
 
 
-def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed",
-                max_price_rows: int = PRICE_ROWS_BOUND) -> DataFrame:
+def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed") -> DataFrame:
     """Left interval join of usage to normalized prices on SKU and unit.
 
     ``bounds='closed'`` matches ``start <= usage_end_time <= end`` so a record
@@ -61,14 +66,12 @@ def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed",
     matched) and ``cost`` = quantity x price with a missing price as 0,
     exact as ``decimal(38,18)``.
 
-    The price list is a small dimension: it is broadcast behind a row-count
-    check, so the join is a hash join with a residual range condition and the
-    usage side is never shuffled.
+    While the price list is small, Spark broadcasts it, and the usage side is
+    not shuffled.
     """
     p = prices.select(
         F.col("sku_name").alias("_p_sku"), F.col("usage_unit").alias("_p_unit"),
         "price_start_time", F.col("price_end_time").alias("_p_end"), "unit_px")
-    p = sized_broadcast(p, max_price_rows)
     end = usage["usage_end_time"]
     if bounds == "closed":
         lower = p["price_start_time"] <= end
@@ -79,18 +82,17 @@ def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed",
     cond = ((usage["sku_name"] == p["_p_sku"]) & (usage["usage_unit"] == p["_p_unit"])
             & lower & (end <= p["_p_end"]))
     joined = usage.join(p, cond, "left")
-    price = F.coalesce(F.col("unit_px"), F.lit(0)).cast(PRICE_CALC)
+    price = F.coalesce(F.col("unit_px"), F.lit(0)).cast(COST)
     return (joined.withColumns({"is_priced": F.col("_p_sku").isNotNull(),
-                                "cost": (F.col("usage_quantity") * price).cast(COST)})
+                                "cost": _cost(F.col("usage_quantity"), price)})
             .drop("_p_sku", "_p_unit", "_p_end"))
 
 
-def price_at_current_rate(usage: DataFrame, prices: DataFrame, currency: str | None = None,
-                          max_price_rows: int = PRICE_ROWS_BOUND) -> DataFrame:
+def price_at_current_rate(usage: DataFrame, prices: DataFrame, currency: str | None = None) -> DataFrame:
     """Inner equi-join of usage to open-ended (current) prices on SKU and
     unit, adding the exact ``cost``.  Every currency matches unless one is
     given, so a SKU priced in two currencies counts twice."""
-    p = sized_broadcast(current_prices(prices, currency), max_price_rows)
+    p = current_prices(prices, currency)
     j = usage.join(p, ["sku_name", "usage_unit"], "inner")
-    return j.withColumn("cost", (F.col("usage_quantity") * F.col("unit_px").cast(PRICE_CALC)).cast(COST))
+    return j.withColumn("cost", _cost(F.col("usage_quantity"), F.col("unit_px").cast(COST)))
 

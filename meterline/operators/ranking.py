@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.common import bounded_count, materialize
+from meterline.operators.common import materialize
 
 # Above this many requested groups the top-N is taken by a distributed
 # global ranking instead of a single-task ordered take.
@@ -56,13 +56,7 @@ def rank_groups(df: DataFrame, key: str, measure: str, top_n) -> DataFrame:
     n = parse_top_n(top_n)
     if n is not None and n <= 0:
         return totals.select(key, F.lit(None).cast("int").alias("cost_rank")).limit(0)
-    if n is None:
-        groups = bounded_count(totals, TAKE_ORDERED_LIMIT)
-        if groups <= TAKE_ORDERED_LIMIT:
-            n = max(groups, 1)
-        else:
-            return global_row_number(totals, order, "cost_rank").select(key, "cost_rank")
-    if n <= TAKE_ORDERED_LIMIT:
+    if n is not None and n <= TAKE_ORDERED_LIMIT:
         # At most TAKE_ORDERED_LIMIT rows reach the numbering window.
         top = totals.orderBy(*order).limit(n)
         ranked = top.withColumn("cost_rank", F.row_number().over(Window.orderBy(*order)))
@@ -75,12 +69,11 @@ def rank_groups(df: DataFrame, key: str, measure: str, top_n) -> DataFrame:
 
 def top_n_with_other(per_period: DataFrame, key: str, measure: str, n: int, other: str) -> DataFrame:
     """Rename every ``key`` outside the ``n`` largest by total ``measure`` to
-    ``other``; totals are unchanged.  The kept keys (at most n rows) are
-    broadcast back."""
+    ``other``; totals are unchanged."""
     top = (per_period.groupBy(key).agg(F.sum(measure).alias("_total"))
            .orderBy(F.desc("_total"), F.asc(key)).limit(int(n))
            .select(key, F.lit(True).alias("_keep")))
-    return (per_period.join(F.broadcast(top), key, "left")
+    return (per_period.join(top, key, "left")
             .withColumn(key, F.when(F.col("_keep"), F.col(key)).otherwise(F.lit(other)))
             .drop("_keep"))
 

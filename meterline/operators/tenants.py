@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import (
     FALLBACK_IDENTITY, MAPPING, TAG, UNATTRIBUTABLE, UNATTRIBUTABLE_TENANT, date_lit, tag_value,
 )
-from meterline.operators.common import DIMENSION_ROWS_BOUND, sized_broadcast
 
 
 def active_mappings(mapping: DataFrame, as_of: dt.date) -> DataFrame:
@@ -26,7 +25,7 @@ def _map_side(mapping: DataFrame, key: str) -> DataFrame:
     m = mapping.select(F.col("principal_name").alias(key),
                        F.col("tenant_id").alias("mapped_tenant_id"),
                        F.col("tenant_name").alias("mapped_tenant_name"))
-    return sized_broadcast(m, DIMENSION_ROWS_BOUND)
+    return m
 
 
 def resolve_tenants(usage: DataFrame, mapping: DataFrame, as_of: dt.date) -> DataFrame:
@@ -67,14 +66,13 @@ def resolve_tenants_at_usage_date(usage: DataFrame, mapping: DataFrame) -> DataF
     ``effective_from <= usage_date < effective_to`` (open end allowed).
 
     Exact repeated mapping rows count once and a row with several valid
-    mappings appears once per distinct tenant.  The map is broadcast behind
-    a size check and the date test is a residual condition of a hash join.
+    mappings appears once per distinct tenant.
     """
     m = mapping.select(F.col("principal_name").alias("_principal"), "tenant_id",
                        "effective_from", "effective_to").distinct()
     m = m.groupBy("_principal", "tenant_id").agg(
         F.collect_set(F.struct("effective_from", "effective_to")).alias("_periods"))
-    m = sized_broadcast(m, DIMENSION_ROWS_BOUND)
+    m = m
     u = usage.withColumn("run_as_principal", F.col("identity_metadata.run_as"))
     valid = F.exists(F.col("_periods"), lambda p: (p["effective_from"] <= u["usage_date"]) & (
         p["effective_to"].isNull() | (u["usage_date"] < p["effective_to"])))
@@ -89,13 +87,18 @@ def resolve_tenants_at_usage_date(usage: DataFrame, mapping: DataFrame) -> DataF
                         .otherwise(F.lit(UNATTRIBUTABLE))))
 
 
-def map_statement_principals(stmts: DataFrame, mapping: DataFrame, as_of: dt.date) -> DataFrame:
+def map_statement_principals(stmts: DataFrame, mapping: DataFrame, as_of: dt.date,
+                             one_tenant: bool = False) -> DataFrame:
     """Left join of ``executed_by`` to active mappings as ``mapped_tenant_id``.
 
-    A statement matching k distinct (principal, tenant) pairs appears k times.
+    A statement matching k distinct (principal, tenant) pairs appears k times;
+    with ``one_tenant`` only the mapping that took effect last counts (then the
+    smaller tenant), and every statement appears once.
     """
-    m = (active_mappings(mapping, as_of)
-         .select(F.col("principal_name").alias("_principal"),
-                 F.col("tenant_id").alias("mapped_tenant_id")).distinct())
-    m = sized_broadcast(m, DIMENSION_ROWS_BOUND)
+    m = active_mappings(mapping, as_of)
+    if one_tenant:
+        m = m.groupBy(F.col("principal_name").alias("_principal")).agg(
+            F.min_by("tenant_id", F.struct(-F.unix_date("effective_from"), "tenant_id")).alias("mapped_tenant_id"))
+    else:
+        m = m.select(F.col("principal_name").alias("_principal"), F.col("tenant_id").alias("mapped_tenant_id")).distinct()
     return stmts.join(m, stmts["executed_by"] == m["_principal"], "left").drop("_principal")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+
+from pyspark.sql import DataFrame, SparkSession
+
 from meterline.plans import checks, insights, reports, stages, stored, tenancy
+from meterline.window import ReportWindow
 
 JOBS = {
     # reports
@@ -78,3 +83,43 @@ JOBS = {
     "refresh_query_costs": stored.refresh_query_costs_job,
     "chargeback_daily_run": stored.chargeback_daily_run_job,
 }
+
+# Reports that take a date range and options of their own.
+REPORTS = {
+    "warehouse_cost": reports.warehouse_cost,
+    "tenant_cost_by_tag": reports.tenant_cost_by_tag,
+    "tenant_cost_by_query_share": reports.tenant_cost_by_query_share,
+    "cost_per_query": reports.cost_per_query,
+    "untagged_spend": reports.untagged_spend,
+    "serverless_vs_classic": reports.serverless_vs_classic,
+    "query_statement_detail": reports.query_statement_detail,
+}
+_GIVEN = ("usage", "prices", "history", "warehouses", "window", "mapping", "costs", "extra_columns")
+
+
+def report_options(name: str) -> list[str]:
+    """Options of a report besides its tables and date range."""
+    return [p for p in inspect.signature(REPORTS[name]).parameters if p not in _GIVEN] if name in REPORTS else []
+
+
+def run_report(spark: SparkSession, name: str, tables_dir: str, window: ReportWindow, options: dict[str, str]) -> DataFrame:
+    """Run a report over its tables with options given as text.
+
+    A value becomes a number or truth value where the option's default is one,
+    and a list at commas where the option's name is plural.
+    """
+    parameters = inspect.signature(REPORTS[name]).parameters
+    given: dict[str, object] = {}
+    for option, value in options.items():
+        if option not in report_options(name):
+            raise ValueError(f"{name} has no option {option!r}; it has {', '.join(report_options(name))}")
+        default = parameters[option].default
+        if isinstance(default, bool):
+            given[option] = value.lower() in ("true", "yes", "1")
+        elif isinstance(default, (int, float)):
+            given[option] = type(default)(value)
+        else:
+            given[option] = value.split(",") if option.endswith(("_ids", "_names", "_keys")) else int(value) if value.isdigit() else value
+    tables = reports.load_tables(spark, tables_dir)
+    own = {p: getattr(tables, p) for p in ("usage", "prices", "history", "warehouses") if p in parameters}
+    return REPORTS[name](**own, window=window, **given)

@@ -15,7 +15,7 @@ from meterline.operators.allocation import (
     billed_hours, priced_warehouse_usage, statement_attributes, tenant_hour_allocation,
     warehouse_hour_pools, warehouse_statements,
 )
-from meterline.operators.common import DIMENSION_ROWS_BOUND, distinct_by, sized_broadcast
+from meterline.operators.common import distinct_by
 from meterline.operators.pricing import DBUS
 from meterline.operators.ranking import rank_groups
 from meterline.operators.stats import daily_spine, exact_percentiles, hour_runs
@@ -101,7 +101,7 @@ def workspace_segmentation(usage: DataFrame, prices: DataFrame, workspaces: Data
     if workspaces is None:
         named = agg.withColumn("workspace_name", F.lit(None).cast("string"))
     else:
-        ws = sized_broadcast(workspaces.select("workspace_id", "workspace_name"), DIMENSION_ROWS_BOUND)
+        ws = workspaces.select("workspace_id", "workspace_name")
         named = agg.join(ws, "workspace_id", "left")
     return named.select("workspace_id", "workspace_name", "billing_origin_product", "cost_usd", "dbus")
 
@@ -407,14 +407,12 @@ def unmapped_principal_spend(usage: DataFrame, prices: DataFrame, mapping: DataF
                              window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Spend that falls back to a raw identity: untagged usage whose run-as
     principal has no active mapping, per principal and ranked by cost, so
-    the principals worth mapping next come first.  The active principals are
-    an anti join (broadcast behind a size check); the ranking sums per
+    the principals worth mapping next come first.  The ranking sums per
     principal with map-side combine before ordering."""
     priced = priced_usage_in_range(usage, prices, window, ["custom_tags", "identity_metadata"])
     fallback = priced.where(tag_value("custom_tags").isNull()
                             & F.col("identity_metadata.run_as").isNotNull())
-    mapped = sized_broadcast(active_mappings(mapping, window.as_of)
-                             .select(F.col("principal_name").alias("_p")).distinct(), DIMENSION_ROWS_BOUND)
+    mapped = active_mappings(mapping, window.as_of).select(F.col("principal_name").alias("_p")).distinct()
     rows = (fallback.join(mapped, fallback["identity_metadata.run_as"] == mapped["_p"], "left_anti")
             .withColumn("principal", F.col("identity_metadata.run_as")))
     per = (rows.groupBy("principal")

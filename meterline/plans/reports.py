@@ -118,14 +118,15 @@ def tenant_cost_by_query_share(usage: DataFrame, prices: DataFrame, history: Dat
 
     Hours with no pool, or whose statements weigh 0 in total, allocate
     nothing.  ``mapping`` adds the optional middle tier (executed_by mapped
-    to an active tenant).
+    to an active tenant); a principal with several active tenants counts for
+    the one that took effect last, so no statement is weighed twice.
     """
     usage = usage.where(multi_select("usage_metadata.warehouse_id", warehouse_ids))
     history = history.where(multi_select("compute.warehouse_id", warehouse_ids))
     pools = _pools(usage, prices, window)
     stmts = warehouse_statements(history, window.start, window.end, finished_only=True,
                                  columns=["executed_by", "query_tags"])
-    stmts = _with_tenant(stmts, mapping, window.as_of)
+    stmts = _with_tenant(stmts, mapping, window.as_of, one_tenant=True)
     alloc = tenant_hour_allocation(stmts, pools)
     per_period = (alloc.groupBy(time_key("query_hour", grain).alias("time_key"), "tenant_key",
                                 "warehouse_id", "resolution_method")
@@ -140,9 +141,10 @@ def tenant_cost_by_query_share(usage: DataFrame, prices: DataFrame, history: Dat
             .orderBy("time_key", F.desc("cost_usd")))
 
 
-def _with_tenant(stmts: DataFrame, mapping: DataFrame | None, as_of: dt.date) -> DataFrame:
+def _with_tenant(stmts: DataFrame, mapping: DataFrame | None, as_of: dt.date,
+                 one_tenant: bool = False) -> DataFrame:
     if mapping is not None:
-        stmts = map_statement_principals(stmts, mapping, as_of)
+        stmts = map_statement_principals(stmts, mapping, as_of, one_tenant)
         return statement_attributes(stmts, mapped="mapped_tenant_id")
     return statement_attributes(stmts)
 
@@ -214,8 +216,7 @@ def untagged_spend(usage: DataFrame, prices: DataFrame, window: ReportWindow = D
     agg = (priced.groupBy(time_key("usage_date", grain).alias("time_key"),
                           "billing_origin_product", "sku_name",
                           attribution_tier().alias("resolution_method"))
-           .agg(F.sum("cost").cast("double").alias("cost_usd"),
-                F.sum("usage_quantity").cast(DBUS).alias("dbus")))
+           .agg(F.sum("cost").alias("cost_usd"), F.sum("usage_quantity").cast(DBUS).alias("dbus")))
     out = share_of_period(agg, "time_key", "cost_usd", "total_cost_in_period", "pct_of_total")
     cols = ["time_key", "billing_origin_product"] + (["sku_name"] if include_sku else []) + [
         "resolution_method", "cost_usd", "dbus", "total_cost_in_period", "pct_of_total"]
@@ -334,7 +335,7 @@ def query_statement_detail(usage: DataFrame, prices: DataFrame, history: DataFra
         rows = materialize(rows)
     ranks = rank_groups(rows, "_rank_key", "query_attributed_dollars_with_discount", top_n)
     detail = (restrict_to_warehouses(rows, warehouses, warehouse_names)
-              .join(F.broadcast(ranks) if parse_top_n(top_n) is not None else ranks, "_rank_key", "inner"))
+              .join(ranks, "_rank_key", "inner"))
     gk = GROUP_KEYS.get(group_key, "warehouse_name_display")
     detail = (detail.withColumn("group_key_value", F.col(gk).cast("string"))
               .withColumn("time_agg_key", time_agg_key("query_start_hour", date_agg_level)))

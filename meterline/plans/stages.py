@@ -12,7 +12,7 @@ from meterline.operators.allocation import (
     warehouse_hour_pools, warehouse_statements,
 )
 from meterline.functions.columns import in_date_range
-from meterline.operators.common import PRICE_ROWS_BOUND, distinct_by, sized_broadcast
+from meterline.operators.common import distinct_by
 from meterline.operators.pricing import DBUS, PRICE_CALC, normalize_prices, price_usage
 from meterline.operators.warehouses import latest_snapshot, reused_warehouse_ids
 from meterline.plans.reports import load_tables
@@ -129,7 +129,7 @@ def current_rate_costs(usage: DataFrame, prices: DataFrame,
     u = distinct_by(u, "usage_record_id")
     cur = prices.where(F.col("price_end_time").isNull()).select(
         "sku_name", "usage_unit", "currency_code", F.col("pricing.effective_list.default").alias("unit_px"))
-    j = u.join(sized_broadcast(cur, PRICE_ROWS_BOUND), ["sku_name", "usage_unit"], "inner")
+    j = u.join(cur, ["sku_name", "usage_unit"], "inner")
     return j.select("usage_record_id", "sku_name", "usage_unit", "currency_code",
                     "usage_quantity", F.col("unit_px").cast("decimal(38,18)").alias("unit_px"),
                     (F.col("usage_quantity") * F.col("unit_px").cast(PRICE_CALC)).cast("double")

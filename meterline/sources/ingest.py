@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.common import distinct_by, mark_unique
+from meterline.sources import table_store
 from meterline.sources.schemas import BILLING_USAGE, QUERY_HISTORY
 from meterline.sources.table_store import merge_by_key
 from meterline.sources.tables import check_schema
@@ -47,13 +48,19 @@ def split_valid(df: DataFrame, required: list[str], start: str, end: str) -> tup
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def _read_all(spark: SparkSession, source: str) -> DataFrame:
+    """The files at ``source``.  Their schemas are merged, which Spark does in
+    parallel and which fails if a column has another type in some file."""
+    return spark.read.option("mergeSchema", "true").parquet(source)
+
+
 def ingest_billing_usage(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
     """Load raw usage files at ``source`` into the usage table at ``target``,
     partitioned by ``usage_date``.  Negative quantities, retractions and
     untagged rows are valid and kept unchanged.  Returns the table."""
-    raw = check_schema(spark.read.parquet(source), BILLING_USAGE, "billing_usage")
+    raw = check_schema(_read_all(spark, source), BILLING_USAGE, "billing_usage")
     valid, invalid = split_valid(raw, USAGE_REQUIRED, "usage_start_time", "usage_end_time")
-    invalid.write.mode("append").parquet(quarantine)
+    table_store.quarantine(invalid, quarantine)
     rows = mark_unique(distinct_by(valid, "usage_record_id"), "usage_record_id")
     merge_by_key(spark, rows, target, "usage_record_id", "usage_date")
     cols = [f.name for f in BILLING_USAGE.fields]
@@ -64,9 +71,9 @@ def ingest_query_history(spark: SparkSession, source: str, target: str, quaranti
     """Load raw query history at ``source`` into the statement table at
     ``target``, partitioned by start date, with ``warehouse_id`` lifted out of
     ``compute``.  Late deliveries are valid.  Returns the table."""
-    raw = check_schema(spark.read.parquet(source), QUERY_HISTORY, "query_history")
+    raw = check_schema(_read_all(spark, source), QUERY_HISTORY, "query_history")
     valid, invalid = split_valid(raw, HISTORY_REQUIRED, "start_time", "end_time")
-    invalid.write.mode("append").parquet(quarantine)
+    table_store.quarantine(invalid, quarantine)
     rows = (mark_unique(distinct_by(valid, "statement_id"), "statement_id")
             .withColumn("warehouse_id", F.col("compute.warehouse_id"))
             .withColumn("start_date", F.to_date("start_time")))

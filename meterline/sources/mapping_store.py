@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterline.session import checkpoint_dir
 from meterline.sources.schemas import TENANT_KEY_MAPPING
+from meterline.sources.table_store import quarantine
 
 REQUIRED = ["principal_name", "principal_type", "tenant_id", "effective_from"]
 COLUMNS = [f.name for f in TENANT_KEY_MAPPING.fields]
@@ -112,7 +113,7 @@ def append_mappings(spark: SparkSession, candidates: DataFrame, path: str,
     # appending into the folder the plan reads from.
     checkpoint_dir(spark)
     to_write = to_write.checkpoint(eager=True)
-    rejected.write.mode("append").parquet(quarantine_path)
+    quarantine(rejected, quarantine_path)
     to_write.write.mode("append").parquet(path)
     return read_mapping_table(spark, path)
 
@@ -120,41 +121,31 @@ def append_mappings(spark: SparkSession, candidates: DataFrame, path: str,
 def reassign_principals(mapping: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply tenant reassignment requests as type-2 changes.
 
-    Requests repeated under two ids (same principal, tenant and date) count
-    once.  Per principal, requests are applied in ``effective_from`` order
-    (then request time): a request that names the tenant already in force is
-    skipped; otherwise the open row is closed at the request's date and a new
-    open row starts.  Closed history is kept unchanged, and a principal with
-    no mapping simply gains its first row.  The result is the new version of
-    the table; write it to a new location.
+    Per principal, the open rows and the requests form one timeline.  On a date
+    with several entries the latest request counts, and a request that names the
+    tenant already in force changes nothing.  Each entry ends where the next one
+    begins, so that exactly one row stays open.  Closed rows are kept unchanged,
+    and a principal without a mapping gains its first row.  The result is the new
+    version of the table; write it to a new location.
     """
-    req = (changes.select("principal_name", "principal_type", "tenant_id", "tenant_name",
-                          "effective_from", "requested_at", "request_id")
-           .withColumn("_rk", F.row_number().over(
-               Window.partitionBy("principal_name", "tenant_id", "effective_from")
-               .orderBy("requested_at", "request_id")))
-           .where(F.col("_rk") == 1).drop("_rk"))
-    open_rows = mapping.where(F.col("effective_to").isNull())
-    closed = mapping.where(F.col("effective_to").isNotNull())
-    principals = req.select("principal_name").distinct()
-    touched_open = open_rows.join(principals, "principal_name", "left_semi")
-    untouched_open = open_rows.join(principals, "principal_name", "left_anti")
-    events = (touched_open.select(*COLUMNS, F.lit(0).alias("_is_req"), F.lit(None).cast("timestamp").alias("requested_at"),
-                                  F.lit(None).cast("string").alias("request_id"))
-              .unionByName(req.select("principal_name", "principal_type", "tenant_id", "tenant_name",
-                                      "effective_from", F.lit(None).cast("date").alias("effective_to"),
-                                      F.concat(F.lit("reassigned by request "), F.col("request_id")).alias("notes"),
-                                      F.lit(1).alias("_is_req"), "requested_at", "request_id")))
-    w = Window.partitionBy("principal_name").orderBy("effective_from", "_is_req", "requested_at", "request_id")
-    events = events.withColumn("_prev_tenant", F.lag("tenant_id").over(w))
-    kept = events.where((F.col("_is_req") == 0) | F.col("_prev_tenant").isNull()
-                        | (F.col("_prev_tenant") != F.col("tenant_id")))
-    kept = kept.withColumn("_next_from", F.lead("effective_from").over(w))
-    timeline = kept.withColumn("effective_to", F.when(F.col("_next_from") > F.col("effective_from"),
-                                                      F.col("_next_from"))
-                               .otherwise(F.col("effective_to")))
-    timeline = timeline.select(*COLUMNS)
-    return closed.select(*COLUMNS).unionByName(untouched_open.select(*COLUMNS)).unionByName(timeline)
+    open_rows = mapping.where(F.col("effective_to").isNull()).select(*COLUMNS)
+    closed = mapping.where(F.col("effective_to").isNotNull()).select(*COLUMNS)
+    principals = changes.select("principal_name").distinct()
+    untouched = open_rows.join(principals, "principal_name", "left_anti").select(*COLUMNS)
+    note = F.concat(F.lit("reassigned by request "), F.col("request_id"))
+    requests = changes.select(*[note.alias("notes") if c == "notes" else F.lit(None).cast("date").alias(c) if c == "effective_to" else F.col(c)
+                                for c in COLUMNS], F.col("requested_at").alias("_at"), F.col("request_id").alias("_id"))
+    kept = open_rows.join(principals, "principal_name", "left_semi").select(*COLUMNS)
+    entries = requests.unionByName(kept, allowMissingColumns=True)
+    # Stored rows have no request time and so come last on their date.
+    latest = Window.partitionBy("principal_name", "effective_from").orderBy(
+        F.desc_nulls_last("_at"), F.desc_nulls_last("_id"), "tenant_id", "tenant_name", "notes")
+    entries = entries.withColumn("_place", F.row_number().over(latest)).where("_place = 1")
+    in_order = Window.partitionBy("principal_name").orderBy("effective_from")
+    changed = F.lag("tenant_id").over(in_order)
+    entries = entries.withColumn("_before", changed).where(F.col("_before").isNull() | (F.col("_before") != F.col("tenant_id")))
+    timeline = entries.withColumn("effective_to", F.lead("effective_from").over(in_order)).select(*COLUMNS)
+    return closed.unionByName(untouched).unionByName(timeline)
 
 
 def write_version(df: DataFrame, base: str) -> str:

@@ -47,8 +47,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` and enforce its declared schema."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read ``<folder>/<name>.parquet`` and enforce its declared schema.
+
+    ``catalog:<schema>`` as the folder reads the catalog table ``<schema>.<name>``."""
+    schema = folder.removeprefix("catalog:")
+    df = spark.table(f"{schema}.{name}") if schema != folder else spark.read.parquet(table_path(folder, name))
     declared = DECLARED.get(name)
     return check_schema(df, declared, name) if declared is not None else df
 
@@ -93,28 +96,3 @@ class Tables:
     @property
     def workspaces(self) -> DataFrame:
         return self.get("workspaces")
-
-
-def scan_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """The usage ledger with its structs and tag map."""
-    return read_table(spark, folder, "billing_usage")
-
-
-def scan_list_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The effective-dated price list."""
-    return read_table(spark, folder, "list_prices")
-
-
-def scan_query_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Executed statements."""
-    return read_table(spark, folder, "query_history")
-
-
-def scan_warehouses(spark: SparkSession, folder: str) -> DataFrame:
-    """The SQL warehouse change log."""
-    return read_table(spark, folder, "warehouses")
-
-
-def scan_tenant_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    """The principal-to-tenant map."""
-    return read_table(spark, folder, "tenant_key_mapping")

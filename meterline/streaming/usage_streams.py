@@ -55,30 +55,17 @@ PRICED_STREAM_COLUMNS = ["usage_record_id", "usage_date", "sku_name", "usage_uni
                          "price_start_time", "unit_price", "cost_usd", "is_priced"]
 
 
-def dedup_stream(stream: DataFrame, key: str, event_time: str, horizon: str | None) -> DataFrame:
-    """Drop redelivered rows of a stream by ``key``.
-
-    With no ``horizon`` every key ever seen stays in the state store, so a
-    redelivery is caught however late it comes.  With a horizon such as
-    ``"35 days"`` the state is bounded: keys expire once the watermark on
-    ``event_time`` passes them, and a redelivery later than that is no
-    longer recognised."""
-    if horizon is None:
-        return stream.dropDuplicates([key])
-    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([key])
-
-
 def priced_usage_stream(usage: DataFrame, prices: DataFrame,
-                        window: ReportWindow = DEFAULT_WINDOW, dedup_horizon: str | None = None) -> DataFrame:
+                        window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Price a usage stream against the static USD price list.
 
-    Redelivered records (same id) are dropped across the stream (see
-    ``dedup_stream``); the price list is broadcast into a stream-static left
+    Redelivered records (same id) are dropped however late they
+    come: the state store keeps every id; the price list is broadcast into a stream-static left
     join, so a record ending on a price change yields one row per matching
     interval and an unpriced record one row with ``is_priced`` false."""
-    u = dedup_stream(usage.select("usage_record_id", "usage_date", "sku_name", "usage_unit",
-                                  "usage_quantity", "usage_end_time"),
-                     "usage_record_id", "usage_end_time", dedup_horizon)
+    u = (usage.select("usage_record_id", "usage_date", "sku_name", "usage_unit",
+                                  "usage_quantity", "usage_end_time")
+         .dropDuplicates(["usage_record_id"]))
     p = price_usage(u, normalize_prices(prices, window.as_of))
     unit_price = F.when(F.col("is_priced"), F.coalesce(F.col("unit_px"), F.lit(0).cast("decimal(38,18)")))
     return (p.withColumn("unit_price", unit_price.cast("decimal(38,18)"))
@@ -98,19 +85,17 @@ def start_priced_usage(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def warehouse_hour_cost_stream(usage: DataFrame, prices: DataFrame,
-                               window: ReportWindow = DEFAULT_WINDOW,
-                               dedup_horizon: str | None = None) -> DataFrame:
+                               window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Running pools per (warehouse_id, usage_hour) from a usage stream:
     distinct SQL warehouse records, priced, summed per end hour; a late
     record updates its hour."""
-    u = dedup_stream(sql_warehouse_usage(usage)
+    u = (sql_warehouse_usage(usage)
                      .select("usage_record_id", "warehouse_id", "sku_name", "usage_unit", "usage_quantity",
-                             "usage_end_time"),
-                     "usage_record_id", "usage_end_time", dedup_horizon)
+                             "usage_end_time")
+         .dropDuplicates(["usage_record_id"]))
     p = price_usage(u, normalize_prices(prices, window.as_of))
-    # A tumbling one-hour event-time window: its start is the end hour.  With
-    # a horizon the watermark (set by the de-duplication) also retires the
-    # state of hours older than it; without one every hour stays open.
+    # A tumbling one-hour event-time window: its start is the end hour.  Every
+    # hour stays open, as usage may arrive late.
     return (p.groupBy("warehouse_id", F.window("usage_end_time", "1 hour").alias("_w"))
             .agg(F.sum("cost").alias("_cost"), F.sum("usage_quantity").alias("_dbus"))
             .select("warehouse_id", F.col("_w.start").alias("usage_hour"),

@@ -88,3 +88,27 @@ def test_name_mismatches_found_after_trim_and_case(spark):
                      ("bo@x.example", "USER", "t2", None, D(2024, 1, 1), None, None)])
     got = [(r.principal_name, r.run_as, r.usage_records) for r in mapping_name_mismatches(u, m).collect()]
     assert got == [("Ana@x.example ", "ana@x.example", 2)]
+
+
+def test_one_row_stays_open_for_each_requested_principal(spark):
+    m = rows(spark, [
+        ("p1", "USER", "a", "A", D(2024, 1, 1), None, None),
+        ("p1", "USER", "a", "A", D(2024, 1, 1), None, None),   # the open row twice
+        ("p2", "USER", "a", "A", D(2025, 2, 1), None, None),   # begins on the requested date
+        ("p3", "USER", "a", "A", D(2024, 1, 1), None, None),
+        ("p3", "USER", "b", "B", D(2024, 6, 1), None, None),   # two open rows
+    ])
+    request = lambda i, who, tenant, at: (i, who, "USER", tenant, None, D(2025, 2, 1), "admin", dt.datetime(2025, 1, at))
+    ch = spark.createDataFrame([request("r1", "p1", "x", 5), request("r2", "p1", "y", 9), request("r3", "p2", "z", 5),
+                                request("r4", "p3", "c", 5)], MAPPING_CHANGES)
+    found = mapping_store.reassign_principals(m, ch)
+    assert sorted((r.principal_name, r.tenant_id) for r in found.where("effective_to is null").collect()) == [("p1", "y"), ("p2", "z"), ("p3", "c")]
+    assert found.where("effective_to <= effective_from").count() == 0
+
+
+def test_rejected_rows_are_kept_once(spark):
+    base = scratch_path(spark, "mapping-quarantine")
+    cand = rows(spark, [("erin", None, "t1", None, D(2024, 5, 1), None, None)])
+    for _ in range(2):
+        mapping_store.append_mappings(spark, cand, f"{base}/table", f"{base}/quarantine")
+    assert spark.read.parquet(f"{base}/quarantine").count() == 1

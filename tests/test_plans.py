@@ -53,17 +53,21 @@ def test_allocation_uses_no_window(t):
     assert "Window" not in p
 
 
-def test_price_join_beyond_the_broadcast_bound_is_a_keyed_shuffle_join(t):
+def test_price_join_is_keyed_whatever_the_size_of_the_list(spark, t):
     from meterline.operators.pricing import normalize_prices, price_usage
     from pyspark.sql import functions as F
     u = t.usage.select("usage_record_id", "sku_name", "usage_unit", "usage_quantity", "usage_end_time")
-    p = normalize_prices(t.prices, W.as_of)
-    small = price_usage(u, p).agg(F.sum("cost"), F.count("*")).collect()[0]
-    big_df = price_usage(u, p, max_price_rows=1)
-    big = big_df.agg(F.sum("cost"), F.count("*")).collect()[0]
-    assert tuple(small) == tuple(big)
-    plan = plan_of(big_df)
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    total = lambda: price_usage(u, normalize_prices(t.prices, W.as_of)).agg(F.sum("cost"), F.count("*"))
+    small = total().collect()
+    limits = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in limits:
+            spark.conf.set(k, "-1")
+        plan = plan_of(total())
+        assert "SortMergeJoin" in plan and total().collect() == small
+    finally:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
 
 
 def test_co_partitioned_layout_shuffles_statements_once_and_agrees(spark, t):

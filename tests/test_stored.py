@@ -115,3 +115,35 @@ def test_detail_report_runs_on_stored_costs(spark, t):
     b = [(r.statement_id, r.cost_rank, r.allocated_dollars_bar_html)
          for r in reports.query_statement_detail(*args, **kw).collect()]
     assert sorted(a) == sorted(b) and a
+
+
+def test_refresh_sees_rows_that_arrive_on_a_committed_day(spark):
+    import worked_example as wx
+    base = scratch_path(spark, "test-late")
+    late = wx.usage(spark, [wx.usage_row("u9", "SQL", "wh-1", 10, 20, "A", "p1")])
+    run = lambda usage: as_map(stored.refresh_query_costs(spark, usage, wx.prices(spark), wx.history(spark), f"{base}/t", f"{base}/s", wx.WINDOW))
+    before = run(wx.usage(spark))
+    after = run(wx.usage(spark).union(late))
+    assert after["q1"][1] == pytest.approx(2 * before["q1"][1])
+    assert_same(after, as_map(stored.materialize_query_costs(wx.usage(spark).union(late), wx.prices(spark), wx.history(spark), f"{base}/full", wx.WINDOW)))
+
+
+def test_quarantine_and_mixed_types(spark):
+    import worked_example as wx
+    base = scratch_path(spark, "test-bad-rows")
+    good = wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1")
+    bad = [(None, *good[1:]), wx.usage_row("u2", "SQL", "wh-1", 10, 1, "A", "p1", start=wx.ts(12))]
+    wx.usage(spark, [good, *bad]).write.parquet(f"{base}/src")
+    for _ in range(2):
+        assert ingest.ingest_billing_usage(spark, f"{base}/src", f"{base}/t", f"{base}/q").count() == 1
+    assert sorted(r.reason for r in spark.read.parquet(f"{base}/q").collect()) == ["null usage_record_id", "usage_end_time before usage_start_time"]
+    wx.usage(spark, [good]).withColumn("usage_quantity", F.lit(1)).write.mode("append").parquet(f"{base}/src")
+    with pytest.raises(Exception, match="(?i)merge|type"):
+        ingest.ingest_billing_usage(spark, f"{base}/src", f"{base}/t", f"{base}/q")
+
+
+def test_files_follow_the_amount_of_data(spark, t):
+    path = scratch_path(spark, "test-layout")
+    stored.materialize_query_costs(t.usage, t.prices, t.history, path)
+    table = spark.read.parquet(path)
+    assert len(table.inputFiles()) <= table.select("query_date").distinct().count() + 8

@@ -74,15 +74,3 @@ def test_allocator_revises_shares_when_late_statements_arrive(spark):
     wx.history(spark, [wx.query_row("q2", wx.ts(10, 20), "FINISHED", None, "p2", 200, 100)]) \
         .coalesce(1).write.mode("append").parquet(f"{base}/history")
     assert run() == {"q1": pytest.approx(7.5), "q2": pytest.approx(2.5)}
-
-
-def test_bounded_dedup_horizon_prices_each_record_once(spark):
-    base = scratch_path(spark, "test-stream-horizon")
-    land(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1"),
-                 wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1"),
-                 wx.usage_row("u2", "SQL", "wh-1", 11, 8, None, "p2")], f"{base}/in")
-    stream = usage_streams.read_usage_stream(spark, f"{base}/in")
-    priced = usage_streams.priced_usage_stream(stream, wx.prices(spark), wx.WINDOW, dedup_horizon="35 days")
-    usage_streams.start_priced_usage(priced, f"{base}/sink", f"{base}/ckpt").awaitTermination()
-    out = sorted(r.usage_record_id for r in spark.read.parquet(f"{base}/sink").collect())
-    assert out == ["u1", "u2"]

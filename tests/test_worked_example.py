@@ -113,3 +113,33 @@ def test_period_grains(t, grain, key):
     rows = reports.warehouse_cost(t.usage, t.prices, t.warehouses, wx.WINDOW, grain=grain).collect()
     assert [str(r.time_key) for r in rows] == [key]
     assert rows[0].cost_usd == approx(16.0)
+
+
+def test_a_second_mapping_takes_no_cost_from_others(spark, t):
+    day = dt.date(2024, 1, 1)
+    m = wx.mapping(spark, [("p2", "USER", "B", None, day, None, None), ("p2", "USER", "C", None, day, None, None)])
+    share = lambda m: {r.tenant_key: r.cost_usd for r in reports.tenant_cost_by_query_share(t.usage, t.prices, t.history, t.warehouses, wx.WINDOW, mapping=m).collect()}
+    assert share(m) == share(t.mapping) == {"A": approx(7.5), "B": approx(2.5)}
+
+
+def test_amounts_that_cancel_out_have_no_shares(spark):
+    rows = [wx.usage_row(f"u{i}", "SQL", "wh-1", 10, qty, tag, "p1") for i, (qty, tag) in enumerate([(0.2, "A"), (0.4, None), (-0.6, None)])]
+    found = reports.untagged_spend(wx.usage(spark, rows), wx.prices(spark), wx.WINDOW).collect()
+    assert len(found) == 2 and all(r.total_cost_in_period == 0 and r.pct_of_total is None for r in found)
+
+
+def test_prices_keep_all_their_digits(spark):
+    from decimal import Decimal
+    from meterline.operators.pricing import normalize_prices, price_usage
+    prices = wx.prices(spark, [wx.price_row("SQL_PRO", "USD", dt.datetime(2023, 1, 1), None, "1.000000000000400001")])
+    usage = wx.usage(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 1000, "A", "p1")])
+    assert price_usage(usage, normalize_prices(prices, wx.WINDOW.as_of)).first().cost == Decimal("1000.000000000400001")
+
+
+def test_all_groups_are_ranked_after_a_file_was_replaced(spark):
+    from meterline.operators.ranking import rank_groups
+    from meterline.session import scratch_path
+    path = scratch_path(spark, "ranked")
+    for groups in (3, 10):
+        spark.range(groups).selectExpr("id as g", "id * 2.0 as v").coalesce(1).write.mode("overwrite").parquet(path)
+        assert sorted(r.cost_rank for r in rank_groups(spark.read.parquet(path), "g", "v", "all").collect()) == list(range(1, groups + 1))
