@@ -19,10 +19,13 @@ COST = T.DecimalType(38, 18)
 DBUS = T.DecimalType(38, 6)
 
 
-def _cost(quantity: Column, price: Column) -> Column:
-    head = price.cast(PRICE_HEAD)
-    tail = (price - head.cast(COST)).cast(PRICE_TAIL)
-    return ((quantity * head).cast(COST) + (quantity * tail).cast(COST)).cast(COST)
+def exact_cost(quantity: Column, price: Column) -> Column:
+    """Quantity times price, to 18 fractional digits."""
+    # One digit less than the widest decimal leaves room for sums without loss.
+    part, whole = T.DecimalType(37, 18), price.cast(T.DecimalType(25, 18))
+    head = whole.cast(PRICE_HEAD)
+    tail = (whole - head).cast(PRICE_TAIL)
+    return ((quantity * head).cast(part) + (quantity * tail).cast(part)).cast(COST)
 
 
 def _effective_price(prices: DataFrame):
@@ -84,7 +87,7 @@ def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed") ->
     joined = usage.join(p, cond, "left")
     price = F.coalesce(F.col("unit_px"), F.lit(0)).cast(COST)
     return (joined.withColumns({"is_priced": F.col("_p_sku").isNotNull(),
-                                "cost": _cost(F.col("usage_quantity"), price)})
+                                "cost": exact_cost(F.col("usage_quantity"), price)})
             .drop("_p_sku", "_p_unit", "_p_end"))
 
 
@@ -94,5 +97,5 @@ def price_at_current_rate(usage: DataFrame, prices: DataFrame, currency: str | N
     given, so a SKU priced in two currencies counts twice."""
     p = current_prices(prices, currency)
     j = usage.join(p, ["sku_name", "usage_unit"], "inner")
-    return j.withColumn("cost", _cost(F.col("usage_quantity"), F.col("unit_px").cast(COST)))
+    return j.withColumn("cost", exact_cost(F.col("usage_quantity"), F.col("unit_px").cast(COST)))
 

@@ -13,7 +13,7 @@ from meterline.operators.allocation import (
 )
 from meterline.functions.columns import in_date_range
 from meterline.operators.common import distinct_by
-from meterline.operators.pricing import DBUS, PRICE_CALC, normalize_prices, price_usage
+from meterline.operators.pricing import COST, DBUS, exact_cost, normalize_prices, price_usage
 from meterline.operators.warehouses import latest_snapshot, reused_warehouse_ids
 from meterline.plans.reports import load_tables
 from meterline.window import DEFAULT_WINDOW, ReportWindow
@@ -132,7 +132,7 @@ def current_rate_costs(usage: DataFrame, prices: DataFrame,
     j = u.join(cur, ["sku_name", "usage_unit"], "inner")
     return j.select("usage_record_id", "sku_name", "usage_unit", "currency_code",
                     "usage_quantity", F.col("unit_px").cast("decimal(38,18)").alias("unit_px"),
-                    (F.col("usage_quantity") * F.col("unit_px").cast(PRICE_CALC)).cast("double")
+                    exact_cost(F.col("usage_quantity"), F.col("unit_px").cast(COST)).cast("double")
                     .alias("cost_at_current_rate"))
 
 
