@@ -8,6 +8,8 @@ candidates.  Where many classes share such a prefix, the sort has put those
 with the longest common prefix side by side, so the depth at which partners
 are taken adapts to how crowded the region is.  Candidates are confirmed on
 their full shingle sets, and confirmed links are joined to components.
+Crowded regions that still hold several components are then searched exactly,
+by the rarest shingles of each set, so that no link is lost there.
 
 No region is gathered in one task: the orders are range-partitioned, and a
 task holds a window of the sorted rows.  Candidates grow linearly with the
@@ -136,17 +138,20 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded_before = crowded[-WINDOW:]
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
+def _placed(classes: DataFrame) -> DataFrame:
+    """(node, tree, prefix): the first minima of every class in every order."""
+    starts = F.sequence(F.lit(0), F.lit(ORDERS - 1))
+    prefix = F.expr(f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})")
+    return classes.select("node", "signature", F.explode(starts).alias("tree")).select("node", "tree", prefix.alias("prefix"))
+
+
+def _candidates(classes: DataFrame, regions: DataFrame) -> DataFrame:
     """Pairs (a, b, agreeing) of classes that are neighbours in some order.
 
     Classes alone with their first minima in every order are left out before
     the signatures are sorted, so unique texts cost a few bytes each.
     """
-    starts = F.sequence(F.lit(0), F.lit(ORDERS - 1))
-    prefix = F.expr(f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})")
-    placed = classes.select("node", "signature", F.explode(starts).alias("tree")).select("node", "tree", prefix.alias("prefix"))
-    shared = placed.groupBy("tree", "prefix").count().where("count > 1").select("tree", "prefix")
-    trees = placed.join(shared, ["tree", "prefix"]).groupBy("node").agg(F.collect_list("tree").alias("trees"))
+    trees = _placed(classes).join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list("tree").alias("trees"))
     turned = F.expr(f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))")
     return (classes.join(trees, "node").select("node", "signature", F.explode("trees").alias("tree"))
             .select("tree", turned.alias("minima"), "node")
@@ -194,10 +199,8 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sets.join(nodes.select("node"), "node", "left_semi")
 
 
-def _confirm(docs: DataFrame, pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node")
-    sets = materialize(_shingle_sets(docs, materialize(ends)).dropDuplicates(["node"]), "shingle-sets")
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -207,6 +210,66 @@ def _confirm(docs: DataFrame, pairs: DataFrame, owners: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _sets_of(docs: DataFrame, nodes: DataFrame, owners: DataFrame) -> DataFrame:
+    """(node, shingles) of some classes, each read from its owner."""
+    ends = materialize(nodes.select("node").distinct().join(owners, "node"), "set-owners")
+    return materialize(_shingle_sets(docs, ends).dropDuplicates(["node"]), "shingle-sets")
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that lie in different components, with root_a and root_b."""
+    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    return materialize(pairs.join(of("a"), "a").join(of("b"), "b").where("root_a <> root_b"), "apart")
+
+
+def _join_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) after its components are joined by more links."""
+    links = materialize(links, "links")
+    if links.isEmpty():
+        return roots
+    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    moved = connected_components(links.join(of("a"), "a").join(of("b"), "b").select("root_a", "root_b"))
+    moved = moved.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return materialize(roots.join(moved, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
+
+
+def _open_classes(classes: DataFrame, regions: DataFrame, roots: DataFrame) -> DataFrame:
+    """(node, root) of the classes in regions that are longer than the window
+    and still hold several components.  Only there can a link be missing."""
+    crowded = _placed(classes).join(regions.where(F.col("count") > WINDOW), ["tree", "prefix"]).join(roots, "node")
+    several = crowded.groupBy("tree", "prefix").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return crowded.join(several, ["tree", "prefix"], "left_semi").select("node", "root").distinct()
+
+
+def _pairs_across(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b) of classes in different components that can be similar
+    enough, and few others.
+
+    Shingles are put in one order for all sets: those within one component
+    first, then by rising frequency.  Similar sets of two components share a
+    shingle early in that order, and what follows it in either set must be
+    long enough for the overlap that the similarity calls for.
+    """
+    rows = sets.join(roots, "node").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = (rows.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low <> high").select("shingle", "frequency"))
+    ordered = rows.join(common, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("common"))
+    # Sets of n and m shingles overlap in at least s / (100 + s) of n + m, and in s % of either.
+    share = MIN_SIMILARITY_PERCENT
+    early = (ordered.where(100 * F.size("common") >= share * F.col("n"))
+             .select("node", "root", "n", F.size("common").alias("length"), F.posexplode("common").alias("place", "entry"))
+             .select("node", "root", "n", "entry.shingle", (F.col("length") - F.col("place")).alias("left"))
+             .where(100 * F.col("left") >= share * F.col("n")))
+    early = materialize(early, "early-shingles")
+    # Components are paired before their members, so that none is compared with itself.
+    kinds = early.select("shingle", "root").distinct()
+    across = (kinds.withColumnRenamed("root", "root_a").join(kinds.withColumnRenamed("root", "root_b"), "shingle").where("root_a < root_b"))
+    of = lambda side: early.select("shingle", F.col("root").alias(f"root_{side}"), F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("left").alias(f"left_{side}"))
+    return (across.join(of("a"), ["shingle", "root_a"]).join(of("b"), ["shingle", "root_b"])
+            .where((100 + share) * F.least("left_a", "left_b") >= share * (F.col("n_a") + F.col("n_b")))
+            .select("a", "b").distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
     component_id, kept.
@@ -224,23 +287,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     classes = materialize(classes, "classes")
     owners = classes.select("node", "doc_id")
-    pairs = materialize(_candidates(classes), "candidates")
-
-    # First each class is checked with its likeliest partner.  That joins most
-    # of a large group, so that few pairs between components are left to check.
-    best = lambda side: pairs.groupBy(F.col(side).alias("node")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
-    likeliest = (best("a").union(best("b")).groupBy("node").agg(F.max("best").alias("best"))
-                 .select("best.a", "best.b").distinct())
-    links = materialize(_confirm(docs, likeliest, owners), "links")
-    joined = connected_components(links)
-    of = lambda side: joined.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    root = lambda side: F.coalesce(f"root_{side}", side)
-    apart = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(root("a") != root("b"))
-             .select("a", "b").join(likeliest, ["a", "b"], "left_anti"))
-    links = links.union(_confirm(docs, materialize(apart, "left-over"), owners))
-    joined = connected_components(links)
-
-    rooted = owners.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    regions = materialize(_placed(classes).groupBy("tree", "prefix").count().where("count > 1"), "regions")
+    pairs = materialize(_candidates(classes, regions), "candidates")
+
+    ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
+    sets = _sets_of(docs, ends, owners)
+
+    # Each component is checked with its likeliest partner first, twice.  That
+    # joins most of a large group, so that few pairs between components are left.
+    roots = owners.select("node", F.col("node").alias("root"))
+    for _ in range(2):
+        pairs = _apart(pairs, roots)
+        best = lambda side: pairs.groupBy(F.col(f"root_{side}").alias("root")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
+        likeliest = materialize(best("a").union(best("b")).groupBy("root").agg(F.max("best").alias("best")).select("best.a", "best.b").distinct(), "likeliest")
+        roots = _join_roots(roots, _similar(likeliest, sets))
+        pairs = pairs.select("a", "b", "agreeing").join(likeliest, ["a", "b"], "left_anti")
+    roots = _join_roots(roots, _similar(_apart(pairs, roots), sets))
+
+    # Crowded regions kept only some partners; the rest is found exactly.
+    unsettled = materialize(_open_classes(classes, regions, roots), "unsettled")
+    if not unsettled.isEmpty():
+        sets = _sets_of(docs, unsettled, owners)
+        roots = _join_roots(roots, _similar(_pairs_across(sets, unsettled), sets))
+
+    rooted = owners.join(roots, "node")
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = rooted.join(smallest, "root").select("node", "component_id")
     result = signed.select("doc_id", "n_shingles", "node").join(component, "node", "left")

@@ -80,3 +80,17 @@ def test_empty_table_repeated_rows_and_clashing_columns(spark):
 def test_connected_components(spark, links, expected):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == expected and len(found) == len(expected)
+
+
+def test_no_link_is_lost_in_a_crowded_region(spark):
+    """Many texts that share most words, yet are linked with few others."""
+    rng = random.Random(11)
+    base = [f"b{i}" for i in range(100)]
+    rows = []
+    for doc_id in range(240):
+        words = list(base)
+        for at in rng.sample(range(0, 100, 5), rng.choice([2, 3, 4])):
+            words[at] = f"x{rng.randrange(40)}"
+        rows.append((doc_id, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(rows)
