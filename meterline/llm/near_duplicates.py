@@ -42,6 +42,8 @@ CROWDED_PARTNERS = 3
 # Agreeing minima below which two signatures are not worth an exact check: 4.5
 # standard deviations under what a similarity of 0.75 gives.
 MIN_AGREEING = 74
+# Ratio between the bounds of a band of set sizes.
+SIZE_BAND = 1.05
 # Bits of the map that tells which documents' sets the exact check needs (2 MB).
 MAP_BITS = 1 << 24
 
@@ -254,20 +256,29 @@ def _pairs_across(sets: DataFrame, roots: DataFrame) -> DataFrame:
     common = (rows.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("root").alias("low"), F.max("root").alias("high"))
               .where("low <> high").select("shingle", "frequency"))
     ordered = rows.join(common, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("common"))
-    # Sets of n and m shingles overlap in at least s / (100 + s) of n + m, and in s % of either.
+    # Similar sets of n and m shingles overlap in at least s / (100 + s) of n + m, and m is at least s % of n.
     share = MIN_SIMILARITY_PERCENT
     early = (ordered.where(100 * F.size("common") >= share * F.col("n"))
              .select("node", "root", "n", F.size("common").alias("length"), F.posexplode("common").alias("place", "entry"))
              .select("node", "root", "n", "entry.shingle", (F.col("length") - F.col("place")).alias("left"))
              .where(100 * F.col("left") >= share * F.col("n")))
     early = materialize(early, "early-shingles")
+
+    # The smaller set stands in the band of its size, the larger one in those
+    # of the sizes that its remaining shingles still allow.
+    band = lambda size: F.floor(F.log(size) / F.log(F.lit(SIZE_BAND))).cast("int")
+    least = F.ceil(F.col("n") * share / 100)
+    most = F.least("n", F.floor(F.col("left") * (100 + share) / share) - F.col("n"))
+    smaller = early.where((100 + share) * F.col("left") >= 2 * share * F.col("n")).withColumn("band", band(F.col("n")))
+    larger = early.where(least <= most).withColumn("band", F.explode(F.sequence(band(least), band(most))))
+    side = lambda rows, name: rows.select("shingle", "band", *[F.col(c).alias(f"{c}_{name}") for c in ("root", "node", "n", "left")])
+    smaller, larger = side(smaller, "a"), side(larger, "b")
     # Components are paired before their members, so that none is compared with itself.
-    kinds = early.select("shingle", "root").distinct()
-    across = (kinds.withColumnRenamed("root", "root_a").join(kinds.withColumnRenamed("root", "root_b"), "shingle").where("root_a < root_b"))
-    of = lambda side: early.select("shingle", F.col("root").alias(f"root_{side}"), F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("left").alias(f"left_{side}"))
-    return (across.join(of("a"), ["shingle", "root_a"]).join(of("b"), ["shingle", "root_b"])
-            .where((100 + share) * F.least("left_a", "left_b") >= share * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b").distinct())
+    across = (smaller.select("shingle", "band", "root_a").distinct()
+              .join(larger.select("shingle", "band", "root_b").distinct(), ["shingle", "band"]).where("root_a <> root_b"))
+    return (across.join(smaller, ["shingle", "band", "root_a"]).join(larger, ["shingle", "band", "root_b"])
+            .where((F.col("n_a") <= F.col("n_b")) & ((100 + share) * F.least("left_a", "left_b") >= share * (F.col("n_a") + F.col("n_b"))))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
