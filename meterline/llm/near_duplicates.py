@@ -44,6 +44,8 @@ CROWDED_PARTNERS = 3
 MIN_AGREEING = 74
 # Ratio between the bounds of a band of set sizes.
 SIZE_BAND = 1.05
+# Shingles are counted in this many slots, as a power of two, to order them.
+SLOT_BITS = 22
 # Bits of the map that tells which documents' sets the exact check needs (2 MB).
 MAP_BITS = 1 << 24
 
@@ -243,25 +245,90 @@ def _open_classes(classes: DataFrame, regions: DataFrame, roots: DataFrame) -> D
     return crowded.join(several, ["tree", "prefix"], "left_semi").select("node", "root").distinct()
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _set_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with about a million shingles: the rows, their shingles and offsets."""
+    for batch in batches:
+        ends = np.concatenate(([0], np.cumsum(batch.column("shingles").value_lengths().to_numpy())))
+        first = 0
+        while first < len(batch):
+            end = max(first + 1, int(np.searchsorted(ends, ends[first] + (1 << 20), side="right")) - 1)
+            part = batch.slice(first, end - first)
+            yield part, part.column("shingles").flatten().to_numpy(), ends[first : end + 1] - ends[first]
+            first = end
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slot of a block: shingles in it, and the least and greatest root they stand under."""
+    for rows, shingles, offsets in _set_blocks(batches):
+        roots, codes = np.unique(np.array(rows.column("root").to_pylist(), dtype=object), return_inverse=True)
+        slots, codes = _slots(shingles), np.repeat(codes, np.diff(offsets))
+        order = np.lexsort((codes, slots))
+        slots, codes = slots[order], codes[order]
+        first = np.flatnonzero(np.diff(slots, prepend=-1))
+        last = np.append(first[1:], len(slots)) - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(slots[first]), pa.array(last - first + 1), pa.array(roots[codes[first]], pa.binary()), pa.array(roots[codes[last]], pa.binary())],
+            ["slot", "frequency", "low", "high"])
+
+
+def _slot_frequencies(rooted: DataFrame) -> np.ndarray:
+    """Shingles in each of the ``2 ** SLOT_BITS`` slots (16 MB), 0 where all of
+    them stand in one component."""
+    counted = (rooted.mapInArrow(_count_slots, "slot bigint, frequency bigint, low binary, high binary").groupBy("slot")
+               .agg(F.sum("frequency").alias("frequency"), F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+               .select(F.col("slot").cast("int"), F.least("frequency", F.lit((1 << 31) - 1)).cast("int").alias("frequency")).toArrow())
+    frequencies = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+    frequencies[counted["slot"].to_numpy()] = counted["frequency"].to_numpy()
+    return frequencies
+
+
+def _early_shingles(rooted: DataFrame) -> DataFrame:
+    """(node, root, n, shingle, left): of each set of n shingles the first ones in
+    an order that all sets share, with the number of shared ones from there on.
+
+    Shingles found within one component only are passed over, the others stand
+    by rising frequency of their slot.  Listed are those that leave enough
+    shingles for a similar set to begin its overlap there.
+    """
+    frequencies = rooted.sparkSession.sparkContext.broadcast(_slot_frequencies(rooted))
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, shingles, offsets in _set_blocks(batches):
+            frequency = frequencies.value[_slots(shingles)]
+            owners, sizes, found, left = [], [], [], []
+            for i in range(len(rows)):
+                own, rank = shingles[offsets[i] : offsets[i + 1]], frequency[offsets[i] : offsets[i + 1]]
+                own, rank, n = own[rank > 0], rank[rank > 0], len(own)
+                places = len(own) + 1 + (-MIN_SIMILARITY_PERCENT * n) // 100
+                if places > 0:
+                    found.append(own[np.lexsort((own, rank))[:places]])
+                    left.append(len(own) - np.arange(len(found[-1])))
+                    owners.append(np.full(len(found[-1]), i))
+                    sizes.append(np.full(len(found[-1]), n))
+            if found:
+                at = pa.array(np.concatenate(owners))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("node").take(at), rows.column("root").take(at), pa.array(np.concatenate(sizes)),
+                     pa.array(np.concatenate(found)), pa.array(np.concatenate(left))], ["node", "root", "n", "shingle", "left"])
+
+    return rooted.mapInArrow(early, "node binary, root binary, n bigint, shingle bigint, left bigint")
+
+
 def _pairs_across(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """All pairs (a, b) of classes in different components that can be similar
     enough, and few others.
 
-    Shingles are put in one order for all sets: those within one component
-    first, then by rising frequency.  Similar sets of two components share a
-    shingle early in that order, and what follows it in either set must be
-    long enough for the overlap that the similarity calls for.
+    Similar sets of two components share a shingle early in their common
+    order, and what follows it in either set must be long enough for the
+    overlap that the similarity calls for.
     """
-    rows = sets.join(roots, "node").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = (rows.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("root").alias("low"), F.max("root").alias("high"))
-              .where("low <> high").select("shingle", "frequency"))
-    ordered = rows.join(common, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("common"))
     # Similar sets of n and m shingles overlap in at least s / (100 + s) of n + m, and m is at least s % of n.
     share = MIN_SIMILARITY_PERCENT
-    early = (ordered.where(100 * F.size("common") >= share * F.col("n"))
-             .select("node", "root", "n", F.size("common").alias("length"), F.posexplode("common").alias("place", "entry"))
-             .select("node", "root", "n", "entry.shingle", (F.col("length") - F.col("place")).alias("left"))
-             .where(100 * F.col("left") >= share * F.col("n")))
+    early = _early_shingles(materialize(sets.join(roots, "node").select("node", "root", "shingles"), "rooted-sets"))
     early = materialize(early, "early-shingles")
 
     # The smaller set stands in the band of its size, the larger one in those
