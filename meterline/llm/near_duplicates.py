@@ -7,7 +7,9 @@ classes that stand near each other and share their first four minima are
 candidates.  Where many classes share such a prefix, the sort has put those
 with the longest common prefix side by side, so the depth at which partners
 are taken adapts to how crowded the region is.  Candidates are confirmed on
-their full shingle sets, and confirmed links are joined to components.
+their full shingle sets, and confirmed links are joined to components.  The
+first few orders join most copies of a large group; the others compare only
+classes that are still in different components.
 Crowded regions that still hold several components are then searched exactly,
 by the rarest shingles of each set, so that no link is lost there.
 
@@ -35,6 +37,8 @@ MIN_SIMILARITY_PERCENT = 75
 MINIMA = 128
 DEPTH = 4
 ORDERS = MINIMA // DEPTH
+# Orders that are searched first; the others then look only for links between components.
+FIRST_ORDERS = 4
 # Rows of a sorted order that a row is compared with, on either side.
 WINDOW = 32
 # Partners a row keeps on either side where its region is longer than the window.
@@ -92,8 +96,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows of one sorted run of (tree, minima, node)."""
-    held_rows, held_trees, held_nodes = np.zeros((0, MINIMA), np.uint16), np.zeros(0, np.int32), np.zeros(0, object)
+    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root)."""
+    held_rows, held_trees, held_nodes = np.zeros((0, MINIMA), np.uint16), np.zeros(0, np.int32), np.zeros((0, 2), object)
     crowded_before = np.zeros(0, dtype=bool)
     for batch in batches:
         fresh = len(batch)
@@ -102,7 +106,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.frombuffer(b"".join(batch.column("minima").to_pylist()), dtype=np.uint16).reshape(fresh, MINIMA)
         rows = np.concatenate([held_rows, rows])
         trees = np.concatenate([held_trees, batch.column("tree").to_numpy()])
-        nodes = np.concatenate([held_nodes, np.array(batch.column("node").to_pylist(), dtype=object)])
+        named = np.array([batch.column("node").to_pylist(), batch.column("root").to_pylist()], dtype=object).T
+        named = np.concatenate([held_nodes, named])
+        nodes, roots = named.T
         n, old = len(rows), len(held_rows)
         prefix = np.ascontiguousarray(rows[:, :DEPTH]).view(np.uint64)[:, 0]
 
@@ -122,6 +128,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 break
             equal = (rows[at] == rows[at + step]).sum(axis=1)
             good = equal >= MIN_AGREEING
+            good[good] = roots[at[good]] != roots[at[good] + step]
             left.append(at[good])
             right.append(at[good] + step)
             agreeing.append(equal[good])
@@ -138,30 +145,37 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.where(swap, nodes[j], nodes[i]), pa.binary()), pa.array(np.where(swap, nodes[i], nodes[j]), pa.binary()),
                  pa.array(equal.astype(np.int32))], ["a", "b", "agreeing"])
-        held_rows, held_trees, held_nodes = rows[-WINDOW:], trees[-WINDOW:], nodes[-WINDOW:]
+        held_rows, held_trees, held_nodes = rows[-WINDOW:], trees[-WINDOW:], named[-WINDOW:]
         crowded_before = crowded[-WINDOW:]
 
 
-def _placed(classes: DataFrame) -> DataFrame:
-    """(node, tree, prefix): the first minima of every class in every order."""
-    starts = F.sequence(F.lit(0), F.lit(ORDERS - 1))
+def _placed(classes: DataFrame, orders: range) -> DataFrame:
+    """(node, root, tree, prefix): the first minima of every class in some orders."""
+    starts = F.sequence(F.lit(orders.start), F.lit(orders.stop - 1))
     prefix = F.expr(f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})")
-    return classes.select("node", "signature", F.explode(starts).alias("tree")).select("node", "tree", prefix.alias("prefix"))
+    return classes.select("node", "root", "signature", F.explode(starts).alias("tree")).select("node", "root", "tree", prefix.alias("prefix"))
 
 
-def _candidates(classes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Pairs (a, b, agreeing) of classes that are neighbours in some order.
+def _regions(placed: DataFrame) -> DataFrame:
+    """(tree, prefix, count) of the first minima that classes of several components share."""
+    return (placed.groupBy("tree", "prefix").agg(F.count("*").alias("count"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .where("low <> high").select("tree", "prefix", "count"))
 
-    Classes alone with their first minima in every order are left out before
-    the signatures are sorted, so unique texts cost a few bytes each.
+
+def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> DataFrame:
+    """Pairs (a, b, agreeing) of classes that are neighbours in some order and
+    in different components.
+
+    Classes outside the regions are left out before the signatures are
+    sorted, so unique texts cost a few bytes each.
     """
-    trees = _placed(classes).join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list("tree").alias("trees"))
+    trees = placed.join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list("tree").alias("trees"))
     turned = F.expr(f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))")
-    return (classes.join(trees, "node").select("node", "signature", F.explode("trees").alias("tree"))
-            .select("tree", turned.alias("minima"), "node")
+    return (classes.join(trees, "node").select("node", "root", "signature", F.explode("trees").alias("tree"))
+            .select("tree", turned.alias("minima"), "node", "root")
             .repartitionByRange("tree", "minima", "node").sortWithinPartitions("tree", "minima", "node")
             .mapInArrow(_neighbours, "a binary, b binary, agreeing int")
-            .groupBy("a", "b").agg(F.first("agreeing").alias("agreeing")).where("a <> b"))
+            .groupBy("a", "b").agg(F.first("agreeing").alias("agreeing")))
 
 
 def _membership(ids: DataFrame) -> np.ndarray:
@@ -237,12 +251,11 @@ def _join_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(roots.join(moved, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
 
 
-def _open_classes(classes: DataFrame, regions: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_classes(classes: DataFrame, regions: DataFrame) -> DataFrame:
     """(node, root) of the classes in regions that are longer than the window
     and still hold several components.  Only there can a link be missing."""
-    crowded = _placed(classes).join(regions.where(F.col("count") > WINDOW), ["tree", "prefix"]).join(roots, "node")
-    several = crowded.groupBy("tree", "prefix").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return crowded.join(several, ["tree", "prefix"], "left_semi").select("node", "root").distinct()
+    crowded = _placed(classes, range(ORDERS)).join(regions.where(F.col("count") > WINDOW).select("tree", "prefix"), ["tree", "prefix"])
+    return crowded.join(_regions(crowded), ["tree", "prefix"], "left_semi").select("node", "root").distinct()
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -365,25 +378,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     classes = materialize(classes, "classes")
     owners = classes.select("node", "doc_id")
-    regions = materialize(_placed(classes).groupBy("tree", "prefix").count().where("count > 1"), "regions")
-    pairs = materialize(_candidates(classes, regions), "candidates")
-
-    ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
-    sets = _sets_of(docs, ends, owners)
-
-    # Each component is checked with its likeliest partner first, twice.  That
-    # joins most of a large group, so that few pairs between components are left.
     roots = owners.select("node", F.col("node").alias("root"))
-    for _ in range(2):
-        pairs = _apart(pairs, roots)
-        best = lambda side: pairs.groupBy(F.col(f"root_{side}").alias("root")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
-        likeliest = materialize(best("a").union(best("b")).groupBy("root").agg(F.max("best").alias("best")).select("best.a", "best.b").distinct(), "likeliest")
-        roots = _join_roots(roots, _similar(likeliest, sets))
-        pairs = pairs.select("a", "b", "agreeing").join(likeliest, ["a", "b"], "left_anti")
-    roots = _join_roots(roots, _similar(_apart(pairs, roots), sets))
+    searched = []
+    for orders, rounds in ((range(FIRST_ORDERS), 2), (range(FIRST_ORDERS, ORDERS), 0)):
+        rooted = classes.join(roots, "node")
+        placed = _placed(rooted, orders)
+        regions = materialize(_regions(placed), "regions")
+        searched.append(regions)
+        pairs = materialize(_candidates(rooted, placed, regions), "candidates")
+        ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
+        sets = _sets_of(docs, ends, owners)
+
+        # Each component is checked with its likeliest partner first.  That joins
+        # most of a large group, so that few pairs between components are left.
+        for _ in range(rounds):
+            pairs = _apart(pairs, roots)
+            best = lambda side: pairs.groupBy(F.col(f"root_{side}").alias("root")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
+            likeliest = materialize(best("a").union(best("b")).groupBy("root").agg(F.max("best").alias("best")).select("best.a", "best.b").distinct(), "likeliest")
+            roots = _join_roots(roots, _similar(likeliest, sets))
+            pairs = pairs.select("a", "b", "agreeing").join(likeliest, ["a", "b"], "left_anti")
+        roots = _join_roots(roots, _similar(_apart(pairs, roots), sets))
 
     # Crowded regions kept only some partners; the rest is found exactly.
-    unsettled = materialize(_open_classes(classes, regions, roots), "unsettled")
+    unsettled = materialize(_open_classes(classes.join(roots, "node"), searched[0].union(searched[1])), "unsettled")
     if not unsettled.isEmpty():
         sets = _sets_of(docs, unsettled, owners)
         roots = _join_roots(roots, _similar(_pairs_across(sets, unsettled), sets))
