@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from meterline.llm.store import materialize
 from meterline.llm.text import mix, text_blocks, token_hashes
 
-BUCKET_BITS = 18
+# With far fewer buckets, rare words share theirs with so much ordinary text that they no longer stand out.
+BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
 # Buckets are added up in slices of this many.
 SLICE = 1 << 13
@@ -66,24 +67,26 @@ def bucket_counts(docs: DataFrame, raw_ids: np.ndarray, target_ids: np.ndarray)
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 owner, *tables = _buckets(data, offsets)
                 for k, buckets in enumerate(tables):
-                    totals[2 * k] += np.bincount(buckets, minlength=BUCKETS)
-                    totals[2 * k + 1] += np.bincount(buckets[wanted[first:end][owner]], minlength=BUCKETS)
-        if totals.any():
-            slices = range(0, BUCKETS, SLICE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([s // SLICE for s in slices], pa.int32()), pa.array([totals[:, s : s + SLICE].tobytes() for s in slices], pa.binary())], ["slice", "counts"])
+                    np.add.at(totals[2 * k], buckets, 1)
+                    np.add.at(totals[2 * k + 1], buckets[wanted[first:end][owner]], 1)
+        # Most buckets of a task are empty: only the others are passed on.
+        places = np.flatnonzero(totals)
+        keys, begins = np.unique(places // SLICE, return_index=True)
+        parts = [np.split(a, begins[1:]) for a in ((places % SLICE).astype(np.uint16), totals.reshape(-1)[places])]
+        if len(keys):
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), *[pa.array([a.tobytes() for a in part], pa.binary()) for part in parts]], ["slice", "places", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for key, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                sums[key] = sums.get(key, 0) + np.frombuffer(counts, dtype=np.int64)
+            for key, places, counts in zip(*[batch.column(c).to_pylist() for c in ("slice", "places", "counts")]):
+                sums.setdefault(key, np.zeros(SLICE, dtype=np.int64))[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["slice", "counts"])
 
-    kind = "slice int, counts binary"
-    out = np.zeros((4, BUCKETS), dtype=np.int64)
-    for row in docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect():
-        out[:, row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], dtype=np.int64).reshape(4, SLICE)
+    counted = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(count, "slice int, places binary, counts binary")
+    out = np.zeros((4 * BUCKETS // SLICE, SLICE), dtype=np.int64)
+    for row in counted.repartition("slice").mapInArrow(add, "slice int, counts binary").collect():
+        out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
     return out.reshape(2, 2, BUCKETS)
 
 

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from meterline.llm.quality import importance_sample, keep_quality, kth_largest
@@ -11,6 +13,16 @@ def test_labelled_documents_are_told_apart(spark, sf_dir):
     assert share[1, 0] > 0.95 and share[0, 0] < 0.3 and share[1, 1] < 0.5
 
 
+def test_rare_words_count_among_many_others(spark):
+    # Made-up words: 1.2 million that occur once, and one that only 20 toxic texts have.
+    rng = random.Random(3)
+    rows = [(i, " ".join([f"{rng.getrandbits(48):x}" for _ in range(800)] + ["usual"] + ["vile"] * (i < 20))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(1500).selectExpr("id as doc_id", "1 as quality", "int(id < 20) as toxic")
+    found = {r.doc_id: r.log_weight for r in importance_sample(docs, labels).collect()}
+    assert max(found[i] for i in range(20)) < -1 and sum(found[i] < -1 for i in range(20, 1500)) == 0
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, document string, sample_key int"
     docs = spark.createDataFrame([(1, "a b", "x", 1), (1, "a b", "x", 1), (2, None, None, None), (None, "", "y", 2)], schema)
