@@ -10,8 +10,8 @@ A document's n-grams (single tokens and pairs) count once each, so long texts
 are not favoured.  An n-gram has a bucket in each of two tables, and the ratio
 nearer to that of ordinary vocabulary holds, so that a shared bucket alone
 never counts for or against a text.  Ratios are used only where the counts leave
-no doubt that the models differ, and where the bucket is frequent enough not to
-stem from copies of one document.
+no doubt that the models differ.  Copies and near copies with the same label
+count as one document, so that a text is no evidence against itself.
 """
 
 from __future__ import annotations
@@ -38,8 +38,11 @@ EVIDENCE = 9.0
 PRIOR = 2.0
 # Scale of the Gumbel noise: how far below the cut a weight may be and still be drawn.
 TEMPERATURE = 0.2
-# Share of the raw documents that an n-gram must occur in to count.
-MIN_SHARE = 0.004
+# Different labelled texts that an n-gram must occur in to count.
+MIN_TEXTS = 5
+# Texts are near copies if all minima of a band agree: nearly always at a similarity of 0.9, hardly ever below 0.4.
+BANDS = 8
+BAND_MINIMA = 8
 
 
 def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,15 +58,39 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys >> 2 * BUCKET_BITS, keys >> BUCKET_BITS & BUCKETS - 1, keys & BUCKETS - 1
 
 
-def bucket_counts(docs: DataFrame, raw_ids: np.ndarray, target_ids: np.ndarray) -> np.ndarray:
-    """(2 tables x 2 x buckets): n-grams of raw and of wanted documents, each counted
-    once a document."""
+def different_texts(labelled: DataFrame) -> np.ndarray:
+    """Keys of the rows of ``labelled`` (key, text, wanted) without those that are
+    near copies of a row with a lower key and the same label."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = np.zeros((BANDS, len(batch)), dtype=np.uint64)
+            for first, end, data, offsets in text_blocks(batch.column("text")):
+                owner, one, two = _buckets(data, offsets)
+                grams = (one << BUCKET_BITS | two).astype(np.uint64)
+                filled, begins = np.unique(owner, return_index=True)
+                for n in range(BANDS * BAND_MINIMA if len(filled) else 0):
+                    band = bands[n // BAND_MINIMA]
+                    band[first + filled] = mix(band[first + filled] + np.minimum.reduceat(mix(grams, n + 1), begins))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("wanted"), *[pa.array(b.view(np.int64)) for b in bands]], names)
+
+    names = ["key", "wanted", *[f"band{n}" for n in range(BANDS)]]
+    found = labelled.mapInArrow(sketch, ", ".join(f"{c} {'boolean' if c == 'wanted' else 'bigint'}" for c in names)).toPandas().sort_values("key")
+    copies = np.zeros(len(found), dtype=bool)
+    for name in names[2:]:
+        copies |= found.duplicated(["wanted", name]).to_numpy()
+    return found["key"].to_numpy(dtype=np.int64)[~copies]
+
+
+def bucket_counts(labelled: DataFrame, keys: np.ndarray) -> np.ndarray:
+    """(2 tables x 2 x buckets): n-grams of all and of the wanted rows of ``labelled``
+    (key, text, wanted) with one of ``keys``, each counted once a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((4, BUCKETS), dtype=np.int64)
         for batch in batches:
-            batch = batch.filter(pa.array(np.isin(batch.column("doc_id").to_numpy(), raw_ids)))
-            wanted = np.isin(batch.column("doc_id").to_numpy(), target_ids)
+            batch = batch.filter(pa.array(np.isin(batch.column("key").to_numpy(), keys)))
+            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 owner, *tables = _buckets(data, offsets)
                 for k, buckets in enumerate(tables):
@@ -71,10 +98,10 @@ def bucket_counts(docs: DataFrame, raw_ids: np.ndarray, target_ids: np.ndarray)
                     np.add.at(totals[2 * k + 1], buckets[wanted[first:end][owner]], 1)
         # Most buckets of a task are empty: only the others are passed on.
         places = np.flatnonzero(totals)
-        keys, begins = np.unique(places // SLICE, return_index=True)
+        slices, begins = np.unique(places // SLICE, return_index=True)
         parts = [np.split(a, begins[1:]) for a in ((places % SLICE).astype(np.uint16), totals.reshape(-1)[places])]
-        if len(keys):
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), *[pa.array([a.tobytes() for a in part], pa.binary()) for part in parts]], ["slice", "places", "counts"])
+        if len(slices):
+            yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int32()), *[pa.array([a.tobytes() for a in part], pa.binary()) for part in parts]], ["slice", "places", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -83,16 +110,16 @@ def bucket_counts(docs: DataFrame, raw_ids: np.ndarray, target_ids: np.ndarray)
                 sums.setdefault(key, np.zeros(SLICE, dtype=np.int64))[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["slice", "counts"])
 
-    counted = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(count, "slice int, places binary, counts binary")
+    counted = labelled.mapInArrow(count, "slice int, places binary, counts binary")
     out = np.zeros((4 * BUCKETS // SLICE, SLICE), dtype=np.int64)
     for row in counted.repartition("slice").mapInArrow(add, "slice int, counts binary").collect():
         out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
     return out.reshape(2, 2, BUCKETS)
 
 
-def bucket_weights(counts: np.ndarray, documents: int) -> np.ndarray:
+def bucket_weights(counts: np.ndarray) -> np.ndarray:
     """Log ratio of target to raw probability by bucket of one table; 0 where
-    the counts, from so many raw documents, show no difference."""
+    the counts show no difference."""
     raw, target = counts.astype(float)
     if not target.sum():
         return np.zeros(BUCKETS, dtype=np.float32)
@@ -105,8 +132,7 @@ def bucket_weights(counts: np.ndarray, documents: int) -> np.ndarray:
         expected = raw * target.sum() / raw.sum()
     evidence = np.where(target > 0, target * np.log(np.maximum(target, 1) / np.maximum(expected, 1e-9)), 0) - (target - expected)
     ratio = np.log((target + PRIOR) / (expected + PRIOR))
-    frequent = raw >= MIN_SHARE * documents
-    return np.where(frequent & (evidence >= EVIDENCE) & (np.abs(ratio) > 0.5), ratio, 0).astype(np.float32)
+    return np.where((raw >= MIN_TEXTS) & (evidence >= EVIDENCE) & (np.abs(ratio) > 0.5), ratio, 0).astype(np.float32)
 
 
 def weigh(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -155,10 +181,10 @@ def _cut(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     """The weighed documents and the least key that is drawn."""
     known = (labels.where("doc_id is not null").groupBy("doc_id")
              .agg(F.expr("coalesce(min(quality) = 1 and max(toxic) = 0, false)").alias("wanted"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS).toPandas())
-    ids = known["doc_id"].to_numpy(dtype=np.int64)
-    wanted = ids[known["wanted"].to_numpy(dtype=bool)]
-    weighed = weigh(docs, np.stack([bucket_weights(table, len(ids)) for table in bucket_counts(docs, ids, wanted)]))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS))
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where("text is not null").select("text", "wanted").distinct()
+    labelled = materialize(texts.select(F.xxhash64("text", "wanted").alias("key"), "text", "wanted"), "labelled")
+    weighed = weigh(docs, np.stack([bucket_weights(table) for table in bucket_counts(labelled, different_texts(labelled))]))
     keys = materialize(weighed.select("log_weight", "sample_key"), "importance")
     # As many as would pass if each were kept with its weight as probability.
     k = keys.agg(F.sum(F.least(F.lit(1.0), F.exp(F.greatest(F.col("log_weight") / TEMPERATURE, F.lit(-700.0)))))).first()[0]

@@ -23,6 +23,18 @@ def test_rare_words_count_among_many_others(spark):
     assert max(found[i] for i in range(20)) < -1 and sum(found[i] < -1 for i in range(20, 1500)) == 0
 
 
+def test_few_different_texts_are_enough_but_copies_are_not(spark):
+    # Made-up texts: 15 of 6,000 share a toxic word; 40 toxic near copies share a harmless one.
+    rng = random.Random(5)
+    text = lambda: " ".join(f"w{rng.randrange(3000)}" for _ in range(40))
+    copied = text()
+    rows = [(i, f"{text()} vile") for i in range(15)] + [(i, f"{copied} garden no{i}") for i in range(15, 55)] + [(i, text()) for i in range(55, 6000)]
+    docs = spark.createDataFrame([*rows, (6000, "some vile words"), (6001, "a garden")], "doc_id long, text string")
+    labels = spark.range(6000).selectExpr("id as doc_id", "1 as quality", "int(id < 55) as toxic")
+    found = {r.doc_id: r.log_weight for r in importance_sample(docs, labels).where("doc_id >= 6000").collect()}
+    assert found[6000] < -1 and found[6001] == 0
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, document string, sample_key int"
     docs = spark.createDataFrame([(1, "a b", "x", 1), (1, "a b", "x", 1), (2, None, None, None), (None, "", "y", 2)], schema)
