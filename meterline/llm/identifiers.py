@@ -60,8 +60,6 @@ _DISGUISE = re.compile(
     rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|(?:{_WORD})\b))"
     rf"|\b(?P<digit>{_WORD})\b(?:[ -]{{1,2}}(?=(?:{_WORD})\b))?"
     r"|(?P<none>[­​-‏⁠﻿]+)", re.IGNORECASE)
-# What a text must hold for a rewrite to matter.
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s{{0,2}}(?:at|@|\.)\s{{0,2}}[\])}}>]|\sat\s{{1,3}}[a-z0-9-]{{1,63}}\.[a-z0-9]|\b(?:{_WORD})[ -]{{1,2}}(?:{_WORD})\b|[­​-‏⁠﻿]", re.IGNORECASE)
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
 
@@ -123,12 +121,9 @@ def _rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
 def find_disguised(text: str, known: list[Span]) -> list[Span]:
     """Further identifiers, found after rewriting; none lies within a known one."""
     plain = text.translate(_PLAIN) if not text.isascii() and (_FORMS.search(text)) else text
-    if _HINT.search(plain):
-        rewritten, begins, sources = _rewrite(plain)
-    elif plain == text:
+    rewritten, begins, sources = _rewrite(plain)
+    if rewritten == text:
         return []
-    else:
-        rewritten, begins, sources = plain, [0], [(0, len(plain), True)]
 
     def source(at: int, end: bool) -> int:
         k = bisect_right(begins, at) - 1

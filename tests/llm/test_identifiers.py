@@ -37,6 +37,12 @@ def test_spans_match_the_definitions(parts):
     ("at one nine two dot one six eight dot zero dot one here", "ip", "one nine two dot one six eight dot zero dot one"),
     ("card four four six five seven five 8382 8894 37.", "card", "four four six five seven five 8382 8894 37"),
     ("card 4465​7583​8288​9437.", "card", "4465​7583​8288​9437"),
+    ("call plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
+    ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+    ("host 192.168.one.7 is up", "ip", "192.168.one.7"),
+    ("call +44 (two) 079460958", "phone", "+44 (two) 079460958"),
+    ("jane at example.com", "email", "jane at example.com"),
+    ("jane@example dot com", "email", "jane@example dot com"),
 ])
 def test_disguises(text, kind, hidden):
     found = find_disguised(text, find_spans(text))
