@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.store import materialize
@@ -60,7 +60,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A window is as long as the item, and the weighted Jaccard similarity of
     their sets of five-word shingles is at least 0.75.  A shingle weighs one by
-    the number of items that have it.  Case and punctuation don't count.  An
+    the number of items that have it; one that no item has weighs as much as
+    the others of its window on average, so that an edit counts no more in a
+    passage that many items share.  Case and punctuation don't count.  An
     item of fewer than five words must occur as it is; items and texts without
     words match nothing.  ``row_key`` identifies the document's row also where
     doc_id is null or repeated; rows that repeat are reported once.
@@ -94,9 +96,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     length = F.least(F.col("first_word") + F.col("n_words"), F.size("words")) - begin
     windows = starts.join(hit, "row_key").select("row_key", "doc_id", "size", "n_words", "first_word", F.slice("words", begin + 1, length).alias("words"))
     window = ("row_key", "doc_id", "n_words", "first_word")
-    weighed = lambda rows: rows.join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", F.lit(_WEIGHT).cast("long")))
-    windows = materialize(_fingerprints(weighed(windows.select(*window, F.explode(F.array_distinct(by_size(F.col("words")))).alias("shingle"))), *window), "fingerprints")
-    wanted = _fingerprints(weighed(placed.select("item", "item_id", "n_words", "shingle").distinct()), "item", "item_id", "n_words")
+    typical = F.avg("weight").over(Window.partitionBy(*window)).cast("long")
+    weighed = (windows.select(*window, F.explode(F.array_distinct(by_size(F.col("words")))).alias("shingle"))
+               .join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", typical)))
+    windows = materialize(_fingerprints(weighed, *window), "fingerprints")
+    wanted = _fingerprints(placed.select("item", "item_id", "n_words", "shingle").distinct().join(weights, "shingle"), "item", "item_id", "n_words")
 
     changes = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda m: F.bit_count(m) <= BLOCK_CHANGES)
     index = (wanted.select("item", "n_words", _block("fingerprint").alias("block", "bits"))

@@ -46,6 +46,19 @@ def test_edited_passages_match_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_edited_copies_of_shared_passages(spark):
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(4000)}" for _ in range(n)]
+    twice, shared = text(50), text(100)
+    questions = {i: text(8) for i in range(10, 20)}
+    items = [(i, " ".join(twice)) for i in (1, 2)] + [(i, " ".join(shared + q)) for i, q in questions.items()] + [(i, " ".join(shared)) for i in range(20, 30)]
+    edited = lambda passage: " ".join(text(20) + passage[:25] + ["changed"] + passage[26:] + text(20))
+    docs = spark.createDataFrame([(1, edited(twice)), (2, edited(shared)), (3, edited(shared + questions[10])), (4, " ".join(text(30) + shared[:30] + text(60)))], "doc_id long, text string")
+    found = leak_report(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert pairs >= {(1, 1), (1, 2), (3, 10)} | {(2, i) for i in range(20, 30)} and all(doc_id != 4 for doc_id, _ in pairs)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, item_id int, size int"
     docs = spark.createDataFrame(
