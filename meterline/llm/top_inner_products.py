@@ -89,7 +89,8 @@ def _search(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: i
     highest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = (vectors.mapInArrow(best_totals, kind).withColumn("rank", F.row_number().over(highest))
              .where(F.col("rank") == k).select("query_id", "score").toPandas())
-    cutoffs = np.full(len(query_ids), np.iinfo(np.int64).min)
+    # Without k others there is no cutoff; half the least integer can still be negated.
+    cutoffs = np.full(len(query_ids), np.iinfo(np.int64).min // 2)
     cutoffs[np.searchsorted(query_ids, found["query_id"].to_numpy())] = found["score"].to_numpy()
     cut = context.broadcast(cutoffs)
 

@@ -28,5 +28,8 @@ def test_matches_brute_force(spark):
 def test_few_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [1.0]), (2, [-1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_inner_products(df).orderBy("rank").collect()] == [(0, 1, 1, 65536), (0, 2, 2, -65536)]
+    rows = [(0, [1.0, 0.5, -1.0]), (1, [1.0, 2.0, 0.0]), (2, [-1.0, 0.0, 3.0])]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, 5, 50)
     assert top_inner_products(df.where("vec_id = 0")).count() == 0
     assert top_inner_products(df.limit(0)).count() == 0
