@@ -58,13 +58,13 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys and counts, compressed byte plane by byte plane."""
-    planes = keys.view(np.uint8).reshape(-1, 8).T.tobytes() + counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    planes = keys.view(np.uint8).reshape(-1, 8).T.tobytes() + counts.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
     return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=np.uint8).reshape(12, -1)
-    return np.ascontiguousarray(planes[:8].T).view(np.uint64)[:, 0], np.ascontiguousarray(planes[8:].T).view(np.uint32)[:, 0]
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=np.uint8).reshape(16, -1)
+    return np.ascontiguousarray(planes[:8].T).view(np.uint64)[:, 0], np.ascontiguousarray(planes[8:].T).view(np.int64)[:, 0]
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +140,7 @@ def _merger(folder: str, shards: int) -> Callable:
 
     def finish(kind: str, shard: int, parts: list) -> Iterator[pa.RecordBatch]:
         keys, counts = _sum_by_key(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-        _store(folder, kind, shard, keys=keys, counts=counts.astype(np.uint32))
+        _store(folder, kind, shard, keys=keys, counts=counts.astype(np.int64))
         few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         totals = np.array([len(keys), counts.sum(), *few], dtype=np.uint64)
         yield _record([(f"{kind}-totals", shard, totals.tobytes())])
@@ -267,7 +267,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``docs`` (doc_id, held_out, text); perplexity is 10 ** (-score / n_tokens)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = np.log10(model.tokens + 1) + np.log10(model.vocabulary + 1)
+        base = np.log10(model.tokens + model.vocabulary + 1)
         for batch in batches:
             columns = [[], [], [], []]
             for _, _, data, offsets in text_blocks(batch.column("text"), SCORE_BYTES):
@@ -293,7 +293,7 @@ def score_documents(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> Data
 
     Folds go by the CRC-32 of doc_id; a null doc_id is not held out.  Null and
     empty texts consist of their end alone.  ``base_score`` is the log10
-    probability under smoothed single words, ``score`` the model's.  Words are
+    probability under single words with add-one smoothing, ``score`` the model's.  Words are
     separated by white space and A-Z is lower-cased.  If nothing is left to
     train on, every token has probability 1.
     """

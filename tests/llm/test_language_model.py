@@ -21,7 +21,7 @@ def test_counts_and_base_score(spark, small_dir):
     total, vocabulary = sum(counts.values()), len(counts)
     expected = sorted(
         (r.doc_id, held[r.doc_id], len(ws := words(r.text)), sum(w in counts for w in ws), total,
-         round(sum(math.log10((counts[w] + 1) / ((total + 1) * (vocabulary + 1))) for w in ws), 6)) for r in rows)
+         round(sum(math.log10((counts[w] + 1) / (total + vocabulary + 1)) for w in ws), 6)) for r in rows)
     found = score_documents(docs).collect()
     assert sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
     # The model beats plain word counts on text that it has not seen.
