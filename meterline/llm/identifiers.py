@@ -14,6 +14,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,7 @@ def find_spans(text: str) -> list[Span]:
                 found.append((start, 0, m.end()))
                 done = m.end()
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12 and 12 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):
                 found.append((m.start(), 2, m.end()))
@@ -130,14 +131,35 @@ def find_disguised(text: str, known: list[Span]) -> list[Span]:
         start, stop, copied = sources[k]
         return start + at - begins[k] + end if copied else stop if end else start
 
+    # By start of the known ones: how far those up to there reach.
+    starts, reach = [s for s, _, _ in known], list(accumulate((e for _, _, e in known), max))
     found = []
     for start, kind, end in find_spans(rewritten):
         start, end = source(start, False), source(end - 1, True)
-        if not any(s <= start and end <= e for s, _, e in known):
+        before = bisect_right(starts, start)
+        if not before or reach[before - 1] < end:
             found.append((start, kind, end))
     return found
 
 
+def find_all(text: str | None) -> list[tuple[int, int, int, bool]]:
+    """Identifiers as (start, kind's place in KINDS, end, disguised), sorted."""
+    text = text or ""
+    known = find_spans(text)
+    return sorted([(*s, False) for s in known] + [(*s, True) for s in find_disguised(text, known)])
+
+
+def mask(text: str | None) -> str | None:
+    """``text`` with each identifier replaced by its kind, as in ``[email]``; one
+    that begins inside another goes with it."""
+    parts, done = [], 0
+    for start, kind, end, _ in find_all(text):
+        if start >= done:
+            parts += text[done:start], f"[{KINDS[kind]}]"
+        done = max(done, end)
+    return "".join(parts) + text[done:] if parts else text
+
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())]))
 
 
@@ -154,12 +176,8 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("document").field("text"):
-                text = text.as_py() or ""
-                known = find_spans(text)
-                spans = [(*s, False) for s in known] + [(*s, True) for s in find_disguised(text, known)]
-                found.append([{"kind": KINDS[k], "start": s, "end": e, "disguised": d} for s, k, e, d in sorted(spans)])
+            found = [[{"kind": KINDS[k], "start": s, "end": e, "disguised": d} for s, k, e, d in find_all(text.as_py())]
+                     for text in batch.column("document").field("text")]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(found, _SPANS)], ["document", "identifiers"])
 
     document = rows.schema["document"].dataType.simpleString()
@@ -169,18 +187,24 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each identifier in ``text`` replaced by its kind, as in
-    ``[email]``; ``n_chars``, if there, is brought in line."""
-    # Pieces between the spans, each span as its kind; a span that begins inside another adds nothing.
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    mask = lambda state, s: F.struct(
-        F.when(s["start"] < state["done"], state["text"]).otherwise(
-            F.concat(state["text"], F.substring(F.col("text"), state["done"] + 1, s["start"] - state["done"]), F.lit("["), s["kind"], F.lit("]"))).alias("text"),
-        F.greatest(s["end"], state["done"]).alias("done"))
-    rest = lambda state: F.concat(state["text"], F.substring(F.col("text"), state["done"] + 1, F.length("text")))
-    out = find_identifiers(docs).withColumn("text", F.when(F.size("identifiers") > 0, F.aggregate("identifiers", start, mask, rest)).otherwise(F.col("text")))
+    ``[email]``; ``n_chars``, if there, is brought in line where the text changed.
+
+    Null and empty texts stay as they are, and so do all other columns.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([mask(text.as_py()) for text in batch.column("document").field("text")], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("document"), texts], ["document", "masked"])
+
+    out = rows.mapInArrow(replace, f"document {rows.schema['document'].dataType.simpleString()}, masked string")
+    column = lambda c: F.col("document").getField(c)
+    new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("identifiers") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+        same = F.col("masked").eqNullSafe(column("text"))
+        new["n_chars"] = F.when(same, column("n_chars")).otherwise(F.length("masked").cast(docs.schema["n_chars"].dataType))
+    return out.select(*[new.get(c, column(c)).alias(c) for c in docs.columns])
 
 
 def identifier_report(docs: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 import hashlib
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterline.llm.identifiers import KINDS, find_disguised, find_spans, identifier_report, redact
+from meterline.llm.identifiers import KINDS, find_disguised, find_spans, identifier_report, mask, redact
 
 
 def plain_regex(text):
@@ -54,6 +55,15 @@ def test_clean_text_is_left_alone(text):
     assert find_spans(text) == find_disguised(text, []) == []
 
 
+def test_long_numbers_and_many_identifiers():
+    text = "0" * 5000 + "1.2.3.4"
+    assert find_spans(text) == [(0, 1, len(text))]
+    many = "x@y.de one " * 50_000
+    began = time.monotonic()
+    assert len(find_spans(many)) == 50_000 and find_disguised(many, find_spans(many)) == [] and mask(many) == "[email] one " * 50_000
+    assert time.monotonic() - began < 20
+
+
 def test_report_and_redaction(spark):
     rows = [(1, "é a@b.de +1 (743) 555-3824", 1, 5), (2, None, None, None), (2, "", 0, 0), (3, "jane at mail dot de", 4, 19)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, identifiers int, n_chars long")
@@ -64,5 +74,6 @@ def test_report_and_redaction(spark):
     assert [r.spans for r in found[1:]] == ["", "", "email:0:19"]
     clean = redact(docs)
     assert clean.columns == docs.columns
+    assert [r.identifiers for r in clean.collect()] == [1, None, 0, 4]
     assert [(r.text, r.n_chars) for r in clean.collect()] == [("é [email] [phone]", 17), (None, None), ("", 0), ("[email]", 7)]
     assert identifier_report(docs.limit(0)).count() == 0
