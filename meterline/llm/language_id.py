@@ -71,7 +71,8 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """
     known = docs.where("text is not null and lang is not null")
     share = TRAINING_DOCUMENTS / max(1, known.count())
-    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000))
+    # 63 bits of hash, so that the share doesn't round to nothing for any number of documents.
+    sample = known.where(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("train")), 1) <= F.lit(int(min(1.0, share) * (2**63 - 1024))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
