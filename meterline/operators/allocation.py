@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
     compute_ms, hour_key, in_date_range, narrow_tags, query_source, query_tenant, queue_ms,
-    ts_in_date_range,
 )
-from meterline.operators.common import distinct_by
+from meterline.operators.common import distinct_by, on_dates
 from meterline.operators.pricing import DBUS, normalize_prices, price_usage
 
 FINISHED = "FINISHED"
@@ -78,7 +77,7 @@ def warehouse_statements(history: DataFrame, start: dt.date | None = None,
     ``query_start_hour`` and the weight ``compute_ms``.
 
     The date filter is a range on the raw ``start_time`` so it prunes row
-    groups.  ``columns`` lists the extra history columns to carry.  With
+    groups, and on ingested tables also whole days.  ``columns`` lists the extra history columns to carry.  With
     ``co_partition`` the rows are hash-partitioned by (warehouse_id,
     query_start_hour) before de-duplication: copies share those keys, so the
     distinct, the hour totals and a join on the hour all reuse that one
@@ -86,7 +85,7 @@ def warehouse_statements(history: DataFrame, start: dt.date | None = None,
     """
     h = history.where(F.col("compute.warehouse_id").isNotNull())
     if start is not None:
-        h = h.where(ts_in_date_range("start_time", start, end))
+        h = on_dates(h, "start_time", start, end)
     if finished_only:
         h = h.where(F.col("execution_status") == F.lit(FINISHED))
     keep = ["statement_id", "start_time", "total_task_duration_ms", "execution_duration_ms"]

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.functions.columns import in_date_range, ts_in_date_range
 from meterline.session import scratch_path
 
 UNIQUE_KEY = "meterline.unique_key"
+# Partition columns of stored tables that hold a timestamp's date.
+DAY_OF = {"start_time": "start_date"}
+
+
+def on_dates(df: DataFrame, ts: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows whose timestamp ``ts`` lies on a date from ``start`` to ``end``.
+
+    Where the table is partitioned by that date, other partitions are not opened."""
+    df = df.where(ts_in_date_range(ts, start, end))
+    day = DAY_OF.get(ts)
+    return df.where(in_date_range(day, start, end)) if day in df.columns else df
 
 
 def mark_unique(df: DataFrame, key: str) -> DataFrame:

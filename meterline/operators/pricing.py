@@ -99,3 +99,28 @@ def price_at_current_rate(usage: DataFrame, prices: DataFrame, currency: str | N
     j = usage.join(p, ["sku_name", "usage_unit"], "inner")
     return j.withColumn("cost", exact_cost(F.col("usage_quantity"), F.col("unit_px").cast(COST)))
 
+
+def price_changes(old: DataFrame, new: DataFrame, as_of: dt.date) -> DataFrame:
+    """Price intervals that only one of two versions of the list has.
+
+    Those of the old version bear a negative ``unit_px``, so that the sum over the
+    intervals that cover a moment is by how much the price of that moment changed.
+    """
+    px = F.coalesce(F.col("unit_px"), F.lit(0)).cast(T.DecimalType(27, 18))
+    before, after = (normalize_prices(p, as_of).withColumn("unit_px", px) for p in (old, new))
+    return after.exceptAll(before).unionByName(before.exceptAll(after).withColumn("unit_px", -F.col("unit_px")))
+
+
+def repriced_days(usage: DataFrame, changes: DataFrame) -> DataFrame:
+    """Distinct dates (``day``) on which a record of ``usage`` ends whose unit price
+    the given ``price_changes`` alter.
+
+    Usage is reduced to distinct moments per SKU before the changes are added up,
+    and only row groups within the changed intervals are read."""
+    start, end = changes.agg(F.min("price_start_time"), F.max("price_end_time")).first()
+    moments = usage.select("sku_name", "usage_unit", "usage_end_time")
+    moments = moments.where(F.col("usage_end_time").between(F.lit(start), F.lit(end))) if start else moments.where(F.lit(False))
+    covered = F.col("usage_end_time").between(F.col("price_start_time"), F.col("price_end_time"))
+    return (moments.distinct().join(changes, ["sku_name", "usage_unit"]).where(covered)
+            .groupBy("sku_name", "usage_unit", "usage_end_time").agg(F.sum("unit_px").alias("change"))
+            .where("change <> 0").select(F.to_date("usage_end_time").alias("day")).distinct())

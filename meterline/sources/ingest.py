@@ -8,11 +8,20 @@ Each load reads the raw files with the declared schema (a file with other
 column types fails instead of being coerced), sends invalid rows to a
 quarantine with a reason, keeps one row per record id (redeliveries are
 exact copies) and merges the rest into a day-partitioned table keyed by the
-record id, so a rerun over the same files leaves the same table.
+record id.
+
+A ledger beside the table names the files that it holds.  A later load reads
+only files that the ledger lacks and rewrites only the days that they touch.
+The ledger is written last, so a load that fails is repeated, and merging the
+same rows again changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,43 +57,87 @@ def split_valid(df: DataFrame, required: list[str], start: str, end: str) -> tup
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def _read_all(spark: SparkSession, source: str) -> DataFrame:
-    """The files at ``source``.  Their schemas are merged, which Spark does in
-    parallel and which fails if a column has another type in some file."""
-    return spark.read.option("mergeSchema", "true").parquet(source)
+def new_files(spark: SparkSession, source: str, target: str) -> list[str]:
+    """Files at ``source`` that the table at ``target`` was not loaded from yet.
+
+    A file is known by its path: exports add files and never rewrite one."""
+    files = [unquote(f) for f in spark.read.schema("_ string").parquet(source).inputFiles()]
+    if not table_store.path_exists(spark, _ledger(target)):
+        return files
+    listed = spark.createDataFrame([(f,) for f in files], "path string")
+    return sorted(r.path for r in listed.join(spark.read.parquet(_ledger(target)), "path", "left_anti").collect())
+
+
+def _ledger(target: str) -> str:
+    return f"{target.rstrip('/')}.files"
+
+
+def _load(spark: SparkSession, source: str, target: str, merge: Callable[[DataFrame], list[dt.date]]) -> list[dt.date]:
+    """Merge the new files' rows and enter the files in the ledger.
+
+    The files' schemas are merged, which Spark does in parallel and which fails if
+    a column has another type in some file."""
+    files = new_files(spark, source, target)
+    if not files:
+        return []
+    reader = spark.read.option("mergeSchema", "true")
+    if files != [source] and not files[0].endswith("/" + source.rstrip("/").rsplit("/", 1)[-1]):
+        reader = reader.option("basePath", source)  # keeps columns that stand in folder names
+    days = merge(reader.parquet(*files))
+    spark.createDataFrame([(f,) for f in files], "path string").coalesce(1).write.mode("append").parquet(_ledger(target))
+    return days
+
+
+def load_usage(spark: SparkSession, source: str, target: str, quarantine: str) -> list[dt.date]:
+    """Load new usage files at ``source`` into the table at ``target`` and return
+    the usage dates that they touch."""
+    def merge(rows: DataFrame) -> list[dt.date]:
+        raw = check_schema(rows, BILLING_USAGE, "billing_usage")
+        valid, invalid = split_valid(raw, USAGE_REQUIRED, "usage_start_time", "usage_end_time")
+        table_store.quarantine(invalid, quarantine)
+        unique = mark_unique(distinct_by(valid, "usage_record_id"), "usage_record_id")
+        return merge_by_key(spark, unique, target, "usage_record_id", "usage_date")
+
+    return _load(spark, source, target, merge)
+
+
+def load_statements(spark: SparkSession, source: str, target: str, quarantine: str) -> list[dt.date]:
+    """Load new query-history files at ``source`` into the table at ``target`` and
+    return the start dates that they touch."""
+    def merge(rows: DataFrame) -> list[dt.date]:
+        raw = check_schema(rows, QUERY_HISTORY, "query_history")
+        valid, invalid = split_valid(raw, HISTORY_REQUIRED, "start_time", "end_time")
+        table_store.quarantine(invalid, quarantine)
+        unique = (mark_unique(distinct_by(valid, "statement_id"), "statement_id")
+                  .withColumn("warehouse_id", F.col("compute.warehouse_id"))
+                  .withColumn("start_date", F.to_date("start_time")))
+        return merge_by_key(spark, unique, target, "statement_id", "start_date")
+
+    return _load(spark, source, target, merge)
 
 
 def ingest_billing_usage(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    """Load raw usage files at ``source`` into the usage table at ``target``,
+    """Load new raw usage files at ``source`` into the usage table at ``target``,
     partitioned by ``usage_date``.  Negative quantities, retractions and
     untagged rows are valid and kept unchanged.  Returns the table."""
-    raw = check_schema(_read_all(spark, source), BILLING_USAGE, "billing_usage")
-    valid, invalid = split_valid(raw, USAGE_REQUIRED, "usage_start_time", "usage_end_time")
-    table_store.quarantine(invalid, quarantine)
-    rows = mark_unique(distinct_by(valid, "usage_record_id"), "usage_record_id")
-    merge_by_key(spark, rows, target, "usage_record_id", "usage_date")
-    cols = [f.name for f in BILLING_USAGE.fields]
-    return spark.read.parquet(target).select(*cols)
+    load_usage(spark, source, target, quarantine)
+    return spark.read.parquet(target).select(*[f.name for f in BILLING_USAGE.fields])
 
 
 def ingest_query_history(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    """Load raw query history at ``source`` into the statement table at
+    """Load new raw query history at ``source`` into the statement table at
     ``target``, partitioned by start date, with ``warehouse_id`` lifted out of
     ``compute``.  Late deliveries are valid.  Returns the table."""
-    raw = check_schema(_read_all(spark, source), QUERY_HISTORY, "query_history")
-    valid, invalid = split_valid(raw, HISTORY_REQUIRED, "start_time", "end_time")
-    table_store.quarantine(invalid, quarantine)
-    rows = (mark_unique(distinct_by(valid, "statement_id"), "statement_id")
-            .withColumn("warehouse_id", F.col("compute.warehouse_id"))
-            .withColumn("start_date", F.to_date("start_time")))
-    merge_by_key(spark, rows, target, "statement_id", "start_date")
+    load_statements(spark, source, target, quarantine)
     return spark.read.parquet(target).select(*HISTORY_COLUMNS)
 
 
 def clean_statements(spark: SparkSession, target: str) -> DataFrame:
     """The ingested statement table with every history column, in the raw
-    layout the reports read (its key is marked unique)."""
-    return check_schema(spark.read.parquet(target), QUERY_HISTORY, "query_history")
+    layout the reports read (its key is marked unique), and its partition column
+    ``start_date``, by which readers skip days."""
+    table = spark.read.parquet(target)
+    return table.select(*check_schema(table, QUERY_HISTORY, "query_history").columns, "start_date")
 
 
 def clean_usage(spark: SparkSession, target: str) -> DataFrame:

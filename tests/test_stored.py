@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline.plans import stored
 from meterline.session import scratch_path
 from meterline.sources import ingest
-from meterline.sources.tables import Tables
+from meterline.sources.tables import SchemaMismatch, Tables
 
 
 def as_map(df):
@@ -63,7 +63,6 @@ def test_ingest_quarantines_and_reruns_identically(spark, small_dir):
 
 
 def test_ingest_rejects_a_file_with_other_types(spark):
-    from meterline.sources.tables import SchemaMismatch
     base = scratch_path(spark, "test-ingest-bad")
     spark.createDataFrame([("r1", 1.5)], "usage_record_id string, usage_quantity double") \
         .write.parquet(f"{base}/src")
@@ -139,6 +138,8 @@ def test_quarantine_and_mixed_types(spark):
     assert sorted(r.reason for r in spark.read.parquet(f"{base}/q").collect()) == ["null usage_record_id", "usage_end_time before usage_start_time"]
     wx.usage(spark, [good]).withColumn("usage_quantity", F.lit(1)).write.mode("append").parquet(f"{base}/src")
     with pytest.raises(Exception, match="(?i)merge|type"):
+        ingest.ingest_billing_usage(spark, f"{base}/src", f"{base}/fresh", f"{base}/q")
+    with pytest.raises(SchemaMismatch, match="usage_quantity"):  # only the file that came later is read
         ingest.ingest_billing_usage(spark, f"{base}/src", f"{base}/t", f"{base}/q")
 
 
@@ -147,3 +148,56 @@ def test_files_follow_the_amount_of_data(spark, t):
     stored.materialize_query_costs(t.usage, t.prices, t.history, path)
     table = spark.read.parquet(path)
     assert len(table.inputFiles()) <= table.select("query_date").distinct().count() + 8
+
+
+def test_a_later_load_reads_new_files_and_rewrites_their_days(spark):
+    import worked_example as wx
+    base = scratch_path(spark, "test-ledger")
+    src, target = f"{base}/src dir", f"{base}/t"
+    day = dt.date(2024, 1, 12)
+    first = [wx.query_row("q1", wx.ts(10, 5), "FINISHED", "A", "p1", 6, 1), wx.query_row("q2", wx.ts(9, 0, day), "FINISHED", "A", "p1", 6, 1)]
+    wx.history(spark, first).coalesce(1).write.parquet(src)
+    assert ingest.load_statements(spark, src, target, f"{base}/q") == [wx.DAY, day]
+    before = set(spark.read.parquet(target).inputFiles())
+    assert ingest.load_statements(spark, src, target, f"{base}/q") == [] and ingest.new_files(spark, src, target) == []
+    wx.history(spark, [first[0], wx.query_row("q3", wx.ts(11, 0), "FAILED", None, "p1", 6, 1)]).coalesce(1).write.mode("append").parquet(src)
+    assert len(ingest.new_files(spark, src, target)) == 1
+    assert ingest.load_statements(spark, src, target, f"{base}/q") == [wx.DAY]
+    table = ingest.clean_statements(spark, target)
+    assert sorted(r.statement_id for r in table.collect()) == ["q1", "q2", "q3"]
+    kept = before & set(table.inputFiles())
+    assert len(kept) == 1 and f"start_date={day}" in kept.pop()
+
+
+def test_date_ranges_skip_day_partitions(spark, small_dir, t):
+    from meterline.operators.allocation import warehouse_statements
+    base = scratch_path(spark, "test-pruning")
+    ingest.load_statements(spark, f"{small_dir}/query_history.parquet", f"{base}/h", f"{base}/q")
+    day = dt.date(2025, 2, 3)
+    found = warehouse_statements(ingest.clean_statements(spark, f"{base}/h"), day, day)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(start_date" in plan and "start_date" not in found.columns
+    assert found.count() == warehouse_statements(t.history, day, day).count() > 0
+
+
+def test_a_price_change_recomputes_its_days_only(spark):
+    import worked_example as wx
+    base = scratch_path(spark, "test-reprice")
+    later, change = dt.date(2024, 1, 20), dt.datetime(2024, 1, 15)
+    usage = wx.usage(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1"),
+                             wx.usage_row("u2", "SQL", "wh-1", 10, 8, "A", "p1", end=wx.ts(10, 0, later), usage_date=later),
+                             # Billed on a day without statements, and not billed to a warehouse.
+                             wx.usage_row("u3", "SQL", "wh-1", 10, 8, "A", "p1", end=wx.ts(10, 0, dt.date(2024, 1, 22)), usage_date=dt.date(2024, 1, 22)),
+                             wx.usage_row("u4", "JOBS", None, 10, 8, "A", "p1", end=wx.ts(10, 0, dt.date(2024, 1, 25)), usage_date=dt.date(2024, 1, 25))])
+    history = wx.history(spark, [wx.query_row("q1", wx.ts(10, 5), "FINISHED", "A", "p1", 6, 1), wx.query_row("q2", wx.ts(10, 5, later), "FINISHED", "A", "p1", 6, 1)])
+    old = wx.prices(spark)
+    new = wx.prices(spark, [wx.price_row("SQL_PRO", "USD", dt.datetime(2023, 1, 1), change, "0.50"), wx.price_row("SQL_PRO", "USD", change, None, "0.75"),
+                            wx.price_row("JOBS_STANDARD", "USD", dt.datetime(2023, 1, 1), None, "0.30")])
+    stored.materialize_query_costs(usage, old, history, f"{base}/t", wx.WINDOW)
+    before = set(spark.read.parquet(f"{base}/t").inputFiles())
+    report = stored.reprice_query_costs(usage, old, new, history, f"{base}/t", wx.WINDOW)
+    assert sorted(tuple(r) for r in report.collect()) == [(later, 1, 4.0, 6.0), (dt.date(2024, 1, 22), 0, 0.0, 0.0)]
+    assert len(before & set(spark.read.parquet(f"{base}/t").inputFiles())) == 1
+    full = stored.materialize_query_costs(usage, new, history, f"{base}/full", wx.WINDOW)
+    assert_same(as_map(stored.read_query_costs(spark, f"{base}/t")), as_map(full))
+    assert stored.reprice_query_costs(usage, new, new, history, f"{base}/t", wx.WINDOW).count() == 0
