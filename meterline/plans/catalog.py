@@ -6,7 +6,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import checks, insights, reports, stages, stored, tenancy
+from meterline.plans import checks, dashboard, insights, invoices, reports, stages, stored, tenancy
 from meterline.window import ReportWindow
 
 JOBS = {
@@ -21,6 +21,8 @@ JOBS = {
     "serverless_vs_classic": reports.serverless_vs_classic_job,
     "tenant_hour_allocation": reports.tenant_hour_allocation_job,
     "query_statement_detail": reports.query_statement_detail_job,
+    "dashboard_refresh": dashboard.dashboard_refresh_job,
+    "tenant_invoices": invoices.tenant_invoices_job,
     # stages and diagnostics
     "normalized_prices": stages.normalized_prices_job,
     "priced_usage": stages.priced_usage_job,
@@ -40,9 +42,11 @@ JOBS = {
     "spend_by_day_and_sku": insights.spend_by_day_and_sku_job,
     "spend_moving_average": insights.spend_moving_average_job,
     "spend_forecast": insights.spend_forecast_job,
+    "spend_spikes": insights.spend_spikes_job,
     "tagged_vs_untagged": insights.tagged_vs_untagged_job,
     "workspace_segmentation": insights.workspace_segmentation_job,
     "warehouse_query_stats": insights.warehouse_query_stats_job,
+    "warehouse_peak_concurrency": insights.warehouse_peak_concurrency_job,
     "warehouse_sizing_flags": insights.warehouse_sizing_flags_job,
     "warehouse_duration_quantiles_approx": insights.warehouse_duration_quantiles_approx_job,
     "approx_distinct_principals_per_tenant": insights.approx_distinct_principals_per_tenant_job,
@@ -70,6 +74,8 @@ JOBS = {
     # tenancy
     "resolve_tenants": tenancy.resolve_tenants_job,
     "resolve_tenants_as_of_usage_date": tenancy.resolve_tenants_as_of_usage_date_job,
+    "resolved_tenant_spend": tenancy.resolved_tenant_spend_job,
+    "suggest_principal_mappings": tenancy.suggest_principal_mappings_job,
     "list_active_mappings": tenancy.list_active_mappings_job,
     "mapping_overlaps": tenancy.mapping_overlaps_job,
     "mapping_name_mismatches": tenancy.mapping_name_mismatches_job,
@@ -93,6 +99,7 @@ REPORTS = {
     "untagged_spend": reports.untagged_spend,
     "serverless_vs_classic": reports.serverless_vs_classic,
     "query_statement_detail": reports.query_statement_detail,
+    "dashboard_refresh": dashboard.dashboard_refresh,
 }
 _GIVEN = ("usage", "prices", "history", "warehouses", "window", "mapping", "costs", "extra_columns")
 

@@ -18,7 +18,7 @@ from meterline.operators.allocation import (
 from meterline.operators.common import distinct_by
 from meterline.operators.pricing import DBUS
 from meterline.operators.ranking import rank_groups
-from meterline.operators.stats import daily_spine, exact_percentiles, hour_runs
+from meterline.operators.stats import daily_spine, histogram_percentiles, hour_runs, peak_concurrency, value_histogram
 from meterline.operators.tenants import active_mappings
 from meterline.plans.reports import cost_per_query, load_tables, priced_usage_in_range
 from meterline.window import DEFAULT_WINDOW, ReportWindow
@@ -77,6 +77,25 @@ def spend_forecast(usage: DataFrame, prices: DataFrame, window: ReportWindow = D
                        F.greatest(F.col("a") + F.col("b") * tf, F.lit(0.0)).alias("forecast_cost"))
 
 
+def spend_spikes(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
+                 days: int = 28, deviations: float = 3.0, least_usd: float = 1.0) -> DataFrame:
+    """Days on which a workspace's spend on a product exceeds the mean of the
+    ``days`` days before by more than ``deviations`` sample standard deviations and
+    by more than ``least_usd``.
+
+    Days without usage count as 0, and a day with fewer days before it in the range
+    isn't judged.  Earlier spikes stay in later baselines.  The window holds one
+    row per day of the range."""
+    series = ["workspace_id", "billing_origin_product"]
+    before = Window.partitionBy(*series).orderBy("usage_date").rowsBetween(-days, -1)
+    judged = daily_spend(usage, prices, window, series).select(
+        "usage_date", *series, F.col("daily_cost").alias("cost_usd"), F.avg("daily_cost").over(before).alias("baseline_usd"),
+        F.stddev_samp("daily_cost").over(before).alias("_deviation")).where(F.col("usage_date") >= date_lit(window.start + dt.timedelta(days=days)))
+    excess = F.col("cost_usd") - F.col("baseline_usd")
+    return (judged.withColumn("excess_usd", excess).where((excess > deviations * F.col("_deviation")) & (excess > least_usd))
+            .drop("_deviation"))
+
+
 def tagged_vs_untagged(usage: DataFrame, prices: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
                        grain: str = "Month") -> DataFrame:
     """Tagged and untagged spend per period, with the tagged share."""
@@ -112,20 +131,24 @@ def warehouse_query_stats(usage: DataFrame, prices: DataFrame, history: DataFram
                           window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per warehouse with cost or statements: cost, statement count, failure
     and cache-hit rates, exact median and 95th percentile duration, queue
-    time and spill.  Percentiles are computed over distinct-value counts."""
+    time and spill.  History is read once, into a histogram of durations that
+    carries the other sums along."""
     cost = (priced_warehouse_usage(usage, prices, window.as_of, window.start, window.end)
             .groupBy("warehouse_id").agg(F.sum("cost").alias("_cost")))
     stmts = warehouse_statements(history, window.start, window.end,
                                  columns=["execution_status", "from_result_cache", "total_duration_ms",
                                           "waiting_at_capacity_duration_ms", "spilled_local_bytes"])
-    stats = (stmts.groupBy("warehouse_id")
-             .agg(F.count("*").alias("query_count"),
-                  F.avg((F.col("execution_status") == "FAILED").cast("double")).alias("failed_rate"),
-                  F.avg(F.coalesce(F.col("from_result_cache"), F.lit(False)).cast("double")).alias("cache_hit_rate"),
-                  F.sum(F.coalesce("waiting_at_capacity_duration_ms", F.lit(0))).alias("total_queue_ms"),
-                  F.sum("spilled_local_bytes").alias("spilled_bytes")))
-    pcts = exact_percentiles(stmts, "warehouse_id", "total_duration_ms",
-                             {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95})
+    failed, queued = F.col("execution_status") == "FAILED", F.coalesce("waiting_at_capacity_duration_ms", F.lit(0))
+    histogram = value_histogram(stmts, "warehouse_id", "total_duration_ms", {
+        "_failed": failed.cast("long"), "_known": failed.isNotNull().cast("long"),
+        "_cached": F.coalesce(F.col("from_result_cache"), F.lit(False)).cast("long"),
+        "_queue": queued, "_spill": F.col("spilled_local_bytes")})
+    stats = (histogram.groupBy("warehouse_id")
+             .agg(F.sum("_c").alias("query_count"),
+                  F.try_divide(F.sum("_failed"), F.sum("_known")).alias("failed_rate"),
+                  F.try_divide(F.sum("_cached"), F.sum("_c")).alias("cache_hit_rate"),
+                  F.sum("_queue").alias("total_queue_ms"), F.sum("_spill").alias("spilled_bytes")))
+    pcts = histogram_percentiles(histogram, "warehouse_id", "total_duration_ms", {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95})
     stats = stats.join(pcts, "warehouse_id", "left")
     j = cost.join(stats, "warehouse_id", "full")
     return j.select(
@@ -137,6 +160,15 @@ def warehouse_query_stats(usage: DataFrame, prices: DataFrame, history: DataFram
         F.coalesce("spilled_bytes", F.lit(0)).cast("bigint").alias("spilled_bytes"))
 
 
+def warehouse_peak_concurrency(history: DataFrame) -> DataFrame:
+    """Most statements in progress at once on each warehouse and day, when that was
+    first so, and how many were in progress that day.  Time in the queue counts."""
+    stmts = distinct_by(history.where(F.col("compute.warehouse_id").isNotNull())
+                        .select("statement_id", F.col("compute.warehouse_id").alias("warehouse_id"), "start_time", "end_time"), "statement_id")
+    return peak_concurrency(stmts, "warehouse_id", "start_time", "end_time").select(
+        "warehouse_id", "day", F.col("peak").alias("peak_statements"), "peak_at", F.col("touching").alias("statements"))
+
+
 def billed_and_active_hours(usage: DataFrame, history: DataFrame, window: ReportWindow) -> DataFrame:
     """Per billed warehouse: distinct billed end hours and distinct start hours
     of finished statements (0 when none)."""
@@ -450,6 +482,17 @@ def spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend_forecast(t.usage, t.prices)
 
 
+def spend_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of unusually high spend per workspace and product."""
+    t = load_tables(spark, tables_dir)
+    return spend_spikes(t.usage, t.prices)
+
+
+def warehouse_peak_concurrency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak number of statements in progress per warehouse and day."""
+    return warehouse_peak_concurrency(load_tables(spark, tables_dir).history)
+
+
 def tagged_vs_untagged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly tagged and untagged spend."""
     t = load_tables(spark, tables_dir)

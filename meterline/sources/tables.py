@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from meterline.session import scratch_path
 from meterline.sources.schemas import DECLARED
 
 
@@ -56,6 +57,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return check_schema(df, declared, name) if declared is not None else df
 
 
+# Tables that the catalog keeps partitioned, and by what.
+CATALOG_PARTITIONS = {"billing_usage": "usage_date"}
+
+
+def store_in_catalog(spark: SparkSession, folder: str, names: list[str], schema: str | None = None) -> str:
+    """Copy tables of ``folder`` into a catalog schema, which is created if it is
+    missing, and return its name.  A new schema's files lie in the shared scratch
+    folder if no ``schema`` is given; a table that exists already is an error."""
+    if schema is None:
+        path = scratch_path(spark, "catalog")
+        schema = "meterline_" + path.rsplit("-", 1)[-1]
+        spark.sql(f"create schema {schema} location '{path}'")
+    else:
+        spark.sql(f"create schema if not exists {schema}")
+    for name in names:
+        rows, day = read_table(spark, folder, name), CATALOG_PARTITIONS.get(name)
+        if day:
+            rows.hint("rebalance", day).write.partitionBy(day).saveAsTable(f"{schema}.{name}")
+        else:
+            rows.write.saveAsTable(f"{schema}.{name}")
+    return schema
+
+
 class Tables:
     """Lazy accessors for the seven input tables of one dataset folder."""
 

@@ -54,3 +54,30 @@ def test_hour_runs(spark):
     df = spark.createDataFrame([("w", x) for x in h], "w string, h timestamp")
     starts = sorted({r.run_start.hour for r in hour_runs(df, "w", "h").collect()})
     assert starts == [1, 5, 9]
+
+
+def test_peak_concurrency_matches_brute_force(spark):
+    import datetime as dt
+    from collections import defaultdict
+    from meterline.operators.stats import peak_concurrency
+    rng, zero = random.Random(11), dt.datetime(2025, 1, 1)
+    at = lambda minutes: zero + dt.timedelta(minutes=minutes)
+    # One warehouse has most of the statements; many start, end and meet on full hours or at midnight.
+    rows = []
+    for i in range(1500):
+        start = rng.choice([rng.randint(0, 4000), 60 * rng.randint(0, 70), 1440 * rng.randint(0, 2)])
+        rows.append((rng.choice("aaaaab"), at(start), at(start + rng.choice([-5, 0, 1, 30, 60, 1440, 4000, rng.randint(0, 200)]))))
+    rows.append(("c", at(100), at(100 + 5 * 1440)))
+    expected = {}
+    opened, moments = defaultdict(int), defaultdict(set)
+    for g, s, e in rows:
+        day = dt.datetime(s.year, s.month, s.day)
+        while day < e and e > s:
+            opened[g, day.date()] += 1
+            moments[g, day.date()].add(max(s, day))
+            day += dt.timedelta(days=1)
+    for (g, day), starts in moments.items():
+        level, first = min((-sum(h == g and s <= m < e for h, s, e in rows), m) for m in starts)
+        expected[g, day] = (-level, first, opened[g, day])
+    found = peak_concurrency(spark.createDataFrame(rows, "g string, s timestamp, e timestamp").repartition(5), "g", "s", "e").collect()
+    assert {(r.g, r.day): (r.peak, r.peak_at, r.touching) for r in found} == expected and len(found) == len(expected)
