@@ -20,7 +20,7 @@ from meterline.functions.columns import (
     compute_ms, hour_key, in_date_range, narrow_tags, query_source, query_tenant, queue_ms,
 )
 from meterline.operators.common import distinct_by, on_dates
-from meterline.operators.pricing import DBUS, normalize_prices, price_usage
+from meterline.operators.pricing import DBUS, PRICE_COLUMNS, is_priced, normalize_prices, price_usage
 
 FINISHED = "FINISHED"
 
@@ -38,14 +38,17 @@ def priced_warehouse_usage(usage: DataFrame, prices: DataFrame, as_of: dt.date,
     """Distinct SQL warehouse usage records in the date range, priced in USD.
 
     Filters run before the de-duplication shuffle and reach the Parquet
-    scan; only the columns pools need are carried.
+    scan; only the columns pools need are carried.  Usage that was stored with its
+    price is neither de-duplicated nor priced again.
     """
     u = sql_warehouse_usage(usage)
     if start is not None:
         u = u.where(in_date_range("usage_date", start, end))
-    u = u.select("usage_record_id", "warehouse_id", "workspace_id", "sku_name", "usage_unit",
-                 "usage_quantity", "usage_start_time", "usage_end_time", "usage_date")
-    u = distinct_by(u, "usage_record_id")
+    keep = ["usage_record_id", "warehouse_id", "workspace_id", "sku_name", "usage_unit",
+            "usage_quantity", "usage_start_time", "usage_end_time", "usage_date"]
+    if is_priced(usage):
+        return u.select(*keep, *PRICE_COLUMNS)
+    u = distinct_by(u.select(*keep), "usage_record_id")
     return price_usage(u, normalize_prices(prices, as_of), bounds=bounds)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,15 @@ def current_prices(prices: DataFrame, currency: str | None = None) -> DataFrame:
     return p.select("sku_name", "usage_unit", _effective_price(prices).alias("unit_px"))
 
 
+# Columns that pricing adds.
+PRICE_COLUMNS = ["price_start_time", "unit_px", "is_priced", "cost"]
+
+
+def is_priced(usage: DataFrame) -> bool:
+    """True for usage that was stored with its price, one row per record and matching interval."""
+    return set(PRICE_COLUMNS) <= set(usage.columns)
+
+
 def price_usage(usage: DataFrame, prices: DataFrame, bounds: str = "closed") -> DataFrame:
     """Left interval join of usage to normalized prices on SKU and unit.
 
@@ -100,27 +109,33 @@ def price_at_current_rate(usage: DataFrame, prices: DataFrame, currency: str | N
     return j.withColumn("cost", exact_cost(F.col("usage_quantity"), F.col("unit_px").cast(COST)))
 
 
-def price_changes(old: DataFrame, new: DataFrame, as_of: dt.date) -> DataFrame:
-    """Price intervals that only one of two versions of the list has.
+def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Periods in which the unit price differs between two normalized price lists:
+    sku_name, usage_unit, changed_from, changed_to (both inclusive), change.
 
-    Those of the old version bear a negative ``unit_px``, so that the sum over the
-    intervals that cover a moment is by how much the price of that moment changed.
+    Where intervals overlap, their prices add up, as they do in ``price_usage``.
+    Each interval adds its price when it begins and takes it back one microsecond
+    after it ends, with the opposite sign for the older list; the running sum is by
+    how much the price changed.  The window holds the intervals of one SKU.
     """
     px = F.coalesce(F.col("unit_px"), F.lit(0)).cast(T.DecimalType(27, 18))
-    before, after = (normalize_prices(p, as_of).withColumn("unit_px", px) for p in (old, new))
-    return after.exceptAll(before).unionByName(before.exceptAll(after).withColumn("unit_px", -F.col("unit_px")))
-
-
-def repriced_days(usage: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct dates (``day``) on which a record of ``usage`` ends whose unit price
-    the given ``price_changes`` alter.
-
-    Usage is reduced to distinct moments per SKU before the changes are added up,
-    and only row groups within the changed intervals are read."""
-    start, end = changes.agg(F.min("price_start_time"), F.max("price_end_time")).first()
-    moments = usage.select("sku_name", "usage_unit", "usage_end_time")
-    moments = moments.where(F.col("usage_end_time").between(F.lit(start), F.lit(end))) if start else moments.where(F.lit(False))
-    covered = F.col("usage_end_time").between(F.col("price_start_time"), F.col("price_end_time"))
-    return (moments.distinct().join(changes, ["sku_name", "usage_unit"]).where(covered)
-            .groupBy("sku_name", "usage_unit", "usage_end_time").agg(F.sum("unit_px").alias("change"))
-            .where("change <> 0").select(F.to_date("usage_end_time").alias("day")).distinct())
+    tick = F.expr("INTERVAL 0.000001 SECOND")
+    step = lambda at, change: F.struct(at.alias("at"), change.cast(T.DecimalType(27, 18)).alias("px"))
+    steps = lambda prices, px: prices.where("price_end_time >= price_start_time").select(
+        "sku_name", "usage_unit", F.explode(F.array(step(F.col("price_start_time"), px), step(F.col("price_end_time") + tick, -px))).alias("s"))
+    own = Window.partitionBy("sku_name", "usage_unit").orderBy("changed_from")
+    return (steps(after, px).unionByName(steps(before, -px))
+            .groupBy("sku_name", "usage_unit", F.col("s.at").alias("changed_from")).agg(F.sum("s.px").alias("px"))
+            .select("sku_name", "usage_unit", "changed_from", (F.lead("changed_from").over(own) - tick).alias("changed_to"), F.sum("px").over(own).alias("change"))
+            .where("change <> 0"))
+
+
+def repriced_days(usage: DataFrame, changes: DataFrame, day: Column) -> list[dt.date]:
+    """The distinct ``day`` values of usage records whose unit price the given
+    ``price_changes`` alter; row groups outside the changed periods are not read."""
+    first, last = changes.agg(F.min("changed_from"), F.max("changed_to")).first()
+    if first is None:
+        return []
+    end = F.col("usage_end_time")
+    hit = usage.where(end.between(F.lit(first), F.lit(last))).join(changes, ["sku_name", "usage_unit"]).where(end.between(F.col("changed_from"), F.col("changed_to")))
+    return sorted(r[0] for r in hit.select(day).distinct().collect())

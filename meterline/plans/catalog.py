@@ -6,7 +6,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import checks, dashboard, insights, invoices, reports, stages, stored, tenancy
+from meterline.plans import checks, daily_run, dashboard, insights, invoices, reports, stages, stored, tenancy
 from meterline.window import ReportWindow
 
 JOBS = {
@@ -87,7 +87,7 @@ JOBS = {
     "materialize_query_costs": stored.materialize_query_costs_job,
     "upsert_query_costs": stored.upsert_query_costs_job,
     "refresh_query_costs": stored.refresh_query_costs_job,
-    "chargeback_daily_run": stored.chargeback_daily_run_job,
+    "chargeback_daily_run": daily_run.chargeback_daily_run_job,
 }
 
 # Reports that take a date range and options of their own.

@@ -24,7 +24,7 @@ from meterline.operators.common import distinct_by, materialize
 from meterline.operators.ranking import (
     data_bar, min_max_bounds, parse_top_n, rank_groups, scaled_pct, top_n_with_other,
 )
-from meterline.operators.pricing import DBUS, normalize_prices, price_usage
+from meterline.operators.pricing import DBUS, PRICE_COLUMNS, is_priced, normalize_prices, price_usage
 from meterline.operators.tenants import map_statement_principals
 from meterline.operators.rollups import rollup_allocations, share_of_period
 from meterline.operators.warehouses import (
@@ -39,13 +39,17 @@ OTHER_TENANTS = "Other (not top-N)"
 
 def priced_usage_in_range(usage: DataFrame, prices: DataFrame, window: ReportWindow,
                           columns: list[str], bounds: str = "closed") -> DataFrame:
-    """Distinct usage records of every product in the range, priced in USD."""
+    """Distinct usage records of every product in the range, priced in USD.
+
+    Usage that was stored with its price is neither de-duplicated nor priced again."""
     keep = ["usage_record_id", "sku_name", "usage_unit", "usage_quantity", "usage_end_time",
             "usage_date"]
     keep += [c for c in columns if c not in keep]
     cols = [narrow_tags(c).alias(c) if c == "custom_tags" else F.col(c) for c in keep]
-    u = usage.where(in_date_range("usage_date", window.start, window.end)).select(*cols)
-    u = distinct_by(u, "usage_record_id")
+    u = usage.where(in_date_range("usage_date", window.start, window.end))
+    if is_priced(usage):
+        return u.select(*cols, *PRICE_COLUMNS)
+    u = distinct_by(u.select(*cols), "usage_record_id")
     return price_usage(u, normalize_prices(prices, window.as_of), bounds=bounds)
 
 

@@ -10,10 +10,14 @@ quarantine with a reason, keeps one row per record id (redeliveries are
 exact copies) and merges the rest into a day-partitioned table keyed by the
 record id.
 
-A ledger beside the table names the files that it holds.  A later load reads
-only files that the ledger lacks and rewrites only the days that they touch.
-The ledger is written last, so a load that fails is repeated, and merging the
-same rows again changes nothing.
+A ledger beside the table names the files that it holds and the days that they
+touched.  A later load reads only files that the ledger lacks and rewrites only
+their days.  The ledger is written last, so a load that fails is repeated, and
+merging the same rows again changes nothing.
+
+Tables derived from an ingested one keep a ledger of what they took over.  The
+difference names the days that they still have to recompute, also when an
+earlier run ended in between.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.common import distinct_by, mark_unique
+from meterline.operators.common import distinct_by, mark_unique, materialize
 from meterline.sources import table_store
 from meterline.sources.schemas import BILLING_USAGE, QUERY_HISTORY
 from meterline.sources.table_store import merge_by_key
@@ -84,10 +88,28 @@ def _load(spark: SparkSession, source: str, target: str, merge: Callable[[DataFr
     if files != [source] and not files[0].endswith("/" + source.rstrip("/").rsplit("/", 1)[-1]):
         reader = reader.option("basePath", source)  # keeps columns that stand in folder names
     days = merge(reader.parquet(*files))
-    spark.createDataFrame([(f,) for f in files], "path string").coalesce(1).write.mode("append").parquet(_ledger(target))
+    spark.createDataFrame([(f, days) for f in files], "path string, days array<date>").coalesce(1).write.mode("append").parquet(_ledger(target))
     return days
 
 
+class Pending:
+    """Days of the ingested table at ``target`` that the table ``derived`` has not taken over."""
+
+    def __init__(self, spark: SparkSession, target: str, derived: str):
+        self.ledger = f"{derived.rstrip('/')}.from-{target.rstrip('/').rsplit('/', 1)[-1]}"
+        new = spark.read.parquet(_ledger(target))
+        if table_store.path_exists(spark, self.ledger):
+            new = new.join(spark.read.parquet(self.ledger), "path", "left_anti")
+        # Fixed now: files that are loaded while the derived table is recomputed stay pending.
+        self.files = materialize(new)
+        self.days = sorted(r[0] for r in self.files.select(F.explode("days")).distinct().collect())
+
+    def settle(self) -> None:
+        """Enter the files in the derived table's ledger, once it is up to date."""
+        if self.days:
+            self.files.select("path").coalesce(1).write.mode("append").parquet(self.ledger)
+
+
 def load_usage(spark: SparkSession, source: str, target: str, quarantine: str) -> list[dt.date]:
     """Load new usage files at ``source`` into the table at ``target`` and return
     the usage dates that they touch."""

@@ -148,6 +148,14 @@ def reassign_principals(mapping: DataFrame, changes: DataFrame) -> DataFrame:
     return closed.unionByName(untouched).unionByName(timeline)
 
 
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest version folder of a table under ``base``, if there is one."""
+    found, n = None, 0
+    while _exists(spark, path := os.path.join(base, f"v{n:05d}")):
+        found, n = path, n + 1
+    return found
+
+
 def write_version(df: DataFrame, base: str) -> str:
     """Write a new version folder of a table under ``base`` and return it."""
     spark = df.sparkSession
