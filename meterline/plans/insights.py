@@ -257,7 +257,8 @@ def warehouse_uptime_sessions(usage: DataFrame, prices: DataFrame, history: Data
     the number of hours holding a finished statement start."""
     pools = warehouse_hour_pools(priced_warehouse_usage(usage, prices, window.as_of,
                                                         window.start, window.end))
-    active = (warehouse_statements(history, finished_only=True)
+    # Pools are keyed by the hour in which usage ends, and that can lie after the last usage date.
+    active = (warehouse_statements(history, window.start, dt.date(9999, 12, 30), finished_only=True)
               .select("warehouse_id", F.col("query_start_hour").alias("usage_hour")).distinct()
               .withColumn("_active", F.lit(1)))
     hours = pools.join(active, ["warehouse_id", "usage_hour"], "left")
@@ -459,9 +460,11 @@ def unmapped_principal_spend(usage: DataFrame, prices: DataFrame, mapping: DataF
 
 # ---- jobs over a dataset folder ------------------------------------------
 
-def _costs(spark: SparkSession, tables_dir: str, extra=None) -> DataFrame:
+def _costs(spark: SparkSession, tables_dir: str, *columns: str, extra: list[str] | None = None) -> DataFrame:
+    """Allocated cost per statement with the given columns."""
     t = load_tables(spark, tables_dir)
-    return cost_per_query(t.usage, t.prices, t.history, DEFAULT_WINDOW, extra_columns=extra)
+    amounts = ["query_attributed_dollars_estimation", "query_attributed_dbus_estimation"]
+    return cost_per_query(t.usage, t.prices, t.history, DEFAULT_WINDOW, columns=[*columns, *amounts], extra_columns=extra)
 
 
 def spend_by_day_and_sku_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -543,7 +546,7 @@ def warehouse_uptime_sessions_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def top_costly_queries_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten costliest statements of each day."""
-    return top_costly_queries_per_day(_costs(spark, tables_dir))
+    return top_costly_queries_per_day(_costs(spark, tables_dir, "statement_id", "start_time", "tenant_key"))
 
 
 def tenant_cost_month_over_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -554,22 +557,22 @@ def tenant_cost_month_over_month_job(spark: SparkSession, tables_dir: str) -> Da
 
 def cost_by_statement_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocated cost per normalized statement text."""
-    return cost_by_statement_text(_costs(spark, tables_dir, extra=["statement_text"]))
+    return cost_by_statement_text(_costs(spark, tables_dir, "start_time", extra=["statement_text"]))
 
 
 def cost_per_principal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocated cost per executing principal."""
-    return cost_per_principal(_costs(spark, tables_dir))
+    return cost_per_principal(_costs(spark, tables_dir, "executed_by", "compute_ms"))
 
 
 def failed_query_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of failed and canceled statements per tenant and month."""
-    return failed_query_cost(_costs(spark, tables_dir))
+    return failed_query_cost(_costs(spark, tables_dir, "start_time", "execution_status", "tenant_key"))
 
 
 def cost_by_query_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocated cost per query source and day."""
-    return cost_by_query_source(_costs(spark, tables_dir))
+    return cost_by_query_source(_costs(spark, tables_dir, "start_time", "query_source_type", "query_source_id"))
 
 
 def tenant_chargeback_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:

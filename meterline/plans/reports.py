@@ -163,6 +163,12 @@ COST_PER_QUERY_COLUMNS = [
     "query_attributed_dollars_estimation", "query_attributed_dbus_estimation",
 ]
 
+# Statement columns behind those that don't come from a column of the same name.
+DERIVED_FROM = {
+    "query_source_type": ["query_source"], "query_source_id": ["query_source"],
+    "queue_ms": ["waiting_at_capacity_duration_ms"],
+}
+
 STATEMENT_COLUMNS = [
     "workspace_id", "end_time", "executed_by", "execution_status", "client_application",
     "from_result_cache", "total_duration_ms", "waiting_at_capacity_duration_ms", "read_rows",
@@ -174,7 +180,8 @@ STATEMENT_COLUMNS = [
 def cost_per_query(usage: DataFrame, prices: DataFrame, history: DataFrame,
                    window: ReportWindow = DEFAULT_WINDOW, warehouse_ids=None,
                    mapping: DataFrame | None = None, hour_from: str = "end",
-                   extra_columns: list[str] | None = None, layout: str = "skew_safe") -> DataFrame:
+                   extra_columns: list[str] | None = None, layout: str = "skew_safe",
+                   columns: list[str] | None = None) -> DataFrame:
     """Estimated dollars and DBUs of every warehouse statement, of any status,
     by its compute-time share of its start hour's pool.
 
@@ -188,20 +195,25 @@ def cost_per_query(usage: DataFrame, prices: DataFrame, history: DataFrame,
     is hot; ``'co_partitioned'`` shuffles statements once by (warehouse,
     hour) and lets de-duplication, hour totals and the join reuse it, which
     is cheaper when no single warehouse-hour dominates.
+
+    ``columns`` limits the result to some of its columns.  Only what they derive
+    from is read and shuffled, as de-duplication would keep any other column alive.
     """
+    chosen = COST_PER_QUERY_COLUMNS if columns is None else columns
+    inputs = {i for c in chosen for i in DERIVED_FROM.get(c, [c])} | {"executed_by", "query_tags"}
     if layout not in ("skew_safe", "co_partitioned"):
         raise ValueError(f"layout must be 'skew_safe' or 'co_partitioned', not {layout!r}")
     usage = usage.where(multi_select("usage_metadata.warehouse_id", warehouse_ids))
     history = history.where(multi_select("compute.warehouse_id", warehouse_ids))
     pools = _pools(usage, prices, window, hour_from=hour_from)
     stmts = warehouse_statements(history, window.start, window.end,
-                                 columns=STATEMENT_COLUMNS + list(extra_columns or []),
+                                 columns=[c for c in STATEMENT_COLUMNS if c in inputs] + list(extra_columns or []),
                                  co_partition=layout == "co_partitioned")
     out = allocate_statements(stmts, pools)
     # The tenant is attached after the split, so a statement repeated by
     # several mappings keeps its own share instead of inflating the hour.
     out = _with_tenant(out, mapping, window.as_of)
-    return out.select(*COST_PER_QUERY_COLUMNS, *(extra_columns or []))
+    return out.select(*chosen, *(extra_columns or []))
 
 
 # ---- untagged spend ------------------------------------------------------

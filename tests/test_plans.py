@@ -90,3 +90,13 @@ def test_co_partitioned_layout_shuffles_statements_once_and_agrees(spark, t):
             spark.conf.set(k, v)
     assert co_plan.count("Exchange hashpartitioning") == n_safe - 2
     assert "REPARTITION_BY_COL" in co_plan and "ReusedExchange" in co_plan
+
+
+def test_cost_insights_read_only_their_columns(spark, sf_dir):
+    from meterline.plans import insights
+    text = formatted(insights.cost_per_principal_job(spark, sf_dir))
+    scan = [b for b in text.split("\n\n") if "Scan parquet" in b and "query_history" in b][0]
+    read = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "executed_by:" in read and "total_task_duration_ms:" in read
+    for other in ("end_time", "client_application", "query_source", "total_duration_ms", "read_rows", "execution_status"):
+        assert f"{other}:" not in read.replace("total_task_duration_ms", "").replace("execution_duration_ms", ""), other
