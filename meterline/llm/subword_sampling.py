@@ -15,7 +15,9 @@ Noise depends on the row's key alone, so any task gives the same result.
 from __future__ import annotations
 
 import heapq
+import math
 import os
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,39 +30,44 @@ from pyspark.sql import functions as F
 from meterline.llm.text import hash_runs, mix, text_blocks
 
 SPACE = 0x2581  # stands for a space in pieces
-# A word longer than this is cut into parts, which are segmented one by one.
-LONGEST_WORD = 48
-LONGEST_PIECE = 16
 BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The vocabulary as sorted hashes, with ids and log-probabilities."""
+    """The vocabulary as sorted hashes, with ids and log-probabilities.
+
+    ``slots`` has the place of the first hash for each value of its leading bits, or
+    -1, and ``crowd`` is the greatest number of hashes that share these bits.
+    """
 
     keys: np.ndarray
     ids: np.ndarray
     log_probs: np.ndarray
-    maybe: np.ndarray
+    slots: np.ndarray
+    crowd: int
     byte_ids: np.ndarray
     byte_log_prob: float
+    longest: int
     texts: list[bytes]
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and log-probabilities of hashed pieces; -1 and -inf for others."""
-        ids, log_probs = np.full(len(keys), -1, dtype=np.int32), np.full(len(keys), -np.inf)
-        likely = np.flatnonzero(self.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
-        at = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
-        same = self.keys[at] == keys[likely]
-        ids[likely[same]], log_probs[likely[same]] = self.ids[at[same]], self.log_probs[at[same]]
-        return ids, log_probs
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and their ids and log-probabilities."""
+        at = self.slots[keys >> np.uint64(64 - _SLOT_BITS)]
+        which = np.flatnonzero(at >= 0)
+        at, keys = at[which], keys[which]
+        for _ in range(self.crowd - 1):
+            at += (self.keys[at] < keys) & (at < len(self.keys) - 1)
+        same = np.flatnonzero(self.keys[at] == keys)
+        at = at[same]
+        return which[same], self.ids[at], self.log_probs[at]
 
 
-def _piece_hash(codes: np.ndarray, before: np.ndarray | int, length: int) -> np.ndarray:
-    """Hash of a run that one more character, ``codes``, now begins; built from its end."""
-    return before + mix(codes.astype(np.uint64)) * np.uint64(pow(int(_BASE), length, 1 << 64))
+def _piece_hash(mixed: np.ndarray, before: np.ndarray, length: int) -> np.ndarray:
+    """Hash of a run that one more character now begins; built from its end."""
+    return before + mixed * np.uint64(pow(int(_BASE), length, 1 << 64))
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -72,37 +79,41 @@ def load_pieces(model_file: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     size = model.get_piece_size()
     usual = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    usual = [i for i in usual if len(model.id_to_piece(i)) <= LONGEST_PIECE]
     scores = np.array([model.get_score(i) for i in usual])
     ranks = np.argsort(np.argsort(-scores, kind="stable"))
     log_probs = -np.log(ranks + 2.0) if len(scores) and scores.min() <= -len(scores) / 2 else scores
     log_probs = log_probs - np.log(np.exp(log_probs).sum())
     keys = []
     for i in usual:
-        key: np.ndarray | int = np.zeros(1, dtype=np.uint64)
+        key = np.zeros(1, dtype=np.uint64)
         for length, c in enumerate(reversed(model.id_to_piece(i))):
-            key = _piece_hash(np.array([ord(c)]), key, length)
-        keys.append(mix(key)[0])
+            key = _piece_hash(mix(np.array([ord(c)], dtype=np.uint64)), key, length)
+        keys.append(key[0])
     keys = np.array(keys, dtype=np.uint64)
     order = np.argsort(keys)
-    maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
+    leading = keys[order] >> np.uint64(64 - _SLOT_BITS)
+    shared, first, count = np.unique(leading, return_index=True, return_counts=True)
+    slots = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
+    slots[shared] = first
     byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
     texts = [b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i)
              else model.id_to_piece(i).replace(chr(SPACE), " ").encode() for i in range(size)]
-    return Pieces(keys[order], np.array(usual, dtype=np.int32)[order], log_probs[order], maybe, byte_ids, -float(np.log(size)) - 4, texts)
+    return Pieces(keys[order], np.array(usual, dtype=np.int32)[order], log_probs[order], slots, int(count.max(initial=1)), byte_ids, -float(np.log(size)) - 4,
+                  max((len(model.id_to_piece(i)) for i in usual), default=1), texts)
 
 
-def _uniform(keys: np.ndarray, seed: int) -> np.ndarray:
-    """Numbers between 0 and 1 that depend on the keys only."""
-    return ((mix(keys, seed) >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1 from random bits."""
+    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
 class _Lattice:
-    """The words of a block of texts and the chances of each cut.
+    """The words of a block of texts, and the chance of each piece to be cut off.
 
     A node is a character of a distinct word, as the end of a piece; cutting
-    goes from the word's end to its start.
+    goes from the word's end to its start.  Nodes are numbered by their place in
+    the word, then by word, longest words first, so that the nodes of one place lie
+    together.  The edges of a node are the pieces that can end there, shortest first.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, pieces: Pieces):
@@ -116,142 +127,166 @@ class _Lattice:
         begins[1:] &= codes[:-1] != SPACE
         begins[at[:-1][filled]] = True
         starts = np.flatnonzero(begins)
-        place = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
-        starts = np.flatnonzero(place % LONGEST_WORD == 0)
         lengths = np.diff(np.append(starts, len(codes)))
-        #: Words by text, as in offsets; the distinct word of each, and where it begins in the block.
+        #: Words by text, as in offsets.
         self.words_at = np.searchsorted(starts, at)
-        self.starts = starts
-        _, first, self.word = np.unique(hash_runs(mix(source.astype(np.uint64)), starts) + lengths.astype(np.uint64), return_index=True, return_inverse=True)
-        lengths = lengths[first]
-        self.first_node = np.concatenate(([0], np.cumsum(lengths)))[:-1]
-        self.last_node = self.first_node + lengths - 1
-        node = np.arange(lengths.sum())
-        place = node - np.repeat(self.first_node, lengths)
-        position = np.repeat(starts[first], lengths) + place
-        self.source = source[position]
-        self._weigh(codes[position], place, pieces)
-
-    def _weigh(self, codes: np.ndarray, place: np.ndarray, pieces: Pieces) -> None:
-        nodes = len(codes)
-        self.ids = np.full((nodes, LONGEST_PIECE), -1, dtype=np.int32)
-        log_probs = np.full((nodes, LONGEST_PIECE), -np.inf)
-        key = np.zeros(nodes, dtype=np.uint64)
-        for length in range(LONGEST_PIECE):
-            inside = np.flatnonzero(place >= length)
-            if not len(inside):
-                break
-            key[inside] = _piece_hash(codes[inside - length], key[inside], length)
-            self.ids[inside, length], log_probs[inside, length] = pieces.find(mix(key[inside]))
-        unknown = np.flatnonzero(self.ids[:, 0] < 0)
-        source = self.source[unknown]
-        log_probs[unknown, 0] = pieces.byte_log_prob * (1 + (source > 0x7F) + (source > 0x7FF) + (source > 0xFFFF))
-        self.ids[unknown, 0] = np.where(source < 128, pieces.byte_ids[np.minimum(source, 127)], -1)
-        total = np.zeros(nodes)
-        order = np.argsort(place, kind="stable")
-        ends = np.cumsum(np.bincount(place)) if nodes else []
-        for reach, (first, end) in enumerate(zip([0, *ends], ends)):
-            own = order[first:end]
-            width = min(reach + 1, LONGEST_PIECE)
-            paths = log_probs[own, :width]
-            for length in range(1, min(reach, LONGEST_PIECE) + 1):
-                paths[:, length - 1] += total[own - length]
-            top = paths.max(axis=1, keepdims=True)
-            chances = np.exp(paths - top)
-            mass = chances.sum(axis=1, keepdims=True)
-            total[own] = top[:, 0] + np.log(mass[:, 0])
-            log_probs[own, :width] = chances / mass
-        log_probs[np.isneginf(log_probs)] = 0
-        self.chances = log_probs
-        self.sums = np.cumsum(log_probs, axis=1)
-        self.choices = (log_probs > 0).sum(axis=1)
-
-    def draw(self, keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut all words at random: (word in the block, node, length) of each
-        piece, by word, from its end to its start."""
-        words = np.arange(len(self.word))
-        node, start = self.last_node[self.word], self.first_node[self.word]
-        found = []
-        step = 0
+        _, first, word = np.unique(hash_runs(mix(source.astype(np.uint64)), starts) + lengths.astype(np.uint64), return_index=True, return_inverse=True)
+        by_length = np.argsort(-lengths[first], kind="stable")
+        place_of = np.empty_like(by_length)
+        place_of[by_length] = np.arange(len(by_length))
+        word, starts, lengths = place_of[word], starts[first[by_length]], lengths[first[by_length]]
+        reach = int(lengths[0]) if len(lengths) else 0
+        counts = np.searchsorted(-lengths, -np.arange(reach), side="left")  # words that are longer than each place
+        self.offset = np.concatenate(([0], np.cumsum(counts)))
+        #: For each word of the texts, the node at its end.
+        self.last = self.offset[lengths - 1][word] + word if len(word) else word
+        # The distinct words one after another, and each character's word, place and node.
+        column = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(len(column)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        position = starts[column] + place
+        self._find_edges(codes[position], source[position], place, column, pieces)
+        self._weigh()
+
+    def _find_edges(self, codes: np.ndarray, source: np.ndarray, place: np.ndarray, column: np.ndarray, pieces: Pieces) -> None:
+        nodes, mixed = len(place), mix(codes.astype(np.uint64))
+        node_of = self.offset[place] + column
+        key, inside, found = np.zeros(nodes, dtype=np.uint64), np.arange(nodes), []
+        for length in range(min(pieces.longest, len(self.offset) - 1)):
+            key[length:] = _piece_hash(mixed[: nodes - length], key[length:], length)
+            inside = inside[place[inside] >= length]
+            which, ids, log_probs = pieces.find(key[inside])
+            at = inside[which]
+            rest = self.offset[place[at] - length - 1] + column[at]
+            found.append((node_of[at], ids, log_probs, np.where(place[at] > length, rest, nodes)))
+            if length == 0:  # characters without a piece are written as bytes
+                alone = np.ones(nodes, dtype=bool)
+                alone[at] = False
+                at = np.flatnonzero(alone)
+                c = source[at]
+                rest = self.offset[place[at] - 1] + column[at]
+                found.append((node_of[at], np.where(c < 128, pieces.byte_ids[np.minimum(c, 127)], -1 - c.astype(np.int64)),
+                              pieces.byte_log_prob * (1.0 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)), np.where(place[at] > 0, rest, nodes)))
+        count = np.zeros(nodes, dtype=np.int64)
+        for node, *_ in found:
+            count[node] += 1
+        #: Where each node's edges begin.
+        self.first = np.concatenate(([0], np.cumsum(count)))
+        edges, free = int(self.first[-1]), self.first[:-1].copy()
+        #: Piece of each edge, or -1 less the character that is written as bytes; the node that remains, or the number of nodes at the word's start.
+        self.ids, self.log, self.rest = np.empty(edges, dtype=np.int64), np.empty(edges), np.empty(edges, dtype=np.int64)
+        for node, ids, log_probs, rest in found:
+            at = free[node]
+            self.ids[at], self.log[at], self.rest[at] = ids, log_probs, rest
+            free[node] += 1
+        self.node = np.repeat(np.arange(nodes), count)
+
+    def _weigh(self) -> None:
+        """Turn log-probabilities of pieces into those of cutting them off, given what remains."""
+        total = np.zeros(len(self.first))
+        for first, end in zip(self.offset[:-1], self.offset[1:], strict=True):
+            own = slice(self.first[first], self.first[end])
+            total[first:end] = np.logaddexp.reduceat(self.log[own] + total[self.rest[own]], self.first[first:end] - self.first[first])
+        self.log += total[self.rest] - total[self.node]
+        self.chance = np.exp(self.log)
+        several = np.diff(self.first) > 1
+        left = np.where(several[self.node], 1 - self.chance, 0)
+        #: Log-probability of any other piece at the same node.
+        self.other = np.log(left, out=np.full(len(left), -np.inf), where=left > 1e-15)
+        self.sums, count = self.chance.copy(), np.diff(self.first)
+        for k in range(1, int(count.max(initial=0))):
+            at = self.first[:-1][count > k] + k
+            self.sums[at] += self.sums[at - 1]
+
+    def draw(self, keys: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut all words at random: edges and noisy log-probabilities of the
+        alternatives to each, by word, from its end to its start; and where each
+        word's begin."""
+        words, node, found = np.arange(len(self.last)), self.last, []
+        count = np.zeros(len(words), dtype=np.int64)
         while len(words):
-            sums = self.sums[node]
-            limit = _uniform(keys[words] + np.uint64(step), seed) * sums[:, -1]
-            length = (sums <= limit[:, None]).sum(axis=1) + 1
-            found.append((words, node, length))
-            node = node - length
-            going = node >= start[words]
+            bits = mix(keys[words] + np.uint64(len(found)), turn)
+            edge, stop, u = self.first[node], self.first[node + 1] - 1, _uniform(bits)
+            more = np.flatnonzero((self.sums[edge] <= u) & (edge < stop))
+            while len(more):
+                edge[more] += 1
+                more = more[(self.sums[edge[more]] <= u[more]) & (edge[more] < stop[more])]
+            found.append((words, edge, self.other[edge] - np.log(-np.log(_uniform(bits * _BASE)))))
+            count[words] += 1
+            node = self.rest[edge]
+            going = np.flatnonzero(node < len(self.first) - 1)
             words, node = words[going], node[going]
-            step += 1
-        if not found:
-            return (np.zeros(0, dtype=np.int64),) * 3
-        word, node, length = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(word, kind="stable")
-        return word[order], node[order], length[order]
+        begin = np.concatenate(([0], np.cumsum(count)))
+        edges, others = np.empty(begin[-1], dtype=np.int64), np.empty(begin[-1])
+        for step, (words, edge, other) in enumerate(found):
+            edges[begin[words] + step], others[begin[words] + step] = edge, other
+        return edges, others, begin
 
 
-def _search(lattice: _Lattice, fresh: list, spans: list[tuple[int, int]], key: int, k: int) -> tuple[list, float]:
+def _search(lattice: _Lattice, turns: list[tuple[np.ndarray, np.ndarray, np.ndarray]], words: tuple[int, int], key: int, k: int) -> tuple[list, float]:
     """The k best perturbed segmentations of one text, as (score, log-probability,
-    word, node, length), and the score of the next one."""
-    word, node, length = (x[slice(*spans[0])] for x in fresh[0])
-    noise = np.random.default_rng(key)
-    score = float(noise.gumbel())
+    edges), and the score of the next one.
+
+    A segmentation opens the set that it was found in.  What remains of the set are
+    segmentations that first differ from it at some piece; the noise of the best
+    one for each such piece is at most the opened one's.
+    """
+    noise = random.Random(key)
+    gumbel = lambda: -math.log(-math.log(noise.random() or 0.5))
+    edges, others, begin = turns[0]
+    own = slice(begin[words[0]], begin[words[1]])
+    edges, others = edges[own], others[own]
+    score, free, without = gumbel(), 0, ()
     heap: list = []
-    found = []
-    free, without = 0, ()
+    found: list = []
     while True:
-        chances = lattice.chances[node, length - 1]
-        logs = np.log(chances)
-        found.append((score, float(logs.sum()), word, node, length))
-        if len(node):
-            # What remains of the opened set: segmentations that first differ from this one at a later piece, or here in another way.
-            before = np.concatenate(([0.0], np.cumsum(logs)[:-1]))[free:]
-            left = 1 - chances[free:]
-            choices = lattice.choices[node[free:]] - 1
-            left[0] -= sum(lattice.chances[node[free], n - 1] for n in without)
-            choices[0] -= len(without)
-            open_ = np.flatnonzero((choices > 0) & (left > 1e-15))
-            mass = before[open_] + np.log(left[open_])
-            best = -np.logaddexp(-score, -(mass + noise.gumbel(size=len(open_))))
-            for i in np.argsort(-best)[: k + 1 - len(found)]:
-                at = int(open_[i])
-                heapq.heappush(heap, (-best[i], len(found), at + free, word, node, length, (*(without if at == 0 else ()), int(length[free + at]))))
+        logs = lattice.log[edges]
+        found.append((score, float(logs.sum()), edges))
+        if len(edges):
+            promise = (np.cumsum(logs) - logs)[free:] + others[free:]
+            wanted = min(k + 1 - len(found), len(promise))
+            for i in np.argpartition(-promise, wanted - 1)[:wanted] if wanted < len(promise) else range(len(promise)):
+                if promise[i] > -np.inf:
+                    best = -float(np.logaddexp(-score, -promise[i]))
+                    heapq.heappush(heap, (-best, len(found), int(i) + free, edges, others, (*(without if i == 0 else ()), int(edges[free + i]))))
         if not heap:
             return found, -np.inf
         if len(found) == k:
             return found, -heap[0][0]
-        score, _, free, word, node, length, without = heapq.heappop(heap)
+        score, _, free, edges, others, without = heapq.heappop(heap)
         score = -score
         # Another cut at that piece, the rest of its word drawn anew, and later words as drawn for this turn.
-        here, now = int(word[free]), int(node[free])
-        words, nodes, lengths = [], [], []
-        first = lattice.first_node[lattice.word[here]]
+        node, new, rest = int(lattice.node[edges[free]]), [], []
         banned = without
-        while now >= first:
-            chance = lattice.chances[now].copy()
-            chance[[n - 1 for n in banned]] = 0
-            cut = int(noise.choice(LONGEST_PIECE, p=chance / chance.sum())) + 1
-            words.append(here)
-            nodes.append(now)
-            lengths.append(cut)
-            now -= cut
-            banned = ()
-        later = fresh[len(found)]
-        start, end = spans[len(found)]
-        start += int(np.searchsorted(later[0][start:end], here, side="right"))
-        word, node, length = (np.concatenate((old[:free], np.array(new, dtype=np.int64), more[start:end]))
-                              for old, new, more in zip((word, node, length), (words, nodes, lengths), later))
-
-
-def _ids(lattice: _Lattice, pieces: Pieces, word: np.ndarray, node: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Piece ids in the order of the text."""
-    order = np.argsort(lattice.starts[word] + node - lattice.first_node[lattice.word[word]])
-    node = node[order]
-    ids = lattice.ids[node, length[order] - 1]
-    rare = np.flatnonzero(ids < 0)
-    if not len(rare):
-        return ids
-    parts = [pieces.byte_ids[list(chr(c).encode("utf-8", "replace"))] for c in lattice.source[node[rare]]]
-    return np.concatenate([x for i, part in enumerate(parts) for x in (ids[(rare[i - 1] + 1 if i else 0) : rare[i]], part)] + [ids[rare[-1] + 1 :]])
+        while node < len(lattice.first) - 1:
+            first = int(lattice.first[node])
+            chances = lattice.chance[first : int(lattice.first[node + 1])].tolist()
+            for edge in banned:
+                chances[edge - first] = 0.0
+            cut = noise.choices(range(len(chances)), chances)[0]
+            left = sum(chances) - chances[cut]
+            several = sum(c > 0 for c in chances) > 1 and left > 1e-15
+            new.append(first + cut)
+            rest.append(math.log(left) + gumbel() if several else -math.inf)
+            node, banned = int(lattice.rest[first + cut]), ()
+        # Pieces of earlier words are as they were, so the count of words begun tells which word this is.
+        word = words[0] + int((lattice.rest[edges[:free]] == len(lattice.first) - 1).sum())
+        later, more, begin = turns[len(found)]
+        own = slice(begin[word + 1], begin[words[1]])
+        edges, others = np.concatenate((edges[:free], new, later[own])).astype(np.int64), np.concatenate((others[:free], rest, more[own]))
+
+
+def _ids(lattice: _Lattice, pieces: Pieces, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids in the order of the text, for many segmentations in a row, and how many each edge has."""
+    ends = np.flatnonzero(lattice.rest[edges] == len(lattice.first) - 1) + 1
+    starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
+    order = np.repeat(starts + ends - 1, ends - starts) - np.arange(len(edges))
+    ids = lattice.ids[edges[order]]
+    letters = -1 - ids[ids < 0]
+    count = np.ones(len(ids), dtype=np.int64)
+    count[ids < 0] += (letters > 0x7F).astype(np.int64) + (letters > 0x7FF) + (letters > 0xFFFF)
+    out = np.repeat(ids, count)
+    out[out < 0] = pieces.byte_ids[np.frombuffer("".join(map(chr, letters.tolist())).encode("utf-8", "replace"), dtype=np.uint8)]
+    return out, count
 
 
 def sample_segmentations(docs: DataFrame, pieces: Pieces, draws: int = 2) -> DataFrame:
@@ -274,19 +309,19 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, draws: int = 2) -> Dat
                 lattice = _Lattice(data, offsets, sent.value)
                 own = np.repeat(np.arange(end - first), np.diff(lattice.words_at))
                 keys = mix(seeds[first:end][own] + np.uint64(64) * (np.arange(len(own)) - lattice.words_at[own]).astype(np.uint64))
-                fresh = [lattice.draw(keys, turn) for turn in range(draws)]
-                cuts = [np.searchsorted(f[0], lattice.words_at) for f in fresh]
-                rows, ids = [], []
+                turns = [lattice.draw(keys, turn) for turn in range(draws)]
+                rows, paths = [], []
                 for i in range(end - first):
-                    spans = [(c[i], c[i + 1]) for c in cuts]
-                    found, cutoff = _search(lattice, fresh, spans, int(seeds[first + i]), draws)
-                    for turn, (_, log_prob, *path) in enumerate(found):
+                    found, cutoff = _search(lattice, turns, (lattice.words_at[i], lattice.words_at[i + 1]), int(seeds[first + i]), draws)
+                    for turn, (_, log_prob, edges) in enumerate(found):
                         rows.append((first + i, turn + 1, log_prob, -np.expm1(-np.exp(min(log_prob - cutoff, 700.0)))))
-                        ids.append(_ids(lattice, sent.value, *path))
-                at, turns, log_probs, inclusion = zip(*rows)
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+                        paths.append(edges)
+                at, turn_numbers, log_probs, inclusion = zip(*rows)
+                ids, count = _ids(lattice, sent.value, np.concatenate(paths))
+                bounds = np.concatenate(([0], np.cumsum(count)))[np.cumsum([0, *map(len, paths)])]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(at)), pa.array(turns, pa.int32()), lists, pa.array(log_probs, pa.float64()), pa.array(inclusion, pa.float64())],
+                    [batch.column("doc_id").take(pa.array(at)), pa.array(turn_numbers, pa.int32()), lists, pa.array(log_probs, pa.float64()), pa.array(inclusion, pa.float64())],
                     ["doc_id", "draw", "pieces", "log_prob", "inclusion"])
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id", F.lit("pieces")).alias("seed")).mapInArrow(

@@ -44,5 +44,42 @@ def test_sample_follows_the_model(spark, pieces):
     assert again == [r for r in rows if r.doc_id == 7]
 
 
+def all_segmentations(text, model):
+    """Every way to cut the text into pieces of the model, by their ids."""
+    ids = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not model.is_byte(i)}
+    text = "▁" + text.replace(" ", "▁")
+    ways = [[()]] + [[] for _ in text]
+    for end in range(1, len(text) + 1):
+        for start in range(end):
+            # Pieces don't reach over the start of a word.
+            if (piece := ids.get(text[start:end])) is not None and "▁" not in text[start + 1 : end]:
+                ways[end] += [(*way, piece) for way in ways[start]]
+    return ways[-1]
+
+
+def test_draws_cover_all_segmentations(spark, pieces):
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    expected = all_segmentations("a cat", model)
+    rows = sample_segmentations(spark.createDataFrame([(1, "a cat")], "doc_id long, text string"), pieces, len(expected) + 5).collect()
+    assert {tuple(r.pieces) for r in rows} == set(expected) and len(rows) == len(expected) > 4
+    assert abs(sum(math.exp(r.log_prob) for r in rows) - 1) < 1e-9 and all(r.inclusion == 1 for r in rows)
+
+
+def test_long_words_are_one_lattice(spark, pieces):
+    """A piece may lie anywhere in a word of 100 letters, and a text without spaces may be long."""
+    word = "na" * 50
+    docs = spark.createDataFrame([(i, word) for i in range(400)] + [(-1, "数据处理" * 5000), (-2, "ab" * 20_000)], "doc_id long, text string")
+    rows = decode_pieces(sample_segmentations(docs, pieces), pieces).collect()
+    assert len(rows) == 2 * docs.count() and all(r.text == {-1: "数据处理" * 5000, -2: "ab" * 20_000}.get(r.doc_id, word) for r in rows)
+    across = set()
+    for r in (r for r in rows if r.doc_id >= 0):
+        end = 0
+        for piece in r.pieces:
+            start, end = end, end + len(pieces.texts[piece])
+            across |= set(range(start + 1, end))
+    # Positions 1 to 99 are letters of the word, behind its space.
+    assert across >= set(range(2, 99))
+
+
 def test_empty_table(spark, pieces):
     assert sample_segmentations(spark.createDataFrame([], "doc_id long, text string, draw int"), pieces).count() == 0
