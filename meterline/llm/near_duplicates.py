@@ -21,6 +21,7 @@ rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,12 @@ MIN_SIMILARITY_PERCENT = 75
 MINIMA = 128
 DEPTH = 4
 ORDERS = MINIMA // DEPTH
-# Orders that are searched first; the others then look only for links between components.
-FIRST_ORDERS = 4
+# Orders that are searched together; each search looks only for links between components.
+SEARCHES = (range(1), range(1, 4), range(4, ORDERS))
 # Rows of a sorted order that a row is compared with, on either side.
 WINDOW = 32
 # Partners a row keeps on either side where its region is longer than the window.
-CROWDED_PARTNERS = 3
+CROWDED_PARTNERS = 1
 # Agreeing minima below which two signatures are not worth an exact check: 4.5
 # standard deviations under what a similarity of 0.75 gives.
 MIN_AGREEING = 74
@@ -91,18 +92,24 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(_class_key(shingles) if len(shingles) else None)
             signatures.append(_signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "node", "signature"])
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+            ["doc_id", "text_key", "n_shingles", "node", "signature"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root)."""
+    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root).
+
+    The regions of the run's first and last row, which may go on in other runs, are
+    returned as rows with their tree as ``agreeing``, their prefix as ``a`` and no ``b``."""
+    outer: list[tuple[int, bytes]] = []
     held_rows, held_trees, held_nodes = np.zeros((0, MINIMA), np.uint16), np.zeros(0, np.int32), np.zeros((0, 2), object)
     crowded_before = np.zeros(0, dtype=bool)
     for batch in batches:
         fresh = len(batch)
         if not fresh:
             continue
+        ends = [(batch.column("tree")[at].as_py(), batch.column("minima")[at].as_py()[: 2 * DEPTH]) for at in (0, -1)]
+        outer = [*(outer[:1] or ends[:1]), ends[1]]
         rows = np.frombuffer(b"".join(batch.column("minima").to_pylist()), dtype=np.uint16).reshape(fresh, MINIMA)
         rows = np.concatenate([held_rows, rows])
         trees = np.concatenate([held_trees, batch.column("tree").to_numpy()])
@@ -147,6 +154,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(equal.astype(np.int32))], ["a", "b", "agreeing"])
         held_rows, held_trees, held_nodes = rows[-WINDOW:], trees[-WINDOW:], named[-WINDOW:]
         crowded_before = crowded[-WINDOW:]
+    found = sorted(set(outer))
+    yield pa.RecordBatch.from_arrays([pa.array([prefix for _, prefix in found], pa.binary()), pa.nulls(len(found), pa.binary()), pa.array([tree for tree, _ in found], pa.int32())], ["a", "b", "agreeing"])
 
 
 def _placed(classes: DataFrame, orders: range) -> DataFrame:
@@ -162,20 +171,23 @@ def _regions(placed: DataFrame) -> DataFrame:
             .where("low <> high").select("tree", "prefix", "count"))
 
 
-def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> DataFrame:
+def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b, agreeing) of classes that are neighbours in some order and
-    in different components.
+    in different components; and the regions (tree, prefix) that lie in several partitions.
 
     Classes outside the regions are left out before the signatures are
     sorted, so unique texts cost a few bytes each.
     """
     trees = placed.join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list("tree").alias("trees"))
     turned = F.expr(f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))")
-    return (classes.join(trees, "node").select("node", "root", "signature", F.explode("trees").alias("tree"))
-            .select("tree", turned.alias("minima"), "node", "root")
-            .repartitionByRange("tree", "minima", "node").sortWithinPartitions("tree", "minima", "node")
-            .mapInArrow(_neighbours, "a binary, b binary, agreeing int")
-            .groupBy("a", "b").agg(F.first("agreeing").alias("agreeing")))
+    found = (classes.join(trees, "node").select("node", "root", "signature", F.explode("trees").alias("tree"))
+             .select("tree", turned.alias("minima"), "node", "root")
+             .repartitionByRange("tree", "minima", "node").sortWithinPartitions("tree", "minima", "node")
+             .mapInArrow(_neighbours, "a binary, b binary, agreeing int"))
+    found = materialize(found, "neighbours")
+    pairs = found.where("b is not null").groupBy("a", "b").agg(F.first("agreeing").alias("agreeing"))
+    cut = found.where("b is null").groupBy(F.col("agreeing").alias("tree"), F.col("a").alias("prefix")).agg(F.count("*").alias("runs")).where("runs > 1")
+    return pairs, cut.select("tree", "prefix")
 
 
 def _membership(ids: DataFrame) -> np.ndarray:
@@ -228,10 +240,16 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _sets_of(docs: DataFrame, nodes: DataFrame, owners: DataFrame) -> DataFrame:
-    """(node, shingles) of some classes, each read from its owner."""
-    ends = materialize(nodes.select("node").distinct().join(owners, "node"), "set-owners")
-    return materialize(_shingle_sets(docs, ends).dropDuplicates(["node"]), "shingle-sets")
+def _sets_of(docs: DataFrame, nodes: DataFrame, owners: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(node, shingles) of some classes, each read from its owner, and of all ``known`` ones."""
+    wanted = nodes.select("node").distinct()
+    if known is not None:
+        wanted = wanted.join(known, "node", "left_anti")
+    ends = materialize(wanted.join(owners, "node"), "set-owners")
+    if known is not None and ends.isEmpty():
+        return known
+    found = materialize(_shingle_sets(docs, ends).dropDuplicates(["node"]), "shingle-sets")
+    return found if known is None else known.unionByName(found)
 
 
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -252,10 +270,9 @@ def _join_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _open_classes(classes: DataFrame, regions: DataFrame) -> DataFrame:
-    """(node, root) of the classes in regions that are longer than the window
-    and still hold several components.  Only there can a link be missing."""
-    crowded = _placed(classes, range(ORDERS)).join(regions.where(F.col("count") > WINDOW).select("tree", "prefix"), ["tree", "prefix"])
-    return crowded.join(_regions(crowded), ["tree", "prefix"], "left_semi").select("node", "root").distinct()
+    """(node, root) of the classes in those of the ``regions`` that still hold several components."""
+    inside = _placed(classes, range(ORDERS)).join(regions.distinct(), ["tree", "prefix"])
+    return inside.join(_regions(inside), ["tree", "prefix"], "left_semi").select("node", "root").distinct()
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -361,51 +378,55 @@ def _pairs_across(sets: DataFrame, roots: DataFrame) -> DataFrame:
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
-    component_id, kept.
-
-    Two texts are linked when their sets of five-word shingles have a Jaccard
-    similarity of at least 0.75; component_id is the smallest doc_id that
-    links reach, and ``kept`` marks the document that bears it.  Null, empty
-    and blank texts have no shingles and are linked with nothing.  Repeated
-    rows are returned as often as they occur.  A row with a null doc_id takes
-    part; its component has a null id only if no member has one.
-    """
-    docs = docs.select("doc_id", "text")
-    signed = materialize(docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, node binary, signature binary"), "signatures")
+def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` as (doc_id, text_key, n_shingles, node), and the root of each node's component."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    signed = materialize(docs.mapInArrow(_sign, "doc_id bigint, text_key bigint, n_shingles bigint, node binary, signature binary"), "signatures")
     classes = (signed.where("node is not null").groupBy("node")
                .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     classes = materialize(classes, "classes")
     owners = classes.select("node", "doc_id")
     roots = owners.select("node", F.col("node").alias("root"))
-    searched = []
-    for orders, rounds in ((range(FIRST_ORDERS), 2), (range(FIRST_ORDERS, ORDERS), 0)):
+    doubtful, sets = [], None
+    for orders in SEARCHES:
         rooted = classes.join(roots, "node")
         placed = _placed(rooted, orders)
         regions = materialize(_regions(placed), "regions")
-        searched.append(regions)
-        pairs = materialize(_candidates(rooted, placed, regions), "candidates")
+        pairs, cut = _candidates(rooted, placed, regions)
+        doubtful += [regions.where(F.col("count") > WINDOW).select("tree", "prefix"), cut]
+        pairs = materialize(pairs, "candidates")
         ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
-        sets = _sets_of(docs, ends, owners)
-
-        # Each component is checked with its likeliest partner first.  That joins
-        # most of a large group, so that few pairs between components are left.
-        for _ in range(rounds):
+        sets = _sets_of(docs, ends, owners, sets)
+        if orders.start:
+            # Each component is checked with its likeliest partner first.  That joins
+            # most of a large group, so that few pairs between components are left.
             pairs = _apart(pairs, roots)
             best = lambda side: pairs.groupBy(F.col(f"root_{side}").alias("root")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
             likeliest = materialize(best("a").union(best("b")).groupBy("root").agg(F.max("best").alias("best")).select("best.a", "best.b").distinct(), "likeliest")
             roots = _join_roots(roots, _similar(likeliest, sets))
-            pairs = pairs.select("a", "b", "agreeing").join(likeliest, ["a", "b"], "left_anti")
-        roots = _join_roots(roots, _similar(_apart(pairs, roots), sets))
+            pairs = _apart(pairs.select("a", "b", "agreeing").join(likeliest, ["a", "b"], "left_anti"), roots)
+        roots = _join_roots(roots, _similar(pairs, sets))
 
-    # Crowded regions kept only some partners; the rest is found exactly.
-    unsettled = materialize(_open_classes(classes.join(roots, "node"), searched[0].union(searched[1])), "unsettled")
+    unsettled = materialize(_open_classes(classes.join(roots, "node"), reduce(DataFrame.unionByName, doubtful)), "unsettled")
     if not unsettled.isEmpty():
-        sets = _sets_of(docs, unsettled, owners)
+        sets = _sets_of(docs, unsettled, owners, sets)
         roots = _join_roots(roots, _similar(_pairs_across(sets, unsettled), sets))
+    return signed.drop("signature"), roots
+
 
-    rooted = owners.join(roots, "node")
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
+    component_id, kept.
+
+    Two texts are linked when their sets of five-word shingles have a Jaccard
+    similarity of at least 0.75; component_id is the smallest doc_id that
+    links reach, and ``kept`` marks the document that bears it.  Null, empty
+    and blank texts have no shingles and are linked with nothing.  Repeated
+    rows are returned as often as they occur.  A row with a null doc_id takes
+    part; its component has a null id only if no member has one.
+    """
+    signed, roots = _components(docs)
+    rooted = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(roots, "node")
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = rooted.join(smallest, "root").select("node", "component_id")
     result = signed.select("doc_id", "n_shingles", "node").join(component, "node", "left")
@@ -420,7 +441,17 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component; of rows
-    that repeat a kept doc_id, one stays."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """``docs`` with one row of each near-duplicate component: the one with the
+    smallest doc_id, null ids last, and then by a hash of the text.
+
+    Different texts that bear the same id are told apart.  Texts without words all
+    stay, but of rows that repeat both id and text, one does.
+    """
+    signed, roots = _components(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    linked = signed.join(roots, "node").groupBy("root").agg(F.min(row).alias("row"))
+    kept = linked.select("row.doc_id", "row.text_key").union(signed.where("node is null").select("doc_id", "text_key")).distinct()
+    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_text_key"))
+    rows = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = (rows["_text_key"] == kept["_text_key"]) & rows["doc_id"].eqNullSafe(kept["_kept_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")

@@ -62,6 +62,33 @@ def test_components_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_borders_between_partitions_lose_no_link(spark):
+    """With so many partitions that most neighbours lie on either side of a border."""
+    rng, rows = random.Random(8), []
+    for i in range(100):
+        words = [f"w{rng.randrange(5000)}" for _ in range(120)]
+        rows.append((2 * i, " ".join(words)))
+        words[60] = "other"
+        rows.append((2 * i + 1, " ".join(words)))
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(200)}
+
+
+def test_one_row_of_each_component_stays(spark):
+    a, b, c = ("a b c d e f", "g h i j k l", "m n o p q r")
+    rows = [(1, a), (1, b), (1, a), (2, a), (None, b), (None, c), (None, c), (5, None), (6, ""), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, a), (1, b), (None, c), (5, None), (6, ""), (None, None)]))
+
+
 def test_empty_table_repeated_rows_and_clashing_columns(spark):
     schema = "doc_id long, text string, node string, signature int, kept boolean"
     empty = spark.createDataFrame([], schema)
