@@ -150,11 +150,13 @@ class _Lattice:
     def _find_edges(self, codes: np.ndarray, source: np.ndarray, place: np.ndarray, column: np.ndarray, pieces: Pieces) -> None:
         nodes, mixed = len(place), mix(codes.astype(np.uint64))
         node_of = self.offset[place] + column
-        key, inside, found = np.zeros(nodes, dtype=np.uint64), np.arange(nodes), []
+        inside, key, found = np.arange(nodes), np.zeros(nodes, dtype=np.uint64), []
         for length in range(min(pieces.longest, len(self.offset) - 1)):
-            key[length:] = _piece_hash(mixed[: nodes - length], key[length:], length)
-            inside = inside[place[inside] >= length]
-            which, ids, log_probs = pieces.find(key[inside])
+            if length:
+                longer = np.flatnonzero(place[inside] >= length)
+                inside, key = inside[longer], key[longer]
+            key = _piece_hash(mixed[inside - length], key, length)
+            which, ids, log_probs = pieces.find(key)
             at = inside[which]
             rest = self.offset[place[at] - length - 1] + column[at]
             found.append((node_of[at], ids, log_probs, np.where(place[at] > length, rest, nodes)))
