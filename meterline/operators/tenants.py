@@ -34,8 +34,8 @@ def resolve_tenants(usage: DataFrame, mapping: DataFrame, as_of: dt.date) -> Dat
     ``Unattributable`` (UNATTRIBUTABLE).
 
     The join is exact on the principal name; a row matching k active mapping
-    rows appears k times.  The map is broadcast behind a size check; above
-    it the left join shuffles and adaptive execution splits a hot principal.
+    rows appears k times.  Spark broadcasts the map while it is small; a larger
+    one is shuffled, and adaptive execution splits a hot principal.
     """
     m = _map_side(active_mappings(mapping, as_of), "_principal")
     u = usage.withColumn("run_as_principal", F.col("identity_metadata.run_as"))
@@ -72,7 +72,6 @@ def resolve_tenants_at_usage_date(usage: DataFrame, mapping: DataFrame) -> DataF
                        "effective_from", "effective_to").distinct()
     m = m.groupBy("_principal", "tenant_id").agg(
         F.collect_set(F.struct("effective_from", "effective_to")).alias("_periods"))
-    m = m
     u = usage.withColumn("run_as_principal", F.col("identity_metadata.run_as"))
     valid = F.exists(F.col("_periods"), lambda p: (p["effective_from"] <= u["usage_date"]) & (
         p["effective_to"].isNull() | (u["usage_date"] < p["effective_to"])))

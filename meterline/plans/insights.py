@@ -112,7 +112,7 @@ def tagged_vs_untagged(usage: DataFrame, prices: DataFrame, window: ReportWindow
 def workspace_segmentation(usage: DataFrame, prices: DataFrame, workspaces: DataFrame | None = None,
                            window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Cost and DBUs per workspace and product, named from the workspace list
-    (broadcast behind a size check; null name when a workspace is unlisted)."""
+    (null name when a workspace is unlisted)."""
     priced = priced_usage_in_range(usage, prices, window, ["workspace_id", "billing_origin_product"])
     agg = (priced.groupBy("workspace_id", "billing_origin_product")
            .agg(F.sum("cost").cast("double").alias("cost_usd"),
