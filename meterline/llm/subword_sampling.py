@@ -18,7 +18,7 @@ import heapq
 import math
 import os
 import random
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,8 @@ SPACE = 0x2581  # stands for a space in pieces
 BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 20
+# No noise is greater than this, because uniform numbers have 52 bits.
+_MOST_NOISE = 36.8
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def load_pieces(model_file: str) -> Pieces:
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
     """Numbers between 0 and 1 from random bits."""
-    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+    return ((bits >> np.uint64(12)).astype(np.float64) + 0.5) / float(1 << 52)
 
 
 class _Lattice:
@@ -184,26 +186,25 @@ class _Lattice:
 
     def _weigh(self) -> None:
         """Turn log-probabilities of pieces into those of cutting them off, given what remains."""
-        total = np.zeros(len(self.first))
+        total, self.chance = np.zeros(len(self.first)), np.empty(len(self.log))
         for first, end in zip(self.offset[:-1], self.offset[1:], strict=True):
             own = slice(self.first[first], self.first[end])
-            total[first:end] = np.logaddexp.reduceat(self.log[own] + total[self.rest[own]], self.first[first:end] - self.first[first])
-        self.log += total[self.rest] - total[self.node]
-        self.chance = np.exp(self.log)
-        several = np.diff(self.first) > 1
-        left = np.where(several[self.node], 1 - self.chance, 0)
-        #: Log-probability of any other piece at the same node.
-        self.other = np.log(left, out=np.full(len(left), -np.inf), where=left > 1e-15)
+            starts, node = self.first[first:end] - self.first[first], self.node[own] - first
+            log = self.log[own] + total[self.rest[own]]
+            highest = np.maximum.reduceat(log, starts)
+            share = np.exp(log - highest[node])
+            whole = np.add.reduceat(share, starts)
+            total[first:end] = highest + np.log(whole)
+            self.log[own], self.chance[own] = log - total[first:end][node], share / whole[node]
         self.sums, count = self.chance.copy(), np.diff(self.first)
         for k in range(1, int(count.max(initial=0))):
             at = self.first[:-1][count > k] + k
             self.sums[at] += self.sums[at - 1]
 
-    def draw(self, keys: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut all words at random: edges and noisy log-probabilities of the
-        alternatives to each, by word, from its end to its start; and where each
-        word's begin."""
-        words, node, found = np.arange(len(self.last)), self.last, []
+    def draw(self, last: np.ndarray, keys: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cut words, given by the nodes at their ends, at random: edges by word, from
+        its end to its start, and where each word's begin."""
+        words, node, found = np.arange(len(last)), last, []
         count = np.zeros(len(words), dtype=np.int64)
         while len(words):
             bits = mix(keys[words] + np.uint64(len(found)), turn)
@@ -212,69 +213,111 @@ class _Lattice:
             while len(more):
                 edge[more] += 1
                 more = more[(self.sums[edge[more]] <= u[more]) & (edge[more] < stop[more])]
-            found.append((words, edge, self.other[edge] - np.log(-np.log(_uniform(bits * _BASE)))))
+            found.append((words, edge))
             count[words] += 1
             node = self.rest[edge]
             going = np.flatnonzero(node < len(self.first) - 1)
             words, node = words[going], node[going]
         begin = np.concatenate(([0], np.cumsum(count)))
-        edges, others = np.empty(begin[-1], dtype=np.int64), np.empty(begin[-1])
-        for step, (words, edge, other) in enumerate(found):
-            edges[begin[words] + step], others[begin[words] + step] = edge, other
-        return edges, others, begin
+        edges = np.empty(begin[-1], dtype=np.int64)
+        for step, (words, edge) in enumerate(found):
+            edges[begin[words] + step] = edge
+        return edges, begin
 
 
-def _search(lattice: _Lattice, turns: list[tuple[np.ndarray, np.ndarray, np.ndarray]], words: tuple[int, int], key: int, k: int) -> tuple[list, float]:
-    """The k best perturbed segmentations of one text, as (score, log-probability,
-    edges), and the score of the next one.
+def _promises(lattice: _Lattice, edges: np.ndarray, before: np.ndarray, left: float, key: int, turn: int, wanted: int) -> np.ndarray:
+    """Noisy log-probabilities of the sets that first differ at each of the edges, up to where the ``wanted`` best are certain.
+
+    ``before`` has the log-probability of what precedes each edge.  It only falls, so
+    sets further on can't win once it lies more than the greatest noise below.
+    ``left`` is the probability of another piece at the first edge.
+    """
+    found, end, step = np.zeros(0), 0, 64
+    while end < len(edges):
+        if end >= wanted and np.partition(found, end - wanted)[end - wanted] > before[end] + _MOST_NOISE:
+            break
+        part = slice(end, end + step)
+        others = 1 - lattice.chance[edges[part]]
+        if end == 0:
+            others[0] = left
+        noise = -np.log(-np.log(_uniform(mix(np.uint64(key) + np.arange(end, end + len(others), dtype=np.uint64), 1000 + turn))))
+        others = np.log(others, out=np.full(len(others), -np.inf), where=others > 1e-15)
+        found = np.concatenate((found, before[part] + others + noise))
+        end, step = len(found), 2 * step
+    return found
+
+
+def _search(lattice: _Lattice, words: int, key: int, k: int) -> Generator[int, np.ndarray, tuple[list, float]]:
+    """The k best perturbed segmentations of a text of some words, as (score,
+    log-probability, edges), and the score of the next one.
+
+    For each segmentation it yields the first word to cut anew, and is sent the edges
+    drawn for the words from there on.
 
     A segmentation opens the set that it was found in.  What remains of the set are
     segmentations that first differ from it at some piece; the noise of the best
     one for each such piece is at most the opened one's.
     """
     noise = random.Random(key)
-    gumbel = lambda: -math.log(-math.log(noise.random() or 0.5))
-    edges, others, begin = turns[0]
-    own = slice(begin[words[0]], begin[words[1]])
-    edges, others = edges[own], others[own]
-    score, free, without = gumbel(), 0, ()
+    edges = yield 0
+    score, free, without = -math.log(-math.log(noise.random() or 0.5)), 0, ()
+    left = 1 - float(lattice.chance[edges[0]]) if len(edges) else 0.0
     heap: list = []
     found: list = []
     while True:
         logs = lattice.log[edges]
-        found.append((score, float(logs.sum()), edges))
-        if len(edges):
-            promise = (np.cumsum(logs) - logs)[free:] + others[free:]
-            wanted = min(k + 1 - len(found), len(promise))
-            for i in np.argpartition(-promise, wanted - 1)[:wanted] if wanted < len(promise) else range(len(promise)):
-                if promise[i] > -np.inf:
-                    best = -float(np.logaddexp(-score, -promise[i]))
-                    heapq.heappush(heap, (-best, len(found), int(i) + free, edges, others, (*(without if i == 0 else ()), int(edges[free + i]))))
+        sums = np.cumsum(logs)
+        found.append((score, float(sums[-1]) if len(sums) else 0.0, edges))
+        wanted = k + 1 - len(found)
+        promise = _promises(lattice, edges[free:], (sums - logs)[free:], left, key, len(found), wanted)
+        for i in np.argpartition(-promise, wanted - 1)[:wanted] if wanted < len(promise) else range(len(promise)):
+            if promise[i] > -np.inf:
+                best = -float(np.logaddexp(-score, -promise[i]))
+                heapq.heappush(heap, (-best, len(found), int(i) + free, edges, (*(without if i == 0 else ()), int(edges[free + i]))))
         if not heap:
             return found, -np.inf
         if len(found) == k:
             return found, -heap[0][0]
-        score, _, free, edges, others, without = heapq.heappop(heap)
+        score, _, free, edges, without = heapq.heappop(heap)
         score = -score
         # Another cut at that piece, the rest of its word drawn anew, and later words as drawn for this turn.
-        node, new, rest = int(lattice.node[edges[free]]), [], []
-        banned = without
+        node, new, banned = int(lattice.node[edges[free]]), [], without
         while node < len(lattice.first) - 1:
             first = int(lattice.first[node])
             chances = lattice.chance[first : int(lattice.first[node + 1])].tolist()
             for edge in banned:
                 chances[edge - first] = 0.0
             cut = noise.choices(range(len(chances)), chances)[0]
-            left = sum(chances) - chances[cut]
-            several = sum(c > 0 for c in chances) > 1 and left > 1e-15
+            if not new:
+                left = sum(chances[:cut]) + sum(chances[cut + 1 :])
             new.append(first + cut)
-            rest.append(math.log(left) + gumbel() if several else -math.inf)
             node, banned = int(lattice.rest[first + cut]), ()
         # Pieces of earlier words are as they were, so the count of words begun tells which word this is.
-        word = words[0] + int((lattice.rest[edges[:free]] == len(lattice.first) - 1).sum())
-        later, more, begin = turns[len(found)]
-        own = slice(begin[word + 1], begin[words[1]])
-        edges, others = np.concatenate((edges[:free], new, later[own])).astype(np.int64), np.concatenate((others[:free], rest, more[own]))
+        word = int((lattice.rest[edges[:free]] == len(lattice.first) - 1).sum())
+        edges = np.concatenate((edges[:free], new, (yield word + 1))).astype(np.int64)
+
+
+def _search_all(lattice: _Lattice, seeds: np.ndarray, k: int) -> list[tuple[list, float]]:
+    """What ``_search`` finds for each text; words are drawn for all texts at once."""
+    counts = np.diff(lattice.words_at)
+    searches = [_search(lattice, int(words), int(seed), k) for words, seed in zip(counts, seeds, strict=True)]
+    found: list = [None] * len(searches)
+    waiting, wanted, turn = np.arange(len(searches)), np.array([next(search) for search in searches], dtype=np.int64), 0
+    while len(waiting):
+        left = counts[waiting] - wanted
+        bounds = np.concatenate(([0], np.cumsum(left)))
+        own = np.arange(bounds[-1]) + np.repeat(wanted - bounds[:-1], left)  # place of each word in its text
+        keys = mix(np.repeat(seeds[waiting], left) + np.uint64(64) * own.astype(np.uint64))
+        edges, begin = lattice.draw(lattice.last[own + np.repeat(lattice.words_at[waiting], left)], keys, turn)
+        begin, going = begin[bounds], []
+        for i, first, end in zip(waiting.tolist(), begin[:-1].tolist(), begin[1:].tolist(), strict=True):
+            try:
+                going.append((i, searches[i].send(edges[first:end])))
+            except StopIteration as done:
+                found[i] = done.value
+        waiting, wanted = np.array(going, dtype=np.int64).reshape(-1, 2).T
+        turn += 1
+    return found
 
 
 def _ids(lattice: _Lattice, pieces: Pieces, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -309,12 +352,8 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, draws: int = 2) -> Dat
             seeds = batch.column("seed").to_numpy().view(np.uint64)
             for first, end, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 lattice = _Lattice(data, offsets, sent.value)
-                own = np.repeat(np.arange(end - first), np.diff(lattice.words_at))
-                keys = mix(seeds[first:end][own] + np.uint64(64) * (np.arange(len(own)) - lattice.words_at[own]).astype(np.uint64))
-                turns = [lattice.draw(keys, turn) for turn in range(draws)]
                 rows, paths = [], []
-                for i in range(end - first):
-                    found, cutoff = _search(lattice, turns, (lattice.words_at[i], lattice.words_at[i + 1]), int(seeds[first + i]), draws)
+                for i, (found, cutoff) in enumerate(_search_all(lattice, seeds[first:end], draws)):
                     for turn, (_, log_prob, edges) in enumerate(found):
                         rows.append((first + i, turn + 1, log_prob, -np.expm1(-np.exp(min(log_prob - cutoff, 700.0)))))
                         paths.append(edges)
