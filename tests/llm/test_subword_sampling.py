@@ -66,9 +66,9 @@ def test_draws_cover_all_segmentations(spark, pieces):
 
 
 def test_long_words_are_one_lattice(spark, pieces):
-    """A piece may lie anywhere in a word of 100 letters, and a text without spaces may be long."""
+    """A piece may lie anywhere in a word of 100 letters (at some places once in 500 draws), and a text without spaces may be long."""
     word = "na" * 50
-    docs = spark.createDataFrame([(i, word) for i in range(400)] + [(-1, "数据处理" * 5000), (-2, "ab" * 20_000)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, word) for i in range(4000)] + [(-1, "数据处理" * 5000), (-2, "ab" * 20_000)], "doc_id long, text string")
     rows = decode_pieces(sample_segmentations(docs, pieces), pieces).collect()
     assert len(rows) == 2 * docs.count() and all(r.text == {-1: "数据处理" * 5000, -2: "ab" * 20_000}.get(r.doc_id, word) for r in rows)
     across = set()
