@@ -97,19 +97,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root).
-
-    The regions of the run's first and last row, which may go on in other runs, are
-    returned as rows with their tree as ``agreeing``, their prefix as ``a`` and no ``b``."""
-    outer: list[tuple[int, bytes]] = []
+    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root)."""
     held_rows, held_trees, held_nodes = np.zeros((0, MINIMA), np.uint16), np.zeros(0, np.int32), np.zeros((0, 2), object)
     crowded_before = np.zeros(0, dtype=bool)
     for batch in batches:
         fresh = len(batch)
         if not fresh:
             continue
-        ends = [(batch.column("tree")[at].as_py(), batch.column("minima")[at].as_py()[: 2 * DEPTH]) for at in (0, -1)]
-        outer = [*(outer[:1] or ends[:1]), ends[1]]
         rows = np.frombuffer(b"".join(batch.column("minima").to_pylist()), dtype=np.uint16).reshape(fresh, MINIMA)
         rows = np.concatenate([held_rows, rows])
         trees = np.concatenate([held_trees, batch.column("tree").to_numpy()])
@@ -154,8 +148,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(equal.astype(np.int32))], ["a", "b", "agreeing"])
         held_rows, held_trees, held_nodes = rows[-WINDOW:], trees[-WINDOW:], named[-WINDOW:]
         crowded_before = crowded[-WINDOW:]
-    found = sorted(set(outer))
-    yield pa.RecordBatch.from_arrays([pa.array([prefix for _, prefix in found], pa.binary()), pa.nulls(len(found), pa.binary()), pa.array([tree for tree, _ in found], pa.int32())], ["a", "b", "agreeing"])
 
 
 def _placed(classes: DataFrame, orders: range) -> DataFrame:
@@ -171,23 +163,23 @@ def _regions(placed: DataFrame) -> DataFrame:
             .where("low <> high").select("tree", "prefix", "count"))
 
 
-def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> DataFrame:
     """Pairs (a, b, agreeing) of classes that are neighbours in some order and
-    in different components; and the regions (tree, prefix) that lie in several partitions.
+    in different components.
 
     Classes outside the regions are left out before the signatures are
-    sorted, so unique texts cost a few bytes each.
+    sorted, so unique texts cost a few bytes each.  A region within the window is
+    dealt as a whole, so that all its classes meet; longer ones can be split anywhere.
     """
-    trees = placed.join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list("tree").alias("trees"))
+    place = F.struct("tree", (F.col("count") > WINDOW).alias("splits"))
+    places = placed.join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list(place).alias("places"))
     turned = F.expr(f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))")
-    found = (classes.join(trees, "node").select("node", "root", "signature", F.explode("trees").alias("tree"))
-             .select("tree", turned.alias("minima"), "node", "root")
-             .repartitionByRange("tree", "minima", "node").sortWithinPartitions("tree", "minima", "node")
+    rows = (classes.join(places, "node").select("node", "root", "signature", F.inline("places"))
+            .select("tree", turned.alias("minima"), "node", "root", "splits"))
+    dealt = rows.repartitionByRange("tree", F.expr(f"if(splits, minima, substring(minima, 1, {2 * DEPTH}))"), F.expr("if(splits, node, null)"))
+    found = (dealt.sortWithinPartitions("tree", "minima", "node").select("tree", "minima", "node", "root")
              .mapInArrow(_neighbours, "a binary, b binary, agreeing int"))
-    found = materialize(found, "neighbours")
-    pairs = found.where("b is not null").groupBy("a", "b").agg(F.first("agreeing").alias("agreeing"))
-    cut = found.where("b is null").groupBy(F.col("agreeing").alias("tree"), F.col("a").alias("prefix")).agg(F.count("*").alias("runs")).where("runs > 1")
-    return pairs, cut.select("tree", "prefix")
+    return found.groupBy("a", "b").agg(F.first("agreeing").alias("agreeing"))
 
 
 def _membership(ids: DataFrame) -> np.ndarray:
@@ -392,9 +384,8 @@ def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         rooted = classes.join(roots, "node")
         placed = _placed(rooted, orders)
         regions = materialize(_regions(placed), "regions")
-        pairs, cut = _candidates(rooted, placed, regions)
-        doubtful += [regions.where(F.col("count") > WINDOW).select("tree", "prefix"), cut]
-        pairs = materialize(pairs, "candidates")
+        doubtful.append(regions.where(F.col("count") > WINDOW).select("tree", "prefix"))
+        pairs = materialize(_candidates(rooted, placed, regions), "candidates")
         ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
         sets = _sets_of(docs, ends, owners, sets)
         if orders.start:
