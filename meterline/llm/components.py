@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.store import materialize
+from meterline.llm.store import materialize, shuffled_join
 
 
 def _min_of_neighbours(links: DataFrame, own: DataFrame) -> DataFrame:
     """(u, v, low): low is the least node among u and its v in ``own``."""
     lows = own.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-    return links.join(lows, "u")
+    return shuffled_join(links, lows, "u")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

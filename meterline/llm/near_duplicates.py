@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components
-from meterline.llm.store import materialize
+from meterline.llm.store import materialize, shuffled_join
 from meterline.llm.text import mix, shingle_hashes, text_blocks, word_hashes
 
 SHINGLE_WORDS = 5
@@ -172,9 +172,9 @@ def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> Da
     dealt as a whole, so that all its classes meet; longer ones can be split anywhere.
     """
     place = F.struct("tree", (F.col("count") > WINDOW).alias("splits"))
-    places = placed.join(regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list(place).alias("places"))
+    places = shuffled_join(placed, regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list(place).alias("places"))
     turned = F.expr(f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))")
-    rows = (classes.join(places, "node").select("node", "root", "signature", F.inline("places"))
+    rows = (shuffled_join(classes, places, "node").select("node", "root", "signature", F.inline("places"))
             .select("tree", turned.alias("minima"), "node", "root", "splits"))
     dealt = rows.repartitionByRange("tree", F.expr(f"if(splits, minima, substring(minima, 1, {2 * DEPTH}))"), F.expr("if(splits, node, null)"))
     found = (dealt.sortWithinPartitions("tree", "minima", "node").select("tree", "minima", "node", "root")
@@ -218,7 +218,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)).alias("bit")
     sets = docs.select(bit, "text").mapInArrow(read, "node binary, shingles array<bigint>")
-    return sets.join(nodes.select("node"), "node", "left_semi")
+    return shuffled_join(sets, nodes.select("node"), "node", "left_semi")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+    return (shuffled_join(shuffled_join(pairs.select("a", "b"), left, "a"), right, "b")
             .withColumn("both", both)
             .where(100 * F.col("both") >= MIN_SIMILARITY_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("both")))
             .select("a", "b"))
@@ -236,18 +236,23 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, owners: DataFrame, known: DataFr
     """(node, shingles) of some classes, each read from its owner, and of all ``known`` ones."""
     wanted = nodes.select("node").distinct()
     if known is not None:
-        wanted = wanted.join(known, "node", "left_anti")
-    ends = materialize(wanted.join(owners, "node"), "set-owners")
+        wanted = shuffled_join(wanted, known, "node", "left_anti")
+    ends = materialize(shuffled_join(wanted, owners, "node"), "set-owners")
     if known is not None and ends.isEmpty():
         return known
     found = materialize(_shingle_sets(docs, ends).dropDuplicates(["node"]), "shingle-sets")
     return found if known is None else known.unionByName(found)
 
 
+def _with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) with root_a and root_b."""
+    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    return shuffled_join(shuffled_join(pairs, of("a"), "a"), of("b"), "b")
+
+
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs that lie in different components, with root_a and root_b."""
-    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    return materialize(pairs.join(of("a"), "a").join(of("b"), "b").where("root_a <> root_b"), "apart")
+    return materialize(_with_roots(pairs, roots).where("root_a <> root_b"), "apart")
 
 
 def _join_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -255,16 +260,15 @@ def _join_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links, "links")
     if links.isEmpty():
         return roots
-    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    moved = connected_components(links.join(of("a"), "a").join(of("b"), "b").select("root_a", "root_b"))
+    moved = connected_components(_with_roots(links, roots).select("root_a", "root_b"))
     moved = moved.select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return materialize(roots.join(moved, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
+    return materialize(shuffled_join(roots, moved, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
 
 
 def _open_classes(classes: DataFrame, regions: DataFrame) -> DataFrame:
     """(node, root) of the classes in those of the ``regions`` that still hold several components."""
-    inside = _placed(classes, range(ORDERS)).join(regions.distinct(), ["tree", "prefix"])
-    return inside.join(_regions(inside), ["tree", "prefix"], "left_semi").select("node", "root").distinct()
+    inside = shuffled_join(_placed(classes, range(ORDERS)), regions.distinct(), ["tree", "prefix"])
+    return shuffled_join(inside, _regions(inside), ["tree", "prefix"], "left_semi").select("node", "root").distinct()
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -350,7 +354,7 @@ def _pairs_across(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """
     # Similar sets of n and m shingles overlap in at least s / (100 + s) of n + m, and m is at least s % of n.
     share = MIN_SIMILARITY_PERCENT
-    early = _early_shingles(materialize(sets.join(roots, "node").select("node", "root", "shingles"), "rooted-sets"))
+    early = _early_shingles(materialize(shuffled_join(sets, roots, "node").select("node", "root", "shingles"), "rooted-sets"))
     early = materialize(early, "early-shingles")
 
     # The smaller set stands in the band of its size, the larger one in those
@@ -363,9 +367,9 @@ def _pairs_across(sets: DataFrame, roots: DataFrame) -> DataFrame:
     side = lambda rows, name: rows.select("shingle", "band", *[F.col(c).alias(f"{c}_{name}") for c in ("root", "node", "n", "left")])
     smaller, larger = side(smaller, "a"), side(larger, "b")
     # Components are paired before their members, so that none is compared with itself.
-    across = (smaller.select("shingle", "band", "root_a").distinct()
-              .join(larger.select("shingle", "band", "root_b").distinct(), ["shingle", "band"]).where("root_a <> root_b"))
-    return (across.join(smaller, ["shingle", "band", "root_a"]).join(larger, ["shingle", "band", "root_b"])
+    across = shuffled_join(smaller.select("shingle", "band", "root_a").distinct(),
+                           larger.select("shingle", "band", "root_b").distinct(), ["shingle", "band"]).where("root_a <> root_b")
+    return (shuffled_join(shuffled_join(across, smaller, ["shingle", "band", "root_a"]), larger, ["shingle", "band", "root_b"])
             .where((F.col("n_a") <= F.col("n_b")) & ((100 + share) * F.least("left_a", "left_b") >= share * (F.col("n_a") + F.col("n_b"))))
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
@@ -381,7 +385,7 @@ def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     roots = owners.select("node", F.col("node").alias("root"))
     doubtful, sets = [], None
     for orders in SEARCHES:
-        rooted = classes.join(roots, "node")
+        rooted = shuffled_join(classes, roots, "node")
         placed = _placed(rooted, orders)
         regions = materialize(_regions(placed), "regions")
         doubtful.append(regions.where(F.col("count") > WINDOW).select("tree", "prefix"))
@@ -395,10 +399,10 @@ def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             best = lambda side: pairs.groupBy(F.col(f"root_{side}").alias("root")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
             likeliest = materialize(best("a").union(best("b")).groupBy("root").agg(F.max("best").alias("best")).select("best.a", "best.b").distinct(), "likeliest")
             roots = _join_roots(roots, _similar(likeliest, sets))
-            pairs = _apart(pairs.select("a", "b", "agreeing").join(likeliest, ["a", "b"], "left_anti"), roots)
+            pairs = _apart(shuffled_join(pairs.select("a", "b", "agreeing"), likeliest, ["a", "b"], "left_anti"), roots)
         roots = _join_roots(roots, _similar(pairs, sets))
 
-    unsettled = materialize(_open_classes(classes.join(roots, "node"), reduce(DataFrame.unionByName, doubtful)), "unsettled")
+    unsettled = materialize(_open_classes(shuffled_join(classes, roots, "node"), reduce(DataFrame.unionByName, doubtful)), "unsettled")
     if not unsettled.isEmpty():
         sets = _sets_of(docs, unsettled, owners, sets)
         roots = _join_roots(roots, _similar(_pairs_across(sets, unsettled), sets))
@@ -417,10 +421,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     part; its component has a null id only if no member has one.
     """
     signed, roots = _components(docs)
-    rooted = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(roots, "node")
+    rooted = shuffled_join(signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), roots, "node")
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = rooted.join(smallest, "root").select("node", "component_id")
-    result = signed.select("doc_id", "n_shingles", "node").join(component, "node", "left")
+    component = shuffled_join(rooted, smallest, "root").select("node", "component_id")
+    result = shuffled_join(signed.select("doc_id", "n_shingles", "node"), component, "node", "left")
     component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select("doc_id", "n_shingles", component_id.alias("component_id"),
                          F.col("doc_id").eqNullSafe(component_id).alias("kept"))
@@ -440,9 +444,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed, roots = _components(docs)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    linked = signed.join(roots, "node").groupBy("root").agg(F.min(row).alias("row"))
+    linked = shuffled_join(signed, roots, "node").groupBy("root").agg(F.min(row).alias("row"))
     kept = linked.select("row.doc_id", "row.text_key").union(signed.where("node is null").select("doc_id", "text_key")).distinct()
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_text_key"))
-    rows = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = (rows["_text_key"] == kept["_text_key"]) & rows["doc_id"].eqNullSafe(kept["_kept_id"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    # As one value, so that null ids are equal and the texts are shuffled once for both steps.
+    kept = kept.select(F.struct("doc_id", "text_key").alias("_row"))
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return shuffled_join(rows, kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])

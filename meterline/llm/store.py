@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meterline.session import scratch_path
 
@@ -16,3 +16,12 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shuffled_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the input.
+
+    Neither is broadcast, however small Spark takes it to be: a broadcast gathers
+    the table in the driver's memory, where those of earlier steps still lie.
+    """
+    return left.join(right.hint("merge"), on, how)

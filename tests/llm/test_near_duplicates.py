@@ -5,6 +5,7 @@ import pytest
 
 from meterline.llm.components import connected_components
 from meterline.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from meterline.llm.store import materialize
 
 
 def shingles(text):
@@ -121,3 +122,18 @@ def test_no_link_is_lost_in_a_crowded_region(spark):
         rows.append((doc_id, " ".join(words)))
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(rows)
+
+
+def test_no_table_is_gathered_for_a_broadcast(spark, monkeypatch):
+    plans = []
+
+    def planned(df, name="step"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr("meterline.llm.near_duplicates.materialize", planned)
+    monkeypatch.setattr("meterline.llm.components.materialize", planned)
+    docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    planned(near_duplicates(docs), "found")
+    planned(drop_near_duplicates(docs), "kept")
+    assert sum("SortMergeJoin" in p for p in plans) > 20 and not [p for p in plans if "Broadcast" in p]
