@@ -108,31 +108,42 @@ def bucket_counts(labelled: DataFrame, keys: np.ndarray) -> np.ndarray:
         for batch in batches:
             for key, places, counts in zip(*[batch.column(c).to_pylist() for c in ("slice", "places", "counts")]):
                 sums.setdefault(key, np.zeros(SLICE, dtype=np.int64))[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["slice", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.astype(np.int32).tobytes() for v in sums.values()], pa.binary())], ["slice", "counts"])
 
     counted = labelled.mapInArrow(count, "slice int, places binary, counts binary")
-    out = np.zeros((4 * BUCKETS // SLICE, SLICE), dtype=np.int64)
-    for row in counted.repartition("slice").mapInArrow(add, "slice int, counts binary").collect():
-        out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    out = np.zeros((4 * BUCKETS // SLICE, SLICE), dtype=np.int32)  # no count exceeds the number of labelled documents
+    added = materialize(counted.repartition("slice").mapInArrow(add, "slice int, counts binary"), "bucket-counts")
+    # Fetched a part at a time, so that the driver never holds the slices twice.
+    for row in added.toLocalIterator():
+        out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int32)
     return out.reshape(2, 2, BUCKETS)
 
 
 def bucket_weights(counts: np.ndarray) -> np.ndarray:
     """Log ratio of target to raw probability by bucket of one table; 0 where
     the counts show no difference."""
-    raw, target = counts.astype(float)
-    if not target.sum():
-        return np.zeros(BUCKETS, dtype=np.float32)
-    # Ordinary vocabulary makes up most of the mass; its ratio is the unit.
-    seen = np.flatnonzero(raw)
-    order = seen[np.argsort(target[seen] / raw[seen])]
-    unit = order[np.searchsorted(np.cumsum(raw[order]), raw.sum() / 2)]
-    expected = raw * target[unit] / raw[unit]
-    if not target[unit]:
-        expected = raw * target.sum() / raw.sum()
-    evidence = np.where(target > 0, target * np.log(np.maximum(target, 1) / np.maximum(expected, 1e-9)), 0) - (target - expected)
-    ratio = np.log((target + PRIOR) / (expected + PRIOR))
-    return np.where((raw >= MIN_TEXTS) & (evidence >= EVIDENCE) & (np.abs(ratio) > 0.5), ratio, 0).astype(np.float32)
+    raw, target = counts
+    weights = np.zeros(BUCKETS, dtype=np.float32)
+    if not target.any():
+        return weights
+    # Ordinary vocabulary makes up most of the mass; its ratio is the unit. Few pairs of counts are different.
+    pairs = raw.astype(np.int64)
+    pairs <<= 32
+    pairs |= target
+    pairs, often = np.unique(pairs[pairs >= 1 << 32], return_counts=True)
+    of_raw, of_target = (pairs >> 32).astype(float), (pairs & 0xFFFFFFFF).astype(float)
+    order = np.argsort(of_target / of_raw)
+    mass = np.cumsum((of_raw * often)[order])
+    unit = order[np.searchsorted(mass, mass[-1] / 2)]
+    more, less = (of_target[unit], of_raw[unit]) if of_target[unit] else (float(target.sum()), float(raw.sum()))
+    for at in range(0, BUCKETS, 16 * SLICE):
+        part = slice(at, at + 16 * SLICE)
+        own, wanted = raw[part].astype(float), target[part].astype(float)
+        expected = own * more / less
+        evidence = np.where(wanted > 0, wanted * np.log(np.maximum(wanted, 1) / np.maximum(expected, 1e-9)), 0) - (wanted - expected)
+        ratio = np.log((wanted + PRIOR) / (expected + PRIOR))
+        weights[part] = np.where((own >= MIN_TEXTS) & (evidence >= EVIDENCE) & (np.abs(ratio) > 0.5), ratio, 0)
+    return weights
 
 
 def weigh(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from meterline.llm.quality import importance_sample, keep_quality, kth_largest
+from meterline.llm.quality import BUCKETS, bucket_weights, importance_sample, keep_quality, kth_largest
 
 
 def test_labelled_documents_are_told_apart(spark, sf_dir):
@@ -49,3 +51,16 @@ def test_kth_largest(spark):
     values = [0.5, 0.5, 0.5, -3.0, 1e-9, 2e-9, 7.25, 1e6]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [kth_largest(df, k) for k in range(1, 9)] == sorted(values, reverse=True)
+
+
+def test_weighing_buckets_takes_little_memory():
+    raw = np.random.default_rng(1).integers(0, 40, BUCKETS, dtype=np.int32)
+    raw[:3] = 1000
+    wanted = raw // 2
+    wanted[:2] = 0, 1000
+    tracemalloc.start()
+    weights = bucket_weights(np.stack((raw, wanted)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights[0] < -1 and weights[1] > 0.5 and weights[2] == 0
+    assert peak < 45 * BUCKETS
