@@ -37,8 +37,8 @@ def identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def subwords(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One sampled segmentation of each text into subword pieces."""
-    return sample_segmentations(docs, default_pieces(), draws=1)
+    """Sampled segmentations of each text into subword pieces, without replacement."""
+    return sample_segmentations(docs, default_pieces())
 
 
 STAGES = [
