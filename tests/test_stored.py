@@ -6,9 +6,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.operators.common import materialize
 from meterline.plans import stored
 from meterline.session import scratch_path
-from meterline.sources import ingest
+from meterline.sources import ingest, table_store
 from meterline.sources.tables import SchemaMismatch, Tables
 
 
@@ -201,3 +202,21 @@ def test_a_price_change_recomputes_its_days_only(spark):
     full = stored.materialize_query_costs(usage, new, history, f"{base}/full", wx.WINDOW)
     assert_same(as_map(stored.read_query_costs(spark, f"{base}/t")), as_map(full))
     assert stored.reprice_query_costs(usage, new, new, history, f"{base}/t", wx.WINDOW).count() == 0
+
+
+def test_merge_copies_no_row_twice(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        out = materialize(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(table_store, "materialize", counted)
+    path = scratch_path(spark, "test-merge")
+    rows = spark.range(10).selectExpr("id", "0 as v", "date_add(date'2025-01-01', int(id % 2)) as day")
+    days = table_store.merge_by_key(spark, rows, path, "id", "day")
+    assert days == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)] and written == []
+    changed = spark.createDataFrame([(0, 7, days[0]), (20, 7, days[0])], "id long, v int, day date")
+    assert table_store.merge_by_key(spark, changed, path, "id", "day") == days[:1] and written == [2, 4]
+    assert {r.id: r.v for r in spark.read.parquet(path).collect()} == {**dict.fromkeys(range(10), 0), 0: 7, 20: 7}
