@@ -220,3 +220,17 @@ def test_merge_copies_no_row_twice(spark, monkeypatch):
     changed = spark.createDataFrame([(0, 7, days[0]), (20, 7, days[0])], "id long, v int, day date")
     assert table_store.merge_by_key(spark, changed, path, "id", "day") == days[:1] and written == [2, 4]
     assert {r.id: r.v for r in spark.read.parquet(path).collect()} == {**dict.fromkeys(range(10), 0), 0: 7, 20: 7}
+
+
+def test_refresh_reads_the_raw_tables_once(spark, t, monkeypatch):
+    given, recompute = [], stored.recompute_days
+
+    def noted(usage, prices, history, *rest):
+        given.append(usage.inputFiles() + history.inputFiles())
+        recompute(usage, prices, history, *rest)
+
+    monkeypatch.setattr(stored, "recompute_days", noted)
+    base = scratch_path(spark, "test-refresh-reads")
+    stored.refresh_query_costs(spark, t.usage, t.prices, t.history, f"{base}/table", f"{base}/state", batch_days=30, stop_after=2)
+    raw = set(t.usage.inputFiles() + t.history.inputFiles())
+    assert len(given) == 2 and not raw & {f for files in given for f in files}
