@@ -117,8 +117,9 @@ def load_usage(spark: SparkSession, source: str, target: str, quarantine: str) -
         raw = check_schema(rows, BILLING_USAGE, "billing_usage")
         valid, invalid = split_valid(raw, USAGE_REQUIRED, "usage_start_time", "usage_end_time")
         table_store.quarantine(invalid, quarantine)
-        unique = mark_unique(distinct_by(valid, "usage_record_id"), "usage_record_id")
-        return merge_by_key(spark, unique, target, "usage_record_id", "usage_date")
+        dealt = table_store.deal_by_day(valid, "usage_record_id", "usage_date")
+        unique = mark_unique(distinct_by(dealt, "usage_record_id").drop("_part"), "usage_record_id")
+        return merge_by_key(spark, unique, target, "usage_record_id", "usage_date", dealt=True)
 
     return _load(spark, source, target, merge)
 
@@ -130,10 +131,10 @@ def load_statements(spark: SparkSession, source: str, target: str, quarantine: s
         raw = check_schema(rows, QUERY_HISTORY, "query_history")
         valid, invalid = split_valid(raw, HISTORY_REQUIRED, "start_time", "end_time")
         table_store.quarantine(invalid, quarantine)
-        unique = (mark_unique(distinct_by(valid, "statement_id"), "statement_id")
-                  .withColumn("warehouse_id", F.col("compute.warehouse_id"))
-                  .withColumn("start_date", F.to_date("start_time")))
-        return merge_by_key(spark, unique, target, "statement_id", "start_date")
+        dealt = table_store.deal_by_day(valid.withColumn("start_date", F.to_date("start_time")), "statement_id", "start_date")
+        unique = (mark_unique(distinct_by(dealt, "statement_id").drop("_part"), "statement_id")
+                  .withColumn("warehouse_id", F.col("compute.warehouse_id")))
+        return merge_by_key(spark, unique, target, "statement_id", "start_date", dealt=True)
 
     return _load(spark, source, target, merge)
 

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators.common import materialize
+from meterline.operators.common import distinct_by, materialize
 from meterline.plans import stored
 from meterline.session import scratch_path
 from meterline.sources import ingest, table_store
@@ -234,3 +234,9 @@ def test_refresh_reads_the_raw_tables_once(spark, t, monkeypatch):
     stored.refresh_query_costs(spark, t.usage, t.prices, t.history, f"{base}/table", f"{base}/state", batch_days=30, stop_after=2)
     raw = set(t.usage.inputFiles() + t.history.inputFiles())
     assert len(given) == 2 and not raw & {f for files in given for f in files}
+
+
+def test_dropping_copies_and_writing_by_day_share_a_shuffle(spark, t):
+    rows = table_store.deal_by_day(t.history.withColumn("start_date", F.to_date("start_time")), "statement_id", "start_date")
+    plan = distinct_by(rows, "statement_id").drop("_part")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
