@@ -74,3 +74,19 @@ def test_allocator_revises_shares_when_late_statements_arrive(spark):
     wx.history(spark, [wx.query_row("q2", wx.ts(10, 20), "FINISHED", None, "p2", 200, 100)]) \
         .coalesce(1).write.mode("append").parquet(f"{base}/history")
     assert run() == {"q1": pytest.approx(7.5), "q2": pytest.approx(2.5)}
+
+
+def test_allocator_adds_rows_without_rewriting_stored_ones(spark):
+    base = scratch_path(spark, "test-stream-stores")
+    alloc = usage_streams.QueryCostAllocator(spark, wx.prices(spark), f"{base}/state", wx.WINDOW)
+    stored = []
+    for n, minute in enumerate((5, 20)):
+        land(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1")], f"{base}/usage")
+        wx.history(spark, [wx.query_row(f"q{n}", wx.ts(10, minute), "FINISHED", "A", "p1", 600, 100)]) \
+            .coalesce(1).write.mode("append").parquet(f"{base}/history")
+        costs = alloc.run_available(usage_streams.read_usage_stream(spark, f"{base}/usage"),
+                                    usage_streams.read_history_stream(spark, f"{base}/history"))
+        stored.append({f for p in (alloc.usage_path, alloc.history_path) for f in spark.read.parquet(p).inputFiles()})
+    assert stored[0] < stored[1]
+    # The record that came twice is billed once.
+    assert sum(r.query_attributed_dollars_estimation for r in costs.collect()) == pytest.approx(10.0)
