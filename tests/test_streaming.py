@@ -38,6 +38,14 @@ def test_priced_stream_dedups_and_survives_restart(spark):
     assert spark.read.parquet(f"{base}/sink").count() == 3
 
 
+def test_checkpoints_take_changes_only(spark, tmp_path):
+    land(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1")], str(tmp_path / "in"))
+    stream = usage_streams.read_usage_stream(spark, str(tmp_path / "in"))
+    usage_streams.start_priced_usage(usage_streams.priced_usage_stream(stream, wx.prices(spark), wx.WINDOW),
+                                     str(tmp_path / "sink"), str(tmp_path / "ckpt")).awaitTermination()
+    assert list((tmp_path / "ckpt" / "state").rglob("*.changelog")) and not list((tmp_path / "ckpt" / "state").rglob("*.sst"))
+
+
 def test_hour_pools_take_late_records(spark):
     base = scratch_path(spark, "test-stream-pools")
     land(spark, [wx.usage_row("u1", "SQL", "wh-1", 10, 20, "A", "p1")], f"{base}/in")
