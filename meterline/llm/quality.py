@@ -64,42 +64,45 @@ def different_texts(labelled: DataFrame) -> np.ndarray:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = np.zeros((BANDS, len(batch)), dtype=np.uint64)
+            bands = np.zeros((len(batch), BANDS), dtype=np.uint64)
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 owner, one, two = _buckets(data, offsets)
                 grams = (one << BUCKET_BITS | two).astype(np.uint64)
                 filled, begins = np.unique(owner, return_index=True)
                 for n in range(BANDS * BAND_MINIMA if len(filled) else 0):
-                    band = bands[n // BAND_MINIMA]
+                    band = bands[:, n // BAND_MINIMA]
                     band[first + filled] = mix(band[first + filled] + np.minimum.reduceat(mix(grams, n + 1), begins))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("wanted"), *[pa.array(b.view(np.int64)) for b in bands]], names)
+            ends = np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("wanted"), pa.ListArray.from_arrays(ends, bands.view(np.int64).ravel())],
+                                             ["key", "wanted", "bands"])
 
-    names = ["key", "wanted", *[f"band{n}" for n in range(BANDS)]]
-    found = labelled.mapInArrow(sketch, ", ".join(f"{c} {'boolean' if c == 'wanted' else 'bigint'}" for c in names)).toPandas().sort_values("key")
-    copies = np.zeros(len(found), dtype=bool)
-    for name in names[2:]:
-        copies |= found.duplicated(["wanted", name]).to_numpy()
-    return found["key"].to_numpy(dtype=np.int64)[~copies]
+    sketched = labelled.mapInArrow(sketch, "key bigint, wanted boolean, bands array<bigint>")
+    # A text that is no copy has the lowest key in each of its bands.
+    lowest = sketched.select("key", "wanted", F.posexplode("bands").alias("n", "band")).groupBy("wanted", "n", "band").agg(F.min("key").alias("key"))
+    return lowest.groupBy("key").count().where(F.col("count") == BANDS).select("key").toArrow().column("key").to_numpy()
 
 
-def bucket_counts(labelled: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """(2 tables x 2 x buckets): n-grams of all and of the wanted rows of ``labelled``
-    (key, text, wanted) with one of ``keys``, each counted once a text."""
+def bucket_counts(labelled: DataFrame, keys: np.ndarray) -> DataFrame:
+    """(slice, counts): n-grams of all and of the wanted rows of ``labelled`` (key,
+    text, wanted) with one of ``keys``, each counted once a text.
+
+    The slices of the first table come before those of the second; a slice holds
+    both counts of a bucket side by side."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((4, BUCKETS), dtype=np.int64)
+        totals = np.zeros((2, BUCKETS, 2), dtype=np.int64)
         for batch in batches:
             batch = batch.filter(pa.array(np.isin(batch.column("key").to_numpy(), keys)))
             wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 owner, *tables = _buckets(data, offsets)
                 for k, buckets in enumerate(tables):
-                    np.add.at(totals[2 * k], buckets, 1)
-                    np.add.at(totals[2 * k + 1], buckets[wanted[first:end][owner]], 1)
+                    np.add.at(totals[k, :, 0], buckets, 1)
+                    np.add.at(totals[k, :, 1], buckets[wanted[first:end][owner]], 1)
         # Most buckets of a task are empty: only the others are passed on.
         places = np.flatnonzero(totals)
-        slices, begins = np.unique(places // SLICE, return_index=True)
-        parts = [np.split(a, begins[1:]) for a in ((places % SLICE).astype(np.uint16), totals.reshape(-1)[places])]
+        slices, begins = np.unique(places // (2 * SLICE), return_index=True)
+        parts = [np.split(a, begins[1:]) for a in ((places % (2 * SLICE)).astype(np.uint16), totals.reshape(-1)[places])]
         if len(slices):
             yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int32()), *[pa.array([a.tobytes() for a in part], pa.binary()) for part in parts]], ["slice", "places", "counts"])
 
@@ -107,36 +110,44 @@ def bucket_counts(labelled: DataFrame, keys: np.ndarray) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for key, places, counts in zip(*[batch.column(c).to_pylist() for c in ("slice", "places", "counts")]):
-                sums.setdefault(key, np.zeros(SLICE, dtype=np.int64))[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.int64)
+                sums.setdefault(key, np.zeros(2 * SLICE, dtype=np.int64))[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.int64)
+        # No count exceeds the number of labelled documents.
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.astype(np.int32).tobytes() for v in sums.values()], pa.binary())], ["slice", "counts"])
 
     counted = labelled.mapInArrow(count, "slice int, places binary, counts binary")
-    out = np.zeros((4 * BUCKETS // SLICE, SLICE), dtype=np.int32)  # no count exceeds the number of labelled documents
-    added = materialize(counted.repartition("slice").mapInArrow(add, "slice int, counts binary"), "bucket-counts")
-    # Fetched a part at a time, so that the driver never holds the slices twice.
-    for row in added.toLocalIterator():
-        out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int32)
-    return out.reshape(2, 2, BUCKETS)
+    return materialize(counted.repartition("slice").mapInArrow(add, "slice int, counts binary"), "bucket-counts")
 
 
-def bucket_weights(counts: np.ndarray) -> np.ndarray:
-    """Log ratio of target to raw probability by bucket of one table; 0 where
-    the counts show no difference."""
-    raw, target = counts
-    weights = np.zeros(BUCKETS, dtype=np.float32)
-    if not target.any():
-        return weights
-    # Ordinary vocabulary makes up most of the mass; its ratio is the unit. Few pairs of counts are different.
+def _count_pairs(raw: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of counts of filled buckets, and how many buckets have each. They are few."""
     pairs = raw.astype(np.int64)
     pairs <<= 32
     pairs |= target
     pairs, often = np.unique(pairs[pairs >= 1 << 32], return_counts=True)
-    of_raw, of_target = (pairs >> 32).astype(float), (pairs & 0xFFFFFFFF).astype(float)
-    order = np.argsort(of_target / of_raw)
-    mass = np.cumsum((of_raw * often)[order])
+    return pairs >> 32, pairs & 0xFFFFFFFF, often
+
+
+def ordinary_ratio(raw: np.ndarray, target: np.ndarray, often: np.ndarray) -> tuple[float, float] | None:
+    """Target and raw count whose ratio is that of ordinary vocabulary, which makes up
+    most of the mass; None without any target count."""
+    if not target.any():
+        return None
+    order = np.lexsort((target, raw, target / raw))
+    mass = np.cumsum((raw.astype(float) * often)[order])
     unit = order[np.searchsorted(mass, mass[-1] / 2)]
-    more, less = (of_target[unit], of_raw[unit]) if of_target[unit] else (float(target.sum()), float(raw.sum()))
-    for at in range(0, BUCKETS, 16 * SLICE):
+    return (float(target[unit]), float(raw[unit])) if target[unit] else (float((target * often).sum()), float((raw * often).sum()))
+
+
+def bucket_weights(counts: np.ndarray, unit: tuple[float, float] | None = None) -> np.ndarray:
+    """Log ratio of target to raw probability by bucket; 0 where the counts show no
+    difference.  ``unit`` is the ordinary ratio, by default that of these buckets."""
+    raw, target = counts
+    weights = np.zeros(len(raw), dtype=np.float32)
+    unit = unit or ordinary_ratio(*_count_pairs(raw, target))
+    if unit is None:
+        return weights
+    more, less = unit
+    for at in range(0, len(raw), 16 * SLICE):
         part = slice(at, at + 16 * SLICE)
         own, wanted = raw[part].astype(float), target[part].astype(float)
         expected = own * more / less
@@ -146,18 +157,53 @@ def bucket_weights(counts: np.ndarray) -> np.ndarray:
     return weights
 
 
-def weigh(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def learn_weights(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the two tables, laid end to end, with a weight, and the weights.
+
+    The counts stay where they are; only different pairs of them and the weights
+    other than 0 come to the driver."""
+    of_table = BUCKETS // SLICE
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for key, own in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
+                yield key, np.frombuffer(own, dtype=np.int32).reshape(SLICE, 2).T
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own in slices(batches):
+            raw, target, often = _count_pairs(*own)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(raw), key // of_table)), pa.array(raw), pa.array(target), pa.array(often)], ["which", "raw", "target", "often"])
+
+    found = (counts.mapInArrow(pairs, "which bigint, raw bigint, target bigint, often bigint").groupBy("which", "raw", "target")
+             .agg(F.sum("often").alias("often")).toArrow())
+    which, *found = [found.column(c).to_numpy() for c in ("which", "raw", "target", "often")]
+    units = [ordinary_ratio(*[column[which == k] for column in found]) for k in range(2)]
+
+    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own in slices(batches):
+            if units[key // of_table]:
+                ratios = bucket_weights(own, units[key // of_table])
+                at = np.flatnonzero(ratios)
+                yield pa.RecordBatch.from_arrays([pa.array((at + key * SLICE).astype(np.int32)), pa.array(ratios[at])], ["place", "weight"])
+
+    learned = counts.mapInArrow(weights, "place int, weight float").toArrow()
+    return learned.column("place").to_numpy(), learned.column("weight").to_numpy()
+
+
+def weigh(docs: DataFrame, places: np.ndarray, weights: np.ndarray) -> DataFrame:
     """``docs`` as a struct column ``document``, with log_weight and sample_key."""
-    model = docs.sparkSession.sparkContext.broadcast(weights)
+    model = docs.sparkSession.sparkContext.broadcast((places, weights))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text").alias("text"),
                        F.xxhash64("doc_id", F.lit("gumbel")).alias("noise"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = np.zeros(2 * BUCKETS, dtype=np.float32)
+        tables[model.value[0]] = model.value[1]
         for batch in batches:
             found = np.zeros(len(batch))
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 owner, one, two = _buckets(data, offsets)
-                first_table, second_table = model.value[0][one], model.value[1][two]
+                first_table, second_table = tables[one], tables[BUCKETS + two]
                 ratio = np.where(np.abs(first_table) < np.abs(second_table), first_table, second_table)
                 found[first:end] = np.bincount(owner, ratio, end - first)
             uniform = ((batch.column("noise").to_numpy().view(np.uint64) >> np.uint64(11)) + np.uint64(1)) / float(1 << 53)
@@ -195,7 +241,7 @@ def _cut(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS))
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where("text is not null").select("text", "wanted").distinct()
     labelled = materialize(texts.select(F.xxhash64("text", "wanted").alias("key"), "text", "wanted"), "labelled")
-    weighed = weigh(docs, np.stack([bucket_weights(table) for table in bucket_counts(labelled, different_texts(labelled))]))
+    weighed = weigh(docs, *learn_weights(bucket_counts(labelled, different_texts(labelled))))
     keys = materialize(weighed.select("log_weight", "sample_key"), "importance")
     # As many as would pass if each were kept with its weight as probability.
     k = keys.agg(F.sum(F.least(F.lit(1.0), F.exp(F.greatest(F.col("log_weight") / TEMPERATURE, F.lit(-700.0)))))).first()[0]

@@ -64,3 +64,13 @@ def test_weighing_buckets_takes_little_memory():
     tracemalloc.stop()
     assert weights[0] < -1 and weights[1] > 0.5 and weights[2] == 0
     assert peak < 45 * BUCKETS
+
+
+def test_counts_stay_on_the_executors(spark):
+    docs = spark.createDataFrame([(i, f"some made up text no {i}") for i in range(50)], "doc_id long, text string")
+    labels = spark.range(50).selectExpr("id as doc_id", "int(id % 2) as quality", "0 as toxic")
+    tracemalloc.start()
+    importance_sample(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * BUCKETS
