@@ -9,7 +9,8 @@ with the longest common prefix side by side, so the depth at which partners
 are taken adapts to how crowded the region is.  Candidates are confirmed on
 their full shingle sets, and confirmed links are joined to components.  The
 first few orders join most copies of a large group; the others compare only
-classes that are still in different components.
+classes that are still in different components, and in crowded regions only
+the likeliest partner of each component.
 Crowded regions that still hold several components are then searched exactly,
 by the rarest shingles of each set, so that no link is lost there.
 
@@ -39,7 +40,7 @@ MINIMA = 128
 DEPTH = 4
 ORDERS = MINIMA // DEPTH
 # Orders that are searched together; each search looks only for links between components.
-SEARCHES = (range(1), range(1, 4), range(4, ORDERS))
+SEARCHES = (range(4), range(4, ORDERS))
 # Rows of a sorted order that a row is compared with, on either side.
 WINDOW = 32
 # Partners a row keeps on either side where its region is longer than the window.
@@ -97,9 +98,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root)."""
+    """Candidate pairs among the rows of one sorted run of (tree, minima, node, root, crowded)."""
     held_rows, held_trees, held_nodes = np.zeros((0, MINIMA), np.uint16), np.zeros(0, np.int32), np.zeros((0, 2), object)
-    crowded_before = np.zeros(0, dtype=bool)
+    held_crowded = np.zeros(0, dtype=bool)
     for batch in batches:
         fresh = len(batch)
         if not fresh:
@@ -116,11 +117,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def same_region(step: int) -> np.ndarray:
             return (prefix[step:] == prefix[:-step]) & (trees[step:] == trees[:-step])
 
-        crowded = np.zeros(n, dtype=bool)
-        crowded[: len(crowded_before)] = crowded_before
-        if n > WINDOW:
-            far = np.flatnonzero(same_region(WINDOW))
-            crowded[far] = crowded[far + WINDOW] = True
+        crowded = np.concatenate([held_crowded, batch.column("crowded").to_numpy(zero_copy_only=False)])
         left, right, agreeing = [], [], []
         for step in range(1, min(WINDOW, n - 1) + 1):
             at = np.flatnonzero(same_region(step))
@@ -135,19 +132,19 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             agreeing.append(equal[good])
         if left:
             i, j, equal = np.concatenate(left), np.concatenate(right), np.concatenate(agreeing)
-            keep = ~(crowded[i] & crowded[j])
+            keep = ~crowded[i]
             for side in (i, j):
                 order = np.lexsort((-equal, side))
                 own = side[order]
                 place = np.arange(len(own)) - np.searchsorted(own, own)
                 keep[order[place < CROWDED_PARTNERS]] = True
             i, j, equal = i[keep], j[keep], equal[keep]
-            swap = nodes[i] > nodes[j]
+            i, j = np.where(nodes[i] > nodes[j], (j, i), (i, j))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(swap, nodes[j], nodes[i]), pa.binary()), pa.array(np.where(swap, nodes[i], nodes[j]), pa.binary()),
-                 pa.array(equal.astype(np.int32))], ["a", "b", "agreeing"])
+                [*(pa.array(of, pa.binary()) for of in (nodes[i], nodes[j], roots[i], roots[j])), pa.array(equal.astype(np.int32)), pa.array(crowded[i])],
+                ["a", "b", "root_a", "root_b", "agreeing", "crowded"])
         held_rows, held_trees, held_nodes = rows[-WINDOW:], trees[-WINDOW:], named[-WINDOW:]
-        crowded_before = crowded[-WINDOW:]
+        held_crowded = crowded[-WINDOW:]
 
 
 def _placed(classes: DataFrame, orders: range) -> DataFrame:
@@ -163,23 +160,28 @@ def _regions(placed: DataFrame) -> DataFrame:
             .where("low <> high").select("tree", "prefix", "count"))
 
 
-def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame) -> DataFrame:
-    """Pairs (a, b, agreeing) of classes that are neighbours in some order and
+def _candidates(classes: DataFrame, placed: DataFrame, regions: DataFrame, likeliest: bool) -> DataFrame:
+    """Pairs (a, b) of classes that are neighbours in some order and
     in different components.
 
     Classes outside the regions are left out before the signatures are
     sorted, so unique texts cost a few bytes each.  A region within the window is
     dealt as a whole, so that all its classes meet; longer ones can be split anywhere.
+    If ``likeliest``, a component keeps one partner from all longer regions.
     """
-    place = F.struct("tree", (F.col("count") > WINDOW).alias("splits"))
+    place = F.struct("tree", (F.col("count") > WINDOW).alias("crowded"))
     places = shuffled_join(placed, regions, ["tree", "prefix"]).groupBy("node").agg(F.collect_list(place).alias("places"))
     turned = F.expr(f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))")
     rows = (shuffled_join(classes, places, "node").select("node", "root", "signature", F.inline("places"))
-            .select("tree", turned.alias("minima"), "node", "root", "splits"))
-    dealt = rows.repartitionByRange("tree", F.expr(f"if(splits, minima, substring(minima, 1, {2 * DEPTH}))"), F.expr("if(splits, node, null)"))
-    found = (dealt.sortWithinPartitions("tree", "minima", "node").select("tree", "minima", "node", "root")
-             .mapInArrow(_neighbours, "a binary, b binary, agreeing int"))
-    return found.groupBy("a", "b").agg(F.first("agreeing").alias("agreeing"))
+            .select("tree", turned.alias("minima"), "node", "root", "crowded"))
+    dealt = rows.repartitionByRange("tree", F.expr(f"if(crowded, minima, substring(minima, 1, {2 * DEPTH}))"), F.expr("if(crowded, node, null)"))
+    found = (dealt.sortWithinPartitions("tree", "minima", "node")
+             .mapInArrow(_neighbours, "a binary, b binary, root_a binary, root_b binary, agreeing int, crowded boolean"))
+    if not likeliest:
+        return found.select("a", "b").distinct()
+    rivals = F.when(F.col("crowded"), F.array("root_a", "root_b")).otherwise(F.array(F.concat("a", "b")))
+    best = found.select("a", "b", "agreeing", F.explode(rivals).alias("rival")).groupBy("rival").agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct()
 
 
 def _membership(ids: DataFrame) -> np.ndarray:
@@ -250,11 +252,6 @@ def _with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return shuffled_join(shuffled_join(pairs, of("a"), "a"), of("b"), "b")
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs that lie in different components, with root_a and root_b."""
-    return materialize(_with_roots(pairs, roots).where("root_a <> root_b"), "apart")
-
-
 def _join_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots`` (node, root) after its components are joined by more links."""
     links = materialize(links, "links")
@@ -389,17 +386,9 @@ def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         placed = _placed(rooted, orders)
         regions = materialize(_regions(placed), "regions")
         doubtful.append(regions.where(F.col("count") > WINDOW).select("tree", "prefix"))
-        pairs = materialize(_candidates(rooted, placed, regions), "candidates")
-        ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
+        pairs = materialize(_candidates(rooted, placed, regions, likeliest=orders.start > 0), "candidates")
+        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
         sets = _sets_of(docs, ends, owners, sets)
-        if orders.start:
-            # Each component is checked with its likeliest partner first.  That joins
-            # most of a large group, so that few pairs between components are left.
-            pairs = _apart(pairs, roots)
-            best = lambda side: pairs.groupBy(F.col(f"root_{side}").alias("root")).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
-            likeliest = materialize(best("a").union(best("b")).groupBy("root").agg(F.max("best").alias("best")).select("best.a", "best.b").distinct(), "likeliest")
-            roots = _join_roots(roots, _similar(likeliest, sets))
-            pairs = _apart(shuffled_join(pairs.select("a", "b", "agreeing"), likeliest, ["a", "b"], "left_anti"), roots)
         roots = _join_roots(roots, _similar(pairs, sets))
 
     unsettled = materialize(_open_classes(shuffled_join(classes, roots, "node"), reduce(DataFrame.unionByName, doubtful)), "unsettled")

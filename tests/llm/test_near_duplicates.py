@@ -137,3 +137,22 @@ def test_no_table_is_gathered_for_a_broadcast(spark, monkeypatch):
     planned(near_duplicates(docs), "found")
     planned(drop_near_duplicates(docs), "kept")
     assert sum("SortMergeJoin" in p for p in plans) > 20 and not [p for p in plans if "Broadcast" in p]
+
+
+def test_components_in_a_crowded_region_make_few_candidates(spark, monkeypatch):
+    """Made-up copies of one text with one word changed: those changed at different
+    places share nearly enough, but are not linked."""
+    base = [f"b{i}" for i in range(60)]
+    rows = [(i, " ".join(base[: 6 * (i % 9) + 5] + [f"x{i}"] + base[6 * (i % 9) + 6 :])) for i in range(200)]
+    candidates = []
+
+    def counted(df, name="step"):
+        written = materialize(df, name)
+        if name == "candidates":
+            candidates.append(written.count())
+        return written
+
+    monkeypatch.setattr("meterline.llm.near_duplicates.materialize", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(rows)
+    assert sum(candidates) < 10 * len(rows), candidates
